@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stridekit.functions.calendar import parse_wall_clock
 from stridekit.operators import enrich as E
 from stridekit.operators import payloads as P
+from stridekit.operators.dedupe import distinct_children
 from stridekit.schemas import ACTIVITY_COLUMNS
 from stridekit.sources import tables
 
@@ -181,15 +182,17 @@ def duplicate_activity_audit(activities: DataFrame) -> DataFrame:
 def orphan_child_rows(activities: DataFrame, splits: DataFrame, zones: DataFrame) -> DataFrame:
     """Stored split and zone rows whose parent activity is not stored, per parent id."""
     ids = activities.select(F.col("id").alias("activity_id"))
-    sp = (splits.select("activity_id", "split_index").dropDuplicates()
-          .join(ids, "activity_id", "left_anti")
-          .groupBy("activity_id").agg(F.count("*").alias("n_rows"))
-          .select(F.lit("splits").alias("source"), "activity_id", "n_rows"))
-    zn = (zones.select("activity_id", "zone_type", "zone_index").dropDuplicates()
-          .join(ids, "activity_id", "left_anti")
-          .groupBy("activity_id").agg(F.count("*").alias("n_rows"))
-          .select(F.lit("zones").alias("source"), "activity_id", "n_rows"))
-    return sp.unionByName(zn)
+
+    def orphans(df: DataFrame, table: str, source: str) -> DataFrame:
+        # One shuffle on the parent id serves the distinct, the anti-join and the count.
+        return (distinct_children(df, table)
+                .join(ids, "activity_id", "left_anti")
+                .groupBy("activity_id").agg(F.count("*").alias("n_rows"))
+                .select(F.lit(source).alias("source"), "activity_id", "n_rows"))
+
+    return (orphans(splits.select("activity_id", "split_index"), "activity_splits", "splits")
+            .unionByName(orphans(zones.select("activity_id", "zone_type", "zone_index"),
+                                 "activity_zones", "zones")))
 
 
 # ---- runners over a data folder -------------------------------------------------------
