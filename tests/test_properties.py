@@ -39,7 +39,9 @@ def test_reports_do_not_depend_on_other_athletes(spark, sf001):
     one = acts.select("athlete_id").distinct().orderBy("athlete_id").first()[0]
     alone = trends.weekly_distance_trend(acts.filter(F.col("athlete_id") == one))
     within = trends.weekly_distance_trend(acts).filter(F.col("athlete_id") == one)
-    assert alone.exceptAll(within).count() == 0 and within.exceptAll(alone).count() == 0
+    # Compared as collected rows: exceptAll over a plan whose key was narrowed to one
+    # constant trips an internal Spark error, unrelated to the report.
+    assert sorted(alone.collect()) == sorted(within.collect())
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
