@@ -39,8 +39,8 @@ def test_reports_do_not_depend_on_other_athletes(spark, sf001):
     one = acts.select("athlete_id").distinct().orderBy("athlete_id").first()[0]
     alone = trends.weekly_distance_trend(acts.filter(F.col("athlete_id") == one))
     within = trends.weekly_distance_trend(acts).filter(F.col("athlete_id") == one)
-    # Compared as collected rows: exceptAll over a plan whose key was narrowed to one
-    # constant trips an internal Spark error, unrelated to the report.
+    # Compared as collected rows: Spark 4.1's rewrite of exceptAll fails with an internal
+    # attribute error over some join-and-aggregate plans, so it is not used here.
     assert sorted(alone.collect()) == sorted(within.collect())
 
 
@@ -49,7 +49,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     splits = tables.splits(spark, sf001)
     a = races.race_split_profile(acts.repartition(3), splits.repartition(2))
     b = races.race_split_profile(acts.repartition(17, "id"), splits.repartition(11))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(a.collect()) == sorted(b.collect())
 
 
 def test_unrounded_shares_sum_to_100(spark, sf001):
