@@ -30,10 +30,11 @@ def distinct_activities(activities: DataFrame, *columns: str) -> DataFrame:
 def distinct_children(df: DataFrame, table: str, *columns: str) -> DataFrame:
     """Child rows (splits or zones) with copies removed.
 
-    The rows are hash-partitioned on ``activity_id`` before the distinct, so the distinct
-    needs no second exchange and a later join on the parent id reuses the partitioning.
+    The distinct runs as a partial aggregation in every map task before its shuffle, so
+    copies collapse where they are read: a retried load that wrote one activity's rows
+    many times sends one row per key from each task, not all the copies to one task.
     """
     key = TABLE_KEYS[table]
     if columns:
         df = df.select(*list(dict.fromkeys([*key, *columns])))
-    return df.repartition("activity_id").dropDuplicates(key)
+    return df.dropDuplicates(key)

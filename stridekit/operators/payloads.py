@@ -75,11 +75,12 @@ def latest_payloads(raw: DataFrame) -> DataFrame:
     remaining fields in column order (a present value beats a missing one), so reruns
     and replays always pick the same version.
 
-    Rows are hash-partitioned on the id once; the whole-row distinct and the per-id pick
-    both run on that partitioning without another exchange.
+    The whole-row distinct and the per-id pick are both partial aggregations, so repeated
+    deliveries of one payload collapse in the map tasks before any shuffle, and an id
+    with many versions sends one partial result per task rather than all its rows.
     """
     rest = [c for c in raw.columns if c not in ("id", "landed_at")]
-    distinct = raw.repartition("id").dropDuplicates()
+    distinct = raw.dropDuplicates()
     return (distinct.groupBy("id")
             .agg(F.max(F.struct("landed_at", *rest)).alias("_p"),
                  F.count("*").alias("versions"))

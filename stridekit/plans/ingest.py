@@ -60,22 +60,32 @@ def _not_stored(df: DataFrame, activities: DataFrame) -> DataFrame:
     return df.join(activities.select("id"), "id", "left_anti")
 
 
+def runs_after_cursor(raw: DataFrame, geocodes: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Current valid runs starting strictly after the cursor (all of them for an empty
+    log), whether stored or not."""
+    cursor = cursor_value(run_log)
+    runs = current_runs(raw, geocodes)
+    return runs.filter(cursor.isNull() | (F.col("timestamp") > cursor)).select(*ACTIVITY_COLUMNS)
+
+
+def runs_up_to_cursor(raw: DataFrame, geocodes: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Current valid runs starting at or before the cursor, whether stored or not."""
+    cursor = cursor_value(run_log)
+    runs = current_runs(raw, geocodes)
+    return runs.filter(F.col("timestamp") <= cursor).select(*ACTIVITY_COLUMNS)
+
+
 def new_runs(raw: DataFrame, geocodes: DataFrame, run_log: DataFrame,
              activities: DataFrame) -> DataFrame:
     """Runs a time-cursor load adds: current valid runs starting after the cursor whose id
     is not stored yet."""
-    cursor = cursor_value(run_log)
-    runs = current_runs(raw, geocodes)
-    after = runs.filter(cursor.isNull() | (F.col("timestamp") > cursor))
-    return _not_stored(after, activities).select(*ACTIVITY_COLUMNS)
+    return _not_stored(runs_after_cursor(raw, geocodes, run_log), activities)
 
 
 def late_uploads(raw: DataFrame, geocodes: DataFrame, run_log: DataFrame,
                  activities: DataFrame) -> DataFrame:
     """Runs the time cursor misses: started at or before it, not stored yet."""
-    cursor = cursor_value(run_log)
-    runs = current_runs(raw, geocodes).filter(F.col("timestamp") <= cursor)
-    return _not_stored(runs, activities).select(*ACTIVITY_COLUMNS)
+    return _not_stored(runs_up_to_cursor(raw, geocodes, run_log), activities)
 
 
 def unstored_runs(raw: DataFrame, geocodes: DataFrame, activities: DataFrame) -> DataFrame:

@@ -53,12 +53,13 @@ def _profile_rows(activities: DataFrame, splits: DataFrame, keys: Sequence[str],
     """One row per parkrun and split 1 ... ``max_split``: date, location, pace, heart rate."""
     races = parkruns(activities, keys, excluded_dates).select(
         *keys, "id", "timestamp", "location")
-    sp = splits.filter(F.col("split_index") <= max_split).select(
-        "activity_id", "split_index", "average_speed", "average_hr")
-    # Joining first keeps only parkrun splits; copies are dropped afterwards, on the
-    # much smaller joined rows (a join on the id leaves them clustered by id already).
-    joined = sp.join(races, sp.activity_id == races.id, "inner").dropDuplicates(
-        ["id", "split_index"])
+    # Copies are dropped before the join, where the distinct's partial aggregation
+    # collapses them in each map task; joining first would shuffle every copy of a
+    # re-written activity to the one task that owns its id.
+    sp = distinct_on(splits.filter(F.col("split_index") <= max_split).select(
+        "activity_id", "split_index", "average_speed", "average_hr"),
+        ["activity_id", "split_index"])
+    joined = sp.join(races, sp.activity_id == races.id, "inner")
     return joined.select(
         *keys, "id", date_text("timestamp").alias("date"), "location", "split_index",
         round_half_even_int(pace_seconds_per_km(F.col("average_speed"))).alias("split_time"),

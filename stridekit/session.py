@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +33,18 @@ def build_session(app_name: str = "stridekit", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context with
+    ``SparkContext.setCheckpointDir``).
 
-    Jobs write intermediate tables and streaming checkpoints below it, so that the
-    folder must be on storage every executor can reach. When the session has no such
-    setting (a local test run), a private folder is created and registered.
+    Jobs write intermediate tables and streaming checkpoints below it, so the folder must
+    be on storage every executor can reach (HDFS or an object store on a cluster). The
+    setting is read from the session and never invented here: a folder on the local disk
+    of the machine that happens to run the job would be invisible to the other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="stridekit-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder "
+                         "(for example --conf spark.checkpoint.dir=hdfs:///tmp/stridekit)")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root

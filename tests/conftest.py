@@ -23,8 +23,9 @@ def spark():
         .config("spark.sql.warehouse.dir", os.path.join(conf_dir, "warehouse"))
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(conf_dir, "checkpoints"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(conf_dir, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
