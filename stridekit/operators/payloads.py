@@ -7,6 +7,8 @@ without a usable start time, title or sport type, recording why.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,9 @@ def with_validation(raw: DataFrame) -> DataFrame:
         F.col("start_date_local"), F.col("_start"), F.col("name"), F.col("type")))
 
 
-def normalize_activities(raw: DataFrame) -> DataFrame:
-    """Valid payloads as typed rows in stored units; one row per valid input row."""
+def normalize_activities(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Valid payloads as typed rows in stored units; one row per valid input row.
+    ``carry`` names extra input columns passed through unchanged."""
     v = with_validation(raw).filter(F.col("_reason").isNull())
     suffer = F.col("suffer_score")
     return v.select(
@@ -57,7 +60,7 @@ def normalize_activities(raw: DataFrame) -> DataFrame:
         _zero("kudos_count", "bigint").alias("kudos"),
         F.when(suffer.isNull() | (suffer == 0), F.lit(0).cast("bigint"))
          .otherwise(F.bround(suffer, 0).cast("bigint")).alias("suffer_score"),
-        "landed_at",
+        "landed_at", *carry,
     )
 
 

@@ -4,17 +4,27 @@ The stream's checkpoint tracks which files were read, so a run that started befo
 last load but landed after it is still picked up (no time cursor), and no row is dropped
 for arriving late (no event-time watermark).
 
-Each micro-batch is written by ``foreachBatch`` into folders named after its epoch:
-
-- ``versions/epoch=N``    enriched run versions (with ``landed_at``)
-- ``splits/epoch=N``, ``zones/epoch=N``  their laps and zone rows
+Which payload is current for an id lives in Spark's state store: a stateful operator
+keyed by id (``applyInPandasWithState``) keeps each id's latest payload and, per
+micro-batch, emits only what changed: the new current payload (sign +1) and the one it
+replaces (sign -1). Invalid payload rows pass through with sign 0 for the quarantine. A
+micro-batch therefore costs in proportion to its own rows, not to the stream's history,
+and the outcome does not depend on how the files are cut into micro-batches: a later
+version always wins, whether it arrives in the same micro-batch or a later one.
+
+``foreachBatch`` writes each micro-batch into folders named after its epoch:
+
+- ``versions/epoch=N``  every id whose current payload changed: its enriched run, or a
+  tombstone (``is_current`` false) when the new payload is not a loadable run
+- ``splits/epoch=N``, ``zones/epoch=N``  laps and zone rows of the runs written
 - ``quarantine/epoch=N``  payloads set aside, with reasons
-- ``weekly/epoch=N``      recomputed weekly totals for the athlete-weeks the batch touched
+- ``weekly/epoch=N``  exact changes of distance and run count per athlete and week
+  (``weekly/epoch=-1`` holds the stored activities' totals, written once at start)
 
-An epoch replayed after a failure overwrites its own folders, so a restart adds no
-duplicates. Readers resolve the current state: the latest version per id, and the
-latest weekly row per athlete and week. Later versions of an id (greater ``landed_at``)
-replace earlier ones even when they arrive in a later micro-batch.
+An epoch replayed after a failure starts again from the state of the epoch before it,
+emits the same changes and overwrites its own folders, so a restart adds no duplicates.
+Readers resolve the current state: the record of each id from its latest epoch, and the
+sum of the weekly changes.
 """
 
 from __future__ import annotations
@@ -24,19 +34,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stridekit import schemas
 from stridekit.functions.calendar import week_start
 from stridekit.operators import enrich as E
 from stridekit.operators import payloads as P
-from stridekit.plans.load import Batch, TableStore, child_rows
+from stridekit.plans.load import Batch, TableStore, child_rows, without_stored_keys
 from stridekit.sources.files import path_exists
 from stridekit.sources.json_lines import NTZ_FORMAT
+from stridekit.streaming.versions import TIE_FIELDS, resolve_versions
 
 RUN = "Run"
 BASE_EPOCH = -1
 VERSION_COLUMNS = [*schemas.ACTIVITY_COLUMNS, "landed_at"]
+# Payload fields carried through the state store as JSON text (the id is the state key).
+PAYLOAD_SCHEMA = T.StructType([f for f in schemas.RAW_ACTIVITY.fields if f.name != "id"])
+# The state compares versions on every payload field after ``landed_at``.
+assert TIE_FIELDS == [f.name for f in PAYLOAD_SCHEMA.fields if f.name != "landed_at"]
+# Fixed-width arrival time, so that comparing the text compares the times.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+CHANGE_SCHEMA = "id bigint, sign int, payload string"
+STATE_SCHEMA = "payload string"
+# Distances are summed as decimals, so adding and retracting runs in any order gives the
+# same weekly total as summing the current runs once.
+EXACT_KM = "decimal(38,12)"
 
 
 @dataclass(frozen=True)
@@ -50,105 +74,131 @@ class StreamOutput:
         return base if epoch is None else os.path.join(base, f"epoch={epoch}")
 
 
-def enriched_run_versions(payloads: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Each id's latest valid ``Run`` payload among ``payloads``, enriched, with its
-    arrival time kept so later versions can replace it."""
-    valid = P.normalize_activities(P.latest_payloads(payloads)).filter(F.col("type") == RUN)
-    return E.apply_title_rules(E.join_locality(valid, geocodes)).select(*VERSION_COLUMNS)
+def payload_changes(payloads: DataFrame) -> DataFrame:
+    """The stateful step: raw payload rows in, per-id changes of the current payload out."""
+    checked = P.with_validation(payloads)
+    staged = checked.select(
+        "id",
+        F.to_json(F.struct(*PAYLOAD_SCHEMA.fieldNames()), JSON_OPTIONS).alias("payload"),
+        F.col("_reason").isNotNull().alias("invalid"))
+    return staged.groupBy("id").applyInPandasWithState(
+        resolve_versions, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def parse_changes(changes: DataFrame) -> DataFrame:
+    """Change rows with the payload expanded back into the raw activity columns."""
+    parsed = changes.select("sign", "id",
+                            F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"))
+    return parsed.select("sign", *[F.col("id") if c == "id" else F.col(f"_p.{c}")
+                                   for c in schemas.RAW_ACTIVITY.fieldNames()])
+
+
+def loadable_runs(payloads: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Valid ``Run`` payloads, enriched, with their ``sign`` and arrival time kept."""
+    valid = P.normalize_activities(payloads, carry=["sign"])
+    runs = valid.filter(F.col("type") == RUN)
+    enriched = E.apply_title_rules(E.join_locality(runs, geocodes))
+    return enriched.select("sign", *VERSION_COLUMNS)
+
+
+def _tombstones(changed: DataFrame, current: DataFrame) -> DataFrame:
+    """Ids whose new current payload is not a loadable run."""
+    gone = changed.select("id", "landed_at").join(current.select("id"), "id", "left_anti")
+    return gone.select(*[F.col(c) if c in ("id", "landed_at")
+                         else F.lit(None).cast(schemas.ACTIVITY[c].dataType).alias(c)
+                         for c in VERSION_COLUMNS],
+                       F.lit(False).alias("is_current"))
+
+
+def _weekly_changes(runs: DataFrame) -> DataFrame:
+    """Signed distance and run count per athlete and week."""
+    sign = F.col("sign")
+    return (runs.groupBy("athlete_id", week_start("timestamp").alias("week"))
+            .agg(F.sum(sign * F.col("distance").cast(EXACT_KM)).cast(EXACT_KM)
+                 .alias("total_distance"),
+                 F.sum(sign).cast("bigint").alias("n_runs")))
+
+
+def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly: bool):
+    """The ``foreachBatch`` function: every write goes to the epoch's own folders."""
+
+    def process(changes: DataFrame, epoch_id: int) -> None:
+        spark = changes.sparkSession
+        changes = changes.persist()
+        try:
+            n = changes.count()
+            if n == 0:
+                return
+            parsed = parse_changes(changes)
+            raw_cols = schemas.RAW_ACTIVITY.fieldNames()
+            P.quarantine_invalid_payloads(parsed.filter(F.col("sign") == 0).select(*raw_cols)) \
+                .dropDuplicates().write.mode("overwrite").parquet(out.path("quarantine", epoch_id))
+            moves = parsed.filter(F.col("sign") != 0)
+            runs = without_stored_keys(loadable_runs(moves, refs.raw_geocodes), n,
+                                       store.read(spark, "activities"), ["id"])
+            current = runs.filter(F.col("sign") == 1).select(*VERSION_COLUMNS,
+                                                              F.lit(True).alias("is_current"))
+            versions = current.unionByName(
+                _tombstones(moves.filter(F.col("sign") == 1), current))
+            versions.write.mode("overwrite").parquet(out.path("versions", epoch_id))
+            written = (spark.read.parquet(out.path("versions", epoch_id))
+                       .filter(F.col("is_current")))
+            splits, zone_rows = child_rows(written, refs.raw_laps, refs.raw_zones)
+            splits.write.mode("overwrite").parquet(out.path("splits", epoch_id))
+            zone_rows.write.mode("overwrite").parquet(out.path("zones", epoch_id))
+            if weekly:
+                _weekly_changes(runs).write.mode("overwrite").parquet(out.path("weekly", epoch_id))
+        finally:
+            changes.unpersist()
+
+    return process
 
 
 def current_runs(spark: SparkSession, out: StreamOutput) -> DataFrame:
-    """The stream's current run per id: the version with the greatest ``landed_at``."""
+    """The stream's current run per id: the id's record from its latest epoch, unless
+    that record is a tombstone."""
     if not path_exists(spark, out.path("versions")):
         return spark.createDataFrame([], schemas.ACTIVITY)
     versions = spark.read.parquet(out.path("versions"))
     rest = [c for c in schemas.ACTIVITY_COLUMNS if c != "id"]
-    latest = versions.groupBy("id").agg(F.max(F.struct("landed_at", *rest)).alias("_v"))
-    return latest.select(*[F.col(f"_v.{c}").alias(c) if c != "id" else F.col("id")
-                           for c in schemas.ACTIVITY_COLUMNS])
+    latest = versions.groupBy("id").agg(
+        F.max_by(F.struct("is_current", *rest), "epoch").alias("_v"))
+    return (latest.filter(F.col("_v.is_current"))
+            .select(*[F.col(f"_v.{c}").alias(c) if c != "id" else F.col("id")
+                      for c in schemas.ACTIVITY_COLUMNS]))
 
 
 def current_children(spark: SparkSession, out: StreamOutput, table: str) -> DataFrame:
-    """The stream's split (``splits``) or zone (``zones``) rows, one per key."""
+    """The stream's split (``splits``) or zone (``zones``) rows of its current runs, one
+    per key."""
     name = "activity_splits" if table == "splits" else "activity_zones"
     cols = schemas.SPLIT_COLUMNS if table == "splits" else schemas.ZONE_COLUMNS
     if not path_exists(spark, out.path(table)):
         return spark.createDataFrame([], schemas.SPLIT if table == "splits" else schemas.ZONE)
-    return spark.read.parquet(out.path(table)).select(*cols).dropDuplicates(
+    rows = spark.read.parquet(out.path(table)).select(*cols).dropDuplicates(
         schemas.TABLE_KEYS[name])
+    ids = current_runs(spark, out).select(F.col("id").alias("activity_id"))
+    return rows.join(ids, "activity_id", "left_semi")
 
 
 def current_weekly(spark: SparkSession, out: StreamOutput) -> DataFrame:
-    """Weekly distance per athlete and week with at least one run, as last written."""
+    """Weekly distance per athlete and week with at least one run: the stored totals plus
+    every change the stream wrote."""
     weekly = spark.read.parquet(out.path("weekly"))
-    latest = (weekly.groupBy("athlete_id", "week")
-              .agg(F.max_by(F.struct("total_distance", "n_runs"), "epoch").alias("_w")))
-    return (latest.select("athlete_id", "week", "_w.total_distance", "_w.n_runs")
-            .filter(F.col("n_runs") > 0))
-
-
-def _weekly_totals(runs: DataFrame) -> DataFrame:
-    return (runs.groupBy("athlete_id", week_start("timestamp").alias("week"))
-            .agg(F.sum("distance").alias("total_distance"), F.count("*").alias("n_runs")))
+    totals = (weekly.groupBy("athlete_id", "week")
+              .agg(F.sum("total_distance").alias("_d"), F.sum("n_runs").alias("_n")))
+    return (totals.filter(F.col("_n") > 0)
+            .select("athlete_id", "week", F.col("_d").cast("double").alias("total_distance"),
+                    F.col("_n").cast("bigint").alias("n_runs")))
 
 
 def write_weekly_base(spark: SparkSession, store: TableStore, out: StreamOutput) -> None:
     """Weekly totals of the stored activities (copies once), written once as the base."""
     if path_exists(spark, out.path("weekly", BASE_EPOCH)):
         return
-    acts = store.read(spark, "activities").select("id", "athlete_id", "timestamp", "distance")
-    _weekly_totals(acts.dropDuplicates(["id"])).write.parquet(out.path("weekly", BASE_EPOCH))
-
-
-def _update_weekly(spark: SparkSession, out: StreamOutput, batch_runs: DataFrame,
-                   epoch: int) -> None:
-    """Recompute the athlete-weeks this batch touches: the weeks of its runs and of the
-    versions they replace. Each is base total + the stream's current runs that week; a
-    week left with no run is written with ``n_runs`` 0 and drops out of the view."""
-    earlier = (spark.read.parquet(out.path("versions"))
-               .filter(F.col("epoch") != epoch)
-               .join(batch_runs.select("id"), "id", "left_semi"))
-    touched = (batch_runs.select("athlete_id", week_start("timestamp").alias("week"))
-               .unionByName(earlier.select("athlete_id", week_start("timestamp").alias("week")))
-               .dropDuplicates())
-    keys = ["athlete_id", "week"]
-    base = (spark.read.parquet(out.path("weekly", BASE_EPOCH))
-            .join(touched, keys, "left_semi")
-            .select(*keys, F.col("total_distance").alias("_bd"), F.col("n_runs").alias("_bn")))
-    stream = (_weekly_totals(current_runs(spark, out)).join(touched, keys, "left_semi")
-              .select(*keys, F.col("total_distance").alias("_sd"), F.col("n_runs").alias("_sn")))
-    rows = (touched.join(base, keys, "left").join(stream, keys, "left")
-            .select(*keys,
-                    (F.coalesce("_bd", F.lit(0.0)) + F.coalesce("_sd", F.lit(0.0)))
-                    .alias("total_distance"),
-                    (F.coalesce("_bn", F.lit(0)) + F.coalesce("_sn", F.lit(0)))
-                    .cast("bigint").alias("n_runs")))
-    rows.write.mode("overwrite").parquet(out.path("weekly", epoch))
-
-
-def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly: bool):
-    """The ``foreachBatch`` function: every write goes to the epoch's own folders."""
-
-    def process(batch_df: DataFrame, epoch_id: int) -> None:
-        spark = batch_df.sparkSession
-        payloads = batch_df.persist()
-        try:
-            P.quarantine_invalid_payloads(payloads).write.mode("overwrite").parquet(
-                out.path("quarantine", epoch_id))
-            stored = store.read(spark, "activities").select("id")
-            runs = (enriched_run_versions(payloads, refs.raw_geocodes)
-                    .join(stored, "id", "left_anti"))
-            runs.write.mode("overwrite").parquet(out.path("versions", epoch_id))
-            written = spark.read.parquet(out.path("versions", epoch_id))
-            splits, zone_rows = child_rows(written, refs.raw_laps, refs.raw_zones)
-            splits.write.mode("overwrite").parquet(out.path("splits", epoch_id))
-            zone_rows.write.mode("overwrite").parquet(out.path("zones", epoch_id))
-            if weekly:
-                _update_weekly(spark, out, written, epoch_id)
-        finally:
-            payloads.unpersist()
-
-    return process
+    acts = (store.read(spark, "activities").select("id", "athlete_id", "timestamp", "distance")
+            .dropDuplicates(["id"]).withColumn("sign", F.lit(1)))
+    _weekly_changes(acts).write.parquet(out.path("weekly", BASE_EPOCH))
 
 
 def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, store: TableStore,
@@ -160,7 +210,8 @@ def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, sto
     ``refs`` supplies the lap, zone and geocode responses; ``store`` the stored activities
     (ids already stored are not written again). With ``available_now`` the query reads
     everything landed so far in bounded micro-batches and stops; otherwise it keeps
-    running and picks up files as they land.
+    running and picks up files as they land. The state is partitioned by id into
+    ``spark.sql.shuffle.partitions`` parts fixed at the first start of a checkpoint.
     """
     out = StreamOutput(out_dir)
     if weekly:
@@ -170,8 +221,9 @@ def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, sto
               .option("timestampNTZFormat", NTZ_FORMAT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.json(landing_dir)
-    writer = (stream.writeStream
+    changes = payload_changes(reader.json(landing_dir))
+    writer = (changes.writeStream
+              .outputMode("update")
               .foreachBatch(micro_batch_writer(refs, store, out, weekly))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

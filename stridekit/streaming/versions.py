@@ -1,0 +1,69 @@
+"""Per-id state of the streaming load: which payload version is current.
+
+The function here runs inside Python workers on the executors. The module is registered
+to be pickled by value, so executors run it without having the package installed.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Raw payload fields that order two versions landed at the same moment, in column order.
+TIE_FIELDS = ["athlete_id", "start_date_local", "name", "type", "distance", "elapsed_time",
+              "start_latlng", "total_elevation_gain", "average_speed", "max_speed",
+              "average_heartrate", "max_heartrate", "average_cadence", "kudos_count",
+              "suffer_score"]
+
+
+def _rank_value(v):
+    """Sort key of one payload field: a missing value below any present one; lists
+    compare element by element, the shorter first on a tie."""
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return (0,)
+    if isinstance(v, list):
+        return (1, tuple(_rank_value(x) for x in v))
+    return (1, v)
+
+
+def version_rank(payload: dict) -> tuple:
+    """Order of an id's payload versions: the greatest ``landed_at`` wins; versions that
+    landed at the same moment are settled by the other fields in column order, so reruns
+    and replays always keep the same version."""
+    return (_rank_value(payload.get("landed_at")),
+            *(_rank_value(payload.get(c)) for c in TIE_FIELDS))
+
+
+def resolve_versions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State update for one id: keep the latest payload (JSON text), emit the change if any.
+
+    Input rows carry ``payload`` and ``invalid``. Output rows: (id, 0, payload) for each
+    invalid payload row of the micro-batch; (id, -1, old) and (id, +1, new) when the
+    current payload changes.
+    """
+    ident = int(key[0]) if key[0] is not None else None
+    current = state.get[0] if state.exists else None
+    best = current
+    best_rank = version_rank(json.loads(current)) if current is not None else None
+    rows = []
+    for pdf in batches:
+        for text, invalid in zip(pdf["payload"], pdf["invalid"]):
+            if invalid:
+                rows.append((ident, 0, text))
+            rank = version_rank(json.loads(text))
+            if best_rank is None or rank > best_rank:
+                best, best_rank = text, rank
+    if best != current:
+        if current is not None:
+            rows.append((ident, -1, current))
+        rows.append((ident, 1, best))
+        state.update((best,))
+    yield pd.DataFrame(rows, columns=["id", "sign", "payload"])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
