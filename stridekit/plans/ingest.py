@@ -57,7 +57,7 @@ def current_runs(raw: DataFrame, geocodes: DataFrame) -> DataFrame:
 
 
 def _not_stored(df: DataFrame, activities: DataFrame) -> DataFrame:
-    return df.join(activities.select("id"), "id", "left_anti")
+    return df.join(activities.select("id"), "id", "left_anti").select(*df.columns)
 
 
 def runs_after_cursor(raw: DataFrame, geocodes: DataFrame, run_log: DataFrame) -> DataFrame:
