@@ -38,12 +38,14 @@ def _zone_weeks(activities: DataFrame, zones: DataFrame, keys: Sequence[str],
     """One row per athlete and calendar week (first to last activity week) with the week's
     seconds in each zone as columns ``_z1`` ... ``_zn`` and the week's number."""
     acts = distinct_activities(activities, *keys, "timestamp")
-    z = distinct_children(
-        zones.filter((F.col("zone_type") == zone_type) & F.col("zone_index").between(1, n_zones)),
-        "activity_zones", "time")
+    z = zones.filter((F.col("zone_type") == zone_type) & F.col("zone_index").between(1, n_zones))
     cols = [f"_z{i}" for i in range(1, n_zones + 1)]
+    # Rows of one activity, zone type and zone index are copies, so the zone's seconds are
+    # the max over its rows: copies are removed by the same partial aggregation that
+    # pivots the zones, with one shuffle on the activity id and no separate distinct.
     per_activity = z.groupBy("activity_id").agg(
-        *[F.sum(F.when(F.col("zone_index") == i, F.col("time")).otherwise(0)).alias(c)
+        *[F.coalesce(F.max(F.when(F.col("zone_index") == i, F.col("time"))),
+                     F.lit(0).cast("bigint")).alias(c)
           for i, c in zip(range(1, n_zones + 1), cols)])
     joined = acts.join(per_activity, acts.id == per_activity.activity_id, "left")
     weekly = (joined.groupBy(*[acts[k] for k in keys], week_start(acts.timestamp).alias("week"))

@@ -134,8 +134,9 @@ def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly
             P.quarantine_invalid_payloads(parsed.filter(F.col("sign") == 0).select(*raw_cols)) \
                 .dropDuplicates().write.mode("overwrite").parquet(out.path("quarantine", epoch_id))
             moves = parsed.filter(F.col("sign") != 0)
-            runs = without_stored_keys(loadable_runs(moves, refs.raw_geocodes), n,
-                                       store.read(spark, "activities"), ["id"])
+            runs = without_stored_keys(loadable_runs(moves, refs.raw_geocodes),
+                                       store.read(spark, "activities"), ["id"],
+                                       moves.select("id"), n)
             current = runs.filter(F.col("sign") == 1).select(*VERSION_COLUMNS,
                                                               F.lit(True).alias("is_current"))
             versions = current.unionByName(
