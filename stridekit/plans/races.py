@@ -33,6 +33,8 @@ BASELINE_HR = 121.0
 DENSITY_BANDWIDTH = 5.0
 PACE_GRID = (180, 255)
 PODIUM = {1: "1st", 2: "2nd", 3: "3rd"}
+# Earlier parkruns at a location that a race's pace is compared with.
+PACE_TREND_RACES = 5
 
 
 def _dates(values: Sequence[str]) -> list[dt.date]:
@@ -193,6 +195,40 @@ def prior_best(activities: DataFrame, keys: Sequence[str] = KEYS,
                        F.col("prior_min").alias("prior_best"))
 
 
+def parkrun_pace_trend(activities: DataFrame, keys: Sequence[str] = KEYS,
+                       previous: int = PACE_TREND_RACES,
+                       excluded_dates: Sequence[str] = ()) -> DataFrame:
+    """Each parkrun's chip pace (s/km; null at zero distance) against the mean chip pace of
+    the athlete's ``previous`` parkruns before it at the same location (fewer at first;
+    null with none). ``pace_change`` below 0 means faster than of late.
+
+    Race order comes from the skew-split running position; each race then meets its
+    predecessors through an equi-join on (athlete, location, position), so a location
+    holding most of one athlete's races is spread over tasks by position instead of
+    being windowed in one task.
+    """
+    races = parkruns(activities, keys, excluded_dates).select(
+        *keys, "id", "timestamp", "location", "chip_time", "distance")
+    ranked = running_position_and_prior_min(
+        races, [*keys, "location"], ["timestamp", "id"], "chip_time",
+        chunk=F.to_date("timestamp"))
+    paced = ranked.select(*keys, "location", "n", "id", "timestamp",
+                          F.try_divide(F.col("chip_time").cast("double"), F.col("distance"))
+                          .alias("chip_pace"))
+    group = [*keys, "location"]
+    later = (paced.select(*group, "n", "chip_pace",
+                          F.explode(F.sequence(F.lit(1), F.lit(previous))).alias("_k"))
+             .select(*group, (F.col("n") + F.col("_k")).alias("n"), "chip_pace"))
+    window_means = later.groupBy(*group, "n").agg(
+        F.avg("chip_pace").alias("prev_mean_pace"), F.count("*").alias("n_previous"))
+    joined = paced.join(window_means, [*group, "n"], "left")
+    return joined.select(
+        *keys, "location", "n", "id", date_text("timestamp").alias("date"), "chip_pace",
+        "prev_mean_pace", F.coalesce(F.col("n_previous"), F.lit(0)).cast("bigint")
+        .alias("n_previous"),
+        (F.col("chip_pace") - F.col("prev_mean_pace")).alias("pace_change"))
+
+
 def event_number(activities: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Number each athlete's parkruns at a location in time order (ties by id)."""
     prog = _progression(activities, keys, excluded_dates=())
@@ -306,3 +342,7 @@ def label_hr_bands_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 def label_pace_bands_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_pace_bands(tables.splits(spark, tables_dir))
+
+
+def parkrun_pace_trend_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parkrun_pace_trend(tables.activities(spark, tables_dir))

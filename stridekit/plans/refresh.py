@@ -29,6 +29,8 @@ REPORTS: dict[str, Report] = {
     "pace_distribution": lambda a, s, z: races.pace_distribution(a, s),
     "density_at_event": lambda a, s, z: races.density_at_event(a, s),
     "heart_rate_profile": lambda a, s, z: races.heart_rate_profile(a, s),
+    "zone_time_by_run_type": lambda a, s, z: zones.zone_time_by_run_type(a, z),
+    "parkrun_pace_trend": lambda a, s, z: races.parkrun_pace_trend(a),
 }
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridekit.functions.calendar import in_report_period, week_start
+from stridekit.functions.calendar import in_report_period, month_start, week_start
 from stridekit.functions.numeric import round_half_away
 from stridekit.operators import series as S
 from stridekit.operators.dedupe import distinct_activities, distinct_children
@@ -33,20 +33,26 @@ def weekly_zone_time(activities: DataFrame, zones: DataFrame,
             .agg(F.sum(z.time).alias("seconds")))
 
 
+def _zone_seconds_per_activity(zones: DataFrame, zone_type: str, n_zones: int) -> DataFrame:
+    """One row per activity with zone rows of ``zone_type``: seconds in zones 1 ... n as
+    columns ``_z1`` ... ``_zn`` (0 for a zone without a row)."""
+    z = zones.filter((F.col("zone_type") == zone_type) & F.col("zone_index").between(1, n_zones))
+    # Rows of one activity, zone type and zone index are copies, so the zone's seconds are
+    # the max over its rows: copies are removed by the same partial aggregation that
+    # pivots the zones, with one shuffle on the activity id and no separate distinct.
+    return z.groupBy("activity_id").agg(
+        *[F.coalesce(F.max(F.when(F.col("zone_index") == i, F.col("time"))),
+                     F.lit(0).cast("bigint")).alias(f"_z{i}")
+          for i in range(1, n_zones + 1)])
+
+
 def _zone_weeks(activities: DataFrame, zones: DataFrame, keys: Sequence[str],
                 zone_type: str, n_zones: int) -> DataFrame:
     """One row per athlete and calendar week (first to last activity week) with the week's
     seconds in each zone as columns ``_z1`` ... ``_zn`` and the week's number."""
     acts = distinct_activities(activities, *keys, "timestamp")
-    z = zones.filter((F.col("zone_type") == zone_type) & F.col("zone_index").between(1, n_zones))
     cols = [f"_z{i}" for i in range(1, n_zones + 1)]
-    # Rows of one activity, zone type and zone index are copies, so the zone's seconds are
-    # the max over its rows: copies are removed by the same partial aggregation that
-    # pivots the zones, with one shuffle on the activity id and no separate distinct.
-    per_activity = z.groupBy("activity_id").agg(
-        *[F.coalesce(F.max(F.when(F.col("zone_index") == i, F.col("time"))),
-                     F.lit(0).cast("bigint")).alias(c)
-          for i, c in zip(range(1, n_zones + 1), cols)])
+    per_activity = _zone_seconds_per_activity(zones, zone_type, n_zones)
     joined = acts.join(per_activity, acts.id == per_activity.activity_id, "left")
     weekly = (joined.groupBy(*[acts[k] for k in keys], week_start(acts.timestamp).alias("week"))
               .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols]))
@@ -113,6 +119,32 @@ def running_zone_time(activities: DataFrame, zones: DataFrame,
     return _stack_zones(out, keys, n, {"zone_cum": "_c"}, shared=["all_cum"])
 
 
+def zone_time_by_run_type(activities: DataFrame, zones: DataFrame, keys: Sequence[str] = KEYS,
+                          zone_type: str = HEART_RATE,
+                          n_zones: int = HEART_RATE_ZONES) -> DataFrame:
+    """Heart-rate zone seconds per athlete, month and run type, with each zone's share of
+    that run type's zone time in the month (null when it is 0).
+
+    Shows how intensity differs between easy runs and sessions. Only activities with zone
+    rows of ``zone_type`` count; every zone 1 ... n appears for each athlete, month and run
+    type that has such an activity.
+    """
+    acts = distinct_activities(activities, *keys, "timestamp", "run_type")
+    per_activity = _zone_seconds_per_activity(zones, zone_type, n_zones)
+    joined = acts.join(per_activity, acts.id == per_activity.activity_id, "inner")
+    cols = [f"_z{i}" for i in range(1, n_zones + 1)]
+    monthly = (joined.groupBy(*[acts[k] for k in keys], month_start(acts.timestamp).alias("month"),
+                              acts.run_type)
+               .agg(*[F.sum(c).cast("bigint").alias(c) for c in cols]))
+    total = sum([F.col(c) for c in cols[1:]], F.col(cols[0]))
+    cells = F.array(*[F.struct(F.lit(i).alias("zone"), F.col(c).alias("seconds"))
+                      for i, c in enumerate(cols, start=1)])
+    stacked = monthly.select(*keys, "month", "run_type", total.alias("_total"), F.inline(cells))
+    return stacked.select(*keys, "month", "run_type", "zone", "seconds",
+                          F.when(F.col("_total") != 0,
+                                 F.col("seconds") * 100.0 / F.col("_total")).alias("share"))
+
+
 def weekly_zone_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_zone_time(tables.activities(spark, tables_dir), tables.zones(spark, tables_dir))
 
@@ -130,3 +162,8 @@ def rolling_zone_share_unrounded_from_tables(spark: SparkSession, tables_dir: st
 def running_zone_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_zone_time(tables.activities(spark, tables_dir),
                              tables.zones(spark, tables_dir))
+
+
+def zone_time_by_run_type_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_time_by_run_type(tables.activities(spark, tables_dir),
+                                 tables.zones(spark, tables_dir))

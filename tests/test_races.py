@@ -108,3 +108,31 @@ def test_band_edges_include_lower_value(spark):
     pace = {r.split_index: r.pace_zone for r in races.label_pace_bands(sp).collect()}
     assert hr == {0: None, 1: 1, 2: 2, 3: 5}
     assert pace == {0: None, 1: 1, 2: 2, 3: 6}
+
+
+def test_parkrun_pace_trend_against_brute_force(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(60):
+        day = dt.datetime(2021, 1, 2, 9) + dt.timedelta(days=rng.randrange(20))  # same-day races
+        rows.append(dict(athlete_id=rng.choice([1, 2]), id=100 + i, timestamp=day,
+                         location=rng.choice(["Park", "Lake"]), chip_time=rng.randrange(1100, 1500),
+                         distance=rng.choice([5.0, 5.1, 0.0])))  # zero distance: no pace
+    rows += [dict(rows[3]), dict(rows[8])]  # copies from a retried load count once
+    got = {r.id: r for r in races.parkrun_pace_trend(acts(spark, rows)).collect()}
+    by_group = {}
+    for r in {r["id"]: r for r in rows}.values():
+        by_group.setdefault((r["athlete_id"], r["location"]), []).append(r)
+    assert len(got) == 60
+    for group in by_group.values():
+        group.sort(key=lambda r: (r["timestamp"], r["id"]))
+        paces = [r["chip_time"] / r["distance"] if r["distance"] else None for r in group]
+        for n, r in enumerate(group, start=1):
+            earlier = [p for p in paces[max(0, n - 6):n - 1] if p is not None]
+            g = got[r["id"]]
+            assert g.n == n and g.n_previous == min(n - 1, 5)
+            assert g.chip_pace == pytest.approx(paces[n - 1]) if paces[n - 1] else g.chip_pace is None
+            if earlier:
+                assert g.prev_mean_pace == pytest.approx(sum(earlier) / len(earlier))
+            else:
+                assert g.prev_mean_pace is None
