@@ -155,18 +155,65 @@ def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly
     return process
 
 
-def current_runs(spark: SparkSession, out: StreamOutput) -> DataFrame:
-    """The stream's current run per id: the id's record from its latest epoch, unless
-    that record is a tombstone."""
-    if not path_exists(spark, out.path("versions")):
-        return spark.createDataFrame([], schemas.ACTIVITY)
-    versions = spark.read.parquet(out.path("versions"))
-    rest = [c for c in schemas.ACTIVITY_COLUMNS if c != "id"]
+def _complete_snapshots(spark: SparkSession, out: StreamOutput) -> list[int]:
+    """Epochs up to which a compaction finished (both of its tables written)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out.path("snapshot"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and all(
+                path_exists(spark, os.path.join(out.path("snapshot"), name, t, "_SUCCESS"))
+                for t in ("versions", "weekly")):
+            done.append(int(name[len("upto="):]))
+    return sorted(done)
+
+
+def _since_snapshot(spark: SparkSession, out: StreamOutput, table: str,
+                    upto: int | None = None) -> DataFrame | None:
+    """Rows of ``table`` that define the current state: the latest complete snapshot (as
+    its own epoch) and the epoch folders after it; with ``upto``, none after that epoch.
+    Epochs the snapshot covers are pruned by their folder and never read."""
+    snaps = [k for k in _complete_snapshots(spark, out) if upto is None or k <= upto]
+    rows = (spark.read.parquet(out.path(table)) if path_exists(spark, out.path(table))
+            else None)
+    if rows is not None and upto is not None:
+        rows = rows.filter(F.col("epoch") <= upto)
+    if not snaps:
+        return rows
+    k = snaps[-1]
+    snap = (spark.read.parquet(os.path.join(out.path("snapshot"), f"upto={k}", table))
+            .withColumn("epoch", F.lit(k)))
+    return snap if rows is None else snap.unionByName(rows.filter(F.col("epoch") > k))
+
+
+def _resolve_runs(versions: DataFrame) -> DataFrame:
+    """Each id's record from its latest epoch, tombstones dropped."""
+    rest = [c for c in VERSION_COLUMNS if c != "id"]
     latest = versions.groupBy("id").agg(
         F.max_by(F.struct("is_current", *rest), "epoch").alias("_v"))
     return (latest.filter(F.col("_v.is_current"))
             .select(*[F.col(f"_v.{c}").alias(c) if c != "id" else F.col("id")
-                      for c in schemas.ACTIVITY_COLUMNS]))
+                      for c in VERSION_COLUMNS]))
+
+
+def _resolve_weekly(weekly: DataFrame) -> DataFrame:
+    """Summed weekly changes (decimal distance) per athlete and week."""
+    return (weekly.groupBy("athlete_id", "week")
+            .agg(F.sum("total_distance").cast(EXACT_KM).alias("total_distance"),
+                 F.sum("n_runs").cast("bigint").alias("n_runs")))
+
+
+def current_runs(spark: SparkSession, out: StreamOutput) -> DataFrame:
+    """The stream's current run per id: the id's record from its latest epoch, unless
+    that record is a tombstone."""
+    versions = _since_snapshot(spark, out, "versions")
+    if versions is None:
+        return spark.createDataFrame([], schemas.ACTIVITY)
+    return _resolve_runs(versions).select(*schemas.ACTIVITY_COLUMNS)
 
 
 def current_children(spark: SparkSession, out: StreamOutput, table: str) -> DataFrame:
@@ -185,12 +232,36 @@ def current_children(spark: SparkSession, out: StreamOutput, table: str) -> Data
 def current_weekly(spark: SparkSession, out: StreamOutput) -> DataFrame:
     """Weekly distance per athlete and week with at least one run: the stored totals plus
     every change the stream wrote."""
-    weekly = spark.read.parquet(out.path("weekly"))
-    totals = (weekly.groupBy("athlete_id", "week")
-              .agg(F.sum("total_distance").alias("_d"), F.sum("n_runs").alias("_n")))
-    return (totals.filter(F.col("_n") > 0)
-            .select("athlete_id", "week", F.col("_d").cast("double").alias("total_distance"),
-                    F.col("_n").cast("bigint").alias("n_runs")))
+    totals = _resolve_weekly(_since_snapshot(spark, out, "weekly"))
+    return (totals.filter(F.col("n_runs") > 0)
+            .select("athlete_id", "week", F.col("total_distance").cast("double"), "n_runs"))
+
+
+def compact_stream_output(spark: SparkSession, out: StreamOutput, upto_epoch: int) -> None:
+    """Fold the stream's state up to ``upto_epoch`` into ``snapshot/upto=N``.
+
+    The new snapshot is the previous one plus the epochs after it, so a compaction reads
+    only what changed since the last one; afterwards the readers skip every epoch it
+    covers. ``upto_epoch`` must be a committed micro-batch (for example the batch id of
+    the query's last progress report, or any epoch of a stopped query). Epoch folders
+    are left in place.
+    """
+    done = _complete_snapshots(spark, out)
+    if done and done[-1] >= upto_epoch:
+        return
+    base = os.path.join(out.path("snapshot"), f"upto={upto_epoch}")
+    weekly = _resolve_weekly(_since_snapshot(spark, out, "weekly", upto_epoch))
+    weekly.filter((F.col("n_runs") != 0) | (F.col("total_distance") != 0)).write.mode(
+        "overwrite").parquet(os.path.join(base, "weekly"))
+    versions = _since_snapshot(spark, out, "versions", upto_epoch)
+    if versions is None:
+        current = spark.createDataFrame([], ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in schemas.ACTIVITY.fields)
+            + ", landed_at timestamp_ntz")
+    else:
+        current = _resolve_runs(versions)
+    current.withColumn("is_current", F.lit(True)).write.mode("overwrite").parquet(
+        os.path.join(base, "versions"))
 
 
 def write_weekly_base(spark: SparkSession, store: TableStore, out: StreamOutput) -> None:
