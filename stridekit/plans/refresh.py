@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.operators.dedupe import distinct_activities
-from stridekit.plans import ingest, load, races, run_mix, trends, zones
+from stridekit.plans import ingest, load, races, run_mix, training, trends, zones
 from stridekit.sources import tables
 from stridekit.sources.files import stage
 
@@ -31,6 +31,7 @@ REPORTS: dict[str, Report] = {
     "heart_rate_profile": lambda a, s, z: races.heart_rate_profile(a, s),
     "zone_time_by_run_type": lambda a, s, z: zones.zone_time_by_run_type(a, z),
     "parkrun_pace_trend": lambda a, s, z: races.parkrun_pace_trend(a),
+    "weekly_load_ratio": lambda a, s, z: training.weekly_load_ratio(a),
 }
 
 

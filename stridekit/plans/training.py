@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from stridekit.functions.calendar import date_text
 from stridekit.operators import series as S
 from stridekit.operators.dedupe import distinct_activities, distinct_children
+from stridekit.plans.trends import weekly_series
 from stridekit.sources import tables
 
 KEYS = S.DEFAULT_KEYS
 # Weeks averaged by the rolling training load: this week and the three before it.
 LOAD_WEEKS = 4
+# Acute to chronic load: a week's distance against the mean of the four weeks before it;
+# a ratio above 1.5 marks a sharp jump in volume.
+CHRONIC_WEEKS = 4
+SPIKE_RATIO = 1.5
 # A lap counts as a full split when it covers at least this many km.
 FULL_SPLIT_KM = 0.95
 
@@ -33,6 +38,24 @@ def weekly_training_load(activities: DataFrame, keys: Sequence[str] = KEYS,
                         F.avg("training_load").over(frame).alias("rolling_load"))
 
 
+def weekly_load_ratio(activities: DataFrame, keys: Sequence[str] = KEYS,
+                      chronic_weeks: int = CHRONIC_WEEKS,
+                      spike_ratio: float = SPIKE_RATIO) -> DataFrame:
+    """Each calendar week's distance (acute load) against the mean distance of the
+    ``chronic_weeks`` calendar weeks before it (chronic load; fewer at the start of the
+    calendar, null for the first week), with their ratio (null when the chronic load is
+    0) and a flag for a ratio above ``spike_ratio``: a sharp jump in training volume."""
+    series = weekly_series(activities, keys)
+    frame = S.trailing_frame(keys, S.WEEK, -chronic_weeks, -1)
+    chronic = F.avg("total_distance").over(frame)
+    staged = series.select(*keys, S.WEEK, "total_distance", chronic.alias("chronic_distance"))
+    ratio = F.when(F.col("chronic_distance") != 0,
+                   F.col("total_distance") / F.col("chronic_distance"))
+    return staged.select(*keys, S.WEEK, "total_distance", "chronic_distance",
+                         ratio.alias("load_ratio"),
+                         F.coalesce(ratio > spike_ratio, F.lit(False)).alias("spike"))
+
+
 def split_pacing(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,
                  full_split_km: float = FULL_SPLIT_KM) -> DataFrame:
     """First-half against second-half pace (s/km) of each stored run with at least two full
@@ -75,3 +98,7 @@ def weekly_training_load_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def split_pacing_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_pacing(tables.activities(spark, tables_dir), tables.splits(spark, tables_dir))
+
+
+def weekly_load_ratio_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_load_ratio(tables.activities(spark, tables_dir))

@@ -31,3 +31,19 @@ def test_training_load_rolling_mean(spark):
     got = training.weekly_training_load(spark.createDataFrame(rows, schemas.ACTIVITY))
     got = [(r.training_load, r.rolling_load) for r in got.orderBy("week").collect()]
     assert got == [(40, 40.0), (0, 20.0), (20, 20.0), (60, 30.0), (10, 22.5)]
+
+
+def test_weekly_load_ratio(spark):
+    base = dt.datetime(2021, 5, 3, 8)
+    kms = [10.0, None, 10.0, 10.0, 10.0, 25.0]  # the second week has no run
+    rows = [(1, 100 + i, base + dt.timedelta(days=7 * i), d, 1500, 0.0, 0.0, 0.0, 0.0, 0.0,
+             0.0, 0, 0, "X", "S", 0, "W", 1500) for i, d in enumerate(kms) if d is not None]
+    rows.append(rows[-1])  # a copy from a retried load counts once
+    got = training.weekly_load_ratio(spark.createDataFrame(rows, schemas.ACTIVITY))
+    got = [(r.total_distance, r.chronic_distance, r.load_ratio, r.spike)
+           for r in got.orderBy("week").collect()]
+    assert got[0] == (10.0, None, None, False)
+    assert got[1] == (0.0, 10.0, 0.0, False)
+    assert got[2] == (10.0, 5.0, 2.0, True)
+    assert got[5][1] == pytest.approx(7.5) and got[5][2] == pytest.approx(25 / 7.5)
+    assert got[5][3] is True
