@@ -194,10 +194,11 @@ def orphan_child_rows(activities: DataFrame, splits: DataFrame, zones: DataFrame
     ids = activities.select(F.col("id").alias("activity_id"))
 
     def orphans(df: DataFrame, table: str, source: str) -> DataFrame:
-        # One shuffle on the parent id serves the distinct, the anti-join and the count.
+        # Copies collapse in the distinct's map-side aggregation; rows are then counted per
+        # parent before the anti-join, which reuses that count's partitioning on the id.
         return (distinct_children(df, table)
-                .join(ids, "activity_id", "left_anti")
                 .groupBy("activity_id").agg(F.count("*").alias("n_rows"))
+                .join(ids, "activity_id", "left_anti")
                 .select(F.lit(source).alias("source"), "activity_id", "n_rows"))
 
     return (orphans(splits.select("activity_id", "split_index"), "activity_splits", "splits")

@@ -63,9 +63,9 @@ def split_pacing(activities: DataFrame, splits: DataFrame, keys: Sequence[str] =
     second half the last n div 2 (the middle one of an odd count is in neither). A run whose
     second half is faster has a negative split.
 
-    Splits are clustered by activity once; the ranking window and the per-run sums reuse
-    that partitioning, and a run has at most a few dozen laps, so no window grows with the
-    data.
+    Copies are dropped by a map-side distinct first; the splits are then clustered by
+    activity once, the ranking window and the per-run sums reuse that partitioning, and a
+    window only ever holds the distinct laps of one run.
     """
     sp = distinct_children(splits.filter(F.col("distance") >= full_split_km),
                            "activity_splits", "distance", "time")
