@@ -10,7 +10,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.bands import HEART_RATE_EDGES, PACE_EDGES, falling_band, rising_band
@@ -119,14 +119,21 @@ def heart_rate_profile(activities: DataFrame, splits: DataFrame, keys: Sequence[
     """Each parkrun's heart rate by split against the athlete's location mean, with a
     resting baseline added as split 0."""
     prof = race_split_profile(activities, splits, keys, excluded_dates)
-    splits_rows = prof.select(*keys, "id", "date", "location", "split_index",
-                              F.col("average_hr").alias("event_hr"),
-                              F.col("total_average_hr").cast("double").alias("location_hr"))
-    baseline = (prof.select(*keys, "id", "date", "location").dropDuplicates(["id"])
-                .select(*keys, "id", "date", "location", F.lit(0).alias("split_index"),
-                        F.lit(baseline_hr).alias("event_hr"),
-                        F.lit(baseline_hr).alias("location_hr")))
-    return splits_rows.unionByName(baseline)
+    # The profile is built once: each race's first split row (a window over at most
+    # ``PROFILE_SPLITS`` rows of one race) also emits the race's baseline row.
+    first = F.row_number().over(Window.partitionBy(*keys, "id").orderBy("split_index")) == 1
+    flagged = prof.select(*keys, "id", "date", "location", "split_index", "average_hr",
+                          "total_average_hr", first.alias("_first"))
+    rows = flagged.select(
+        "*", F.explode(F.when(F.col("_first"), F.array(F.lit(True), F.lit(False)))
+                       .otherwise(F.array(F.lit(False)))).alias("_base"))
+    base = F.col("_base")
+    return rows.select(
+        *keys, "id", "date", "location",
+        F.when(base, F.lit(0)).otherwise(F.col("split_index")).alias("split_index"),
+        F.when(base, F.lit(baseline_hr)).otherwise(F.col("average_hr")).alias("event_hr"),
+        F.when(base, F.lit(baseline_hr))
+        .otherwise(F.col("total_average_hr").cast("double")).alias("location_hr"))
 
 
 def pace_distribution(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,
