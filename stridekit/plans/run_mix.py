@@ -87,28 +87,39 @@ def weekday_type_counts(activities: DataFrame, keys: Sequence[str] = KEYS,
     One conditional aggregation per athlete builds the whole grid, so athletes with no
     qualifying runs still get their zero rows without a calendar join.
     """
+    grid = _weekday_grid(activities, keys, after_year, run_types)
+    long = F.array(*[F.struct(F.lit(d).alias("weekday"), F.lit(t).alias("run_type"),
+                              F.col(_cell(d, t)).alias("n_runs"))
+                     for d in WEEKDAYS for t in run_types])
+    return grid.select(*keys, F.inline(long))
+
+
+def _cell(day: int, run_type: str) -> str:
+    return f"_c_{day}_{run_type}"
+
+
+def _weekday_grid(activities: DataFrame, keys: Sequence[str], after_year: int,
+                  run_types: Sequence[str]) -> DataFrame:
+    """One row per athlete with the run count of every weekday and run type as a column."""
     acts = distinct_activities(activities, *keys, "timestamp", "run_type")
     chosen = (F.year("timestamp") > after_year) & ~F.col("run_type").isin(*EXCLUDED_RUN_TYPES)
     day = iso_weekday("timestamp")
-    cells = [(d, t, f"_c_{d}_{t}") for d in WEEKDAYS for t in run_types]
-    grid = acts.groupBy(*keys).agg(
-        *[F.count(F.when(chosen & (day == d) & (F.col("run_type") == t), 1)).alias(n)
-          for d, t, n in cells])
-    long = F.array(*[F.struct(F.lit(d).alias("weekday"), F.lit(t).alias("run_type"),
-                              F.col(n).alias("n_runs")) for d, t, n in cells])
-    return grid.select(*keys, F.inline(long))
+    return acts.groupBy(*keys).agg(
+        *[F.count(F.when(chosen & (day == d) & (F.col("run_type") == t), 1)).alias(_cell(d, t))
+          for d in WEEKDAYS for t in run_types])
 
 
 def weekday_matrix(activities: DataFrame, keys: Sequence[str] = KEYS,
                    after_year: int = CUTOFF_YEAR) -> DataFrame:
     """Run counts as a run type x weekday matrix: four rows per athlete, columns
-    ``day_1`` (Monday) to ``day_7`` (Sunday)."""
-    long = weekday_type_counts(activities, keys, after_year)
-    wide = (long.groupBy(*keys, "run_type")
-            .pivot("weekday", list(WEEKDAYS))
-            .agg(F.sum("n_runs")))
-    return wide.select(*keys, "run_type",
-                       *[F.col(str(d)).cast("bigint").alias(f"day_{d}") for d in WEEKDAYS])
+    ``day_1`` (Monday) to ``day_7`` (Sunday). The rows are cut straight out of the
+    athlete's count row, so no pivot aggregation is needed."""
+    grid = _weekday_grid(activities, keys, after_year, MATRIX_RUN_TYPES)
+    rows = F.array(*[F.struct(F.lit(t).alias("run_type"),
+                              *[F.col(_cell(d, t)).cast("bigint").alias(f"day_{d}")
+                                for d in WEEKDAYS])
+                     for t in MATRIX_RUN_TYPES])
+    return grid.select(*keys, F.inline(rows))
 
 
 def monthly_run_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
