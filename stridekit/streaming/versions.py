@@ -42,17 +42,23 @@ def version_rank(payload: dict) -> tuple:
 def resolve_versions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State update for one id: keep the latest payload (JSON text), emit the change if any.
 
-    Input rows carry ``payload`` and ``invalid``. Output rows: (id, 0, payload) for each
-    invalid payload row of the micro-batch; (id, -1, old) and (id, +1, new) when the
-    current payload changes.
+    Input rows carry ``payload`` and ``invalid``. Output rows: (id, 0, payload) once for
+    each distinct invalid payload of the micro-batch; (id, -1, old) and (id, +1, new) when
+    the current payload changes. Repeated deliveries of one payload are dropped with a
+    vectorised pandas distinct first, so the Python loop only sees distinct versions.
     """
     ident = int(key[0]) if key[0] is not None else None
     current = state.get[0] if state.exists else None
     best = current
     best_rank = version_rank(json.loads(current)) if current is not None else None
+    seen = set()
     rows = []
     for pdf in batches:
-        for text, invalid in zip(pdf["payload"], pdf["invalid"]):
+        for text, invalid in pdf[["payload", "invalid"]].drop_duplicates().itertuples(
+                index=False, name=None):
+            if text in seen:
+                continue
+            seen.add(text)
             if invalid:
                 rows.append((ident, 0, text))
             rank = version_rank(json.loads(text))
