@@ -62,3 +62,13 @@ def test_weekly_distance_preserves_totals(spark, sf001):
 def test_weekly_trend_matches_join_form(spark, sf001):
     df = trends.weekly_distance_trend_from_tables(spark, sf001)
     assert_same_rows(df, reference_sql("weekly_distance_trend"), sf001)
+
+
+def test_moving_average_weights_sum_to_one():
+    from stridekit.operators import series as S
+    for weights in (S.SIMPLE_WEIGHTS, S.LINEAR_WEIGHTS, S.EXPONENTIAL_WEIGHTS):
+        assert len(weights) == S.LOOKBACK_WEEKS
+        assert sum(weights) == pytest.approx(1.0)
+    # Nearer weeks weigh more in the linear and exponential averages.
+    assert list(S.LINEAR_WEIGHTS) == sorted(S.LINEAR_WEIGHTS, reverse=True)
+    assert list(S.EXPONENTIAL_WEIGHTS) == sorted(S.EXPONENTIAL_WEIGHTS, reverse=True)
