@@ -61,6 +61,8 @@ STATE_SCHEMA = "payload string"
 # Distances are summed as decimals, so adding and retracting runs in any order gives the
 # same weekly total as summing the current runs once.
 EXACT_KM = "decimal(38,12)"
+# Tables a compaction folds; a snapshot counts only once all of them are written.
+SNAPSHOT_TABLES = ("versions", "weekly", "splits", "zones")
 
 
 @dataclass(frozen=True)
@@ -167,7 +169,7 @@ def _complete_snapshots(spark: SparkSession, out: StreamOutput) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("upto=") and all(
                 path_exists(spark, os.path.join(out.path("snapshot"), name, t, "_SUCCESS"))
-                for t in ("versions", "weekly")):
+                for t in SNAPSHOT_TABLES):
             done.append(int(name[len("upto="):]))
     return sorted(done)
 
@@ -219,14 +221,20 @@ def current_runs(spark: SparkSession, out: StreamOutput) -> DataFrame:
 def current_children(spark: SparkSession, out: StreamOutput, table: str) -> DataFrame:
     """The stream's split (``splits``) or zone (``zones``) rows of its current runs, one
     per key."""
+    return _children_of(spark, out, table, _since_snapshot(spark, out, table),
+                        current_runs(spark, out))
+
+
+def _children_of(spark: SparkSession, out: StreamOutput, table: str, rows: DataFrame | None,
+                 runs: DataFrame) -> DataFrame:
+    """Child rows, one per key, of the given current runs."""
     name = "activity_splits" if table == "splits" else "activity_zones"
     cols = schemas.SPLIT_COLUMNS if table == "splits" else schemas.ZONE_COLUMNS
-    if not path_exists(spark, out.path(table)):
+    if rows is None:
         return spark.createDataFrame([], schemas.SPLIT if table == "splits" else schemas.ZONE)
-    rows = spark.read.parquet(out.path(table)).select(*cols).dropDuplicates(
-        schemas.TABLE_KEYS[name])
-    ids = current_runs(spark, out).select(F.col("id").alias("activity_id"))
-    return rows.join(ids, "activity_id", "left_semi")
+    ids = runs.select(F.col("id").alias("activity_id"))
+    return (rows.select(*cols).dropDuplicates(schemas.TABLE_KEYS[name])
+            .join(ids, "activity_id", "left_semi"))
 
 
 def current_weekly(spark: SparkSession, out: StreamOutput) -> DataFrame:
@@ -260,8 +268,12 @@ def compact_stream_output(spark: SparkSession, out: StreamOutput, upto_epoch: in
             + ", landed_at timestamp_ntz")
     else:
         current = _resolve_runs(versions)
-    current.withColumn("is_current", F.lit(True)).write.mode("overwrite").parquet(
-        os.path.join(base, "versions"))
+    runs_path = os.path.join(base, "versions")
+    current.withColumn("is_current", F.lit(True)).write.mode("overwrite").parquet(runs_path)
+    runs = spark.read.parquet(runs_path)
+    for table in ("splits", "zones"):
+        _children_of(spark, out, table, _since_snapshot(spark, out, table, upto_epoch), runs) \
+            .write.mode("overwrite").parquet(os.path.join(base, table))
 
 
 def write_weekly_base(spark: SparkSession, store: TableStore, out: StreamOutput) -> None:
