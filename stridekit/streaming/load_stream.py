@@ -32,6 +32,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,7 @@ from stridekit import schemas
 from stridekit.functions.calendar import week_start
 from stridekit.operators import enrich as E
 from stridekit.operators import payloads as P
-from stridekit.plans.load import Batch, TableStore, child_rows, without_stored_keys
+from stridekit.plans.load import Batch, TableStore, child_rows
 from stridekit.sources.files import path_exists
 from stridekit.sources.json_lines import NTZ_FORMAT
 from stridekit.streaming.versions import TIE_FIELDS, resolve_versions
@@ -121,12 +122,29 @@ def _weekly_changes(runs: DataFrame) -> DataFrame:
                  F.sum(sign).cast("bigint").alias("n_runs")))
 
 
-def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly: bool):
-    """The ``foreachBatch`` function: every write goes to the epoch's own folders."""
+def stored_id_index(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The stored activity ids, hash-partitioned on the id and kept on the executors.
+
+    Read once when the stream starts and kept sorted within its hash partitions, so a
+    micro-batch meets it in a merge join with a shuffle of its own rows only, instead of
+    scanning the stored table again. Blocks are kept in memory and
+    on disk; a lost executor's part is recomputed from the table. Runs stored after the
+    stream started are not seen by it.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = store.read(spark, "activities").select("id").dropDuplicates()
+    return (ids.repartition(n, "id").sortWithinPartitions("id")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def micro_batch_writer(refs: Batch, stored_ids: DataFrame, out: StreamOutput, weekly: bool):
+    """The ``foreachBatch`` function: every write goes to the epoch's own folders.
+    ``stored_ids`` is the index of ids already stored (``stored_id_index``)."""
 
     def process(changes: DataFrame, epoch_id: int) -> None:
         spark = changes.sparkSession
         changes = changes.persist()
+        runs = None
         try:
             n = changes.count()
             if n == 0:
@@ -136,9 +154,8 @@ def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly
             P.quarantine_invalid_payloads(parsed.filter(F.col("sign") == 0).select(*raw_cols)) \
                 .dropDuplicates().write.mode("overwrite").parquet(out.path("quarantine", epoch_id))
             moves = parsed.filter(F.col("sign") != 0)
-            runs = without_stored_keys(loadable_runs(moves, refs.raw_geocodes),
-                                       store.read(spark, "activities"), ["id"],
-                                       moves.select("id"), n)
+            runs = (loadable_runs(moves, refs.raw_geocodes)
+                    .join(stored_ids, "id", "left_anti").persist())
             current = runs.filter(F.col("sign") == 1).select(*VERSION_COLUMNS,
                                                               F.lit(True).alias("is_current"))
             versions = current.unionByName(
@@ -152,6 +169,8 @@ def micro_batch_writer(refs: Batch, store: TableStore, out: StreamOutput, weekly
             if weekly:
                 _weekly_changes(runs).write.mode("overwrite").parquet(out.path("weekly", epoch_id))
         finally:
+            if runs is not None:
+                runs.unpersist()
             changes.unpersist()
 
     return process
@@ -308,7 +327,8 @@ def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, sto
     changes = payload_changes(reader.json(landing_dir))
     writer = (changes.writeStream
               .outputMode("update")
-              .foreachBatch(micro_batch_writer(refs, store, out, weekly))
+              .foreachBatch(micro_batch_writer(refs, stored_id_index(spark, store), out,
+                                               weekly))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
