@@ -7,10 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.operators.dedupe import distinct_activities
 from stridekit.plans import ingest, load, races, run_mix, training, trends, zones
 from stridekit.sources import tables
-from stridekit.sources.files import stage
 
 # Report tables rebuilt on every refresh, each from (activities, splits, zones).
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -39,10 +37,11 @@ def refresh_reports(spark: SparkSession, store: load.TableStore, reports_dir: st
     """Rebuild every report table under ``reports_dir`` from the store and return one row
     per report with the number of rows written.
 
-    The stored activities are de-duplicated once and staged, so every report starts
-    from the same fixed, copy-free input instead of recomputing it.
+    Each report reads the stored tables directly: its own map-side distinct drops copies
+    after column pruning, so it moves only the columns it needs, and no full copy of the
+    activities is written per refresh.
     """
-    acts = stage(spark, distinct_activities(store.read(spark, "activities")), "refresh-activities")
+    acts = store.read(spark, "activities")
     splits = store.read(spark, "activity_splits")
     zone_rows = store.read(spark, "activity_zones")
     summary = []
