@@ -127,9 +127,9 @@ def stored_id_index(spark: SparkSession, store: TableStore) -> DataFrame:
 
     Read once when the stream starts and kept sorted within its hash partitions, so a
     micro-batch meets it in a merge join with a shuffle of its own rows only, instead of
-    scanning the stored table again. Blocks are kept in memory and
-    on disk; a lost executor's part is recomputed from the table. Runs stored after the
-    stream started are not seen by it.
+    scanning the stored table again. Blocks are kept in memory and on disk; a lost
+    executor's part is recomputed from the table. Runs stored after the stream started
+    are not seen by it.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = store.read(spark, "activities").select("id").dropDuplicates()
@@ -177,7 +177,7 @@ def micro_batch_writer(refs: Batch, stored_ids: DataFrame, out: StreamOutput, we
 
 
 def _complete_snapshots(spark: SparkSession, out: StreamOutput) -> list[int]:
-    """Epochs up to which a compaction finished (both of its tables written)."""
+    """Epochs up to which a compaction finished (all of its tables written)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out.path("snapshot"))
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
