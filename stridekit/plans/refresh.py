@@ -30,6 +30,7 @@ REPORTS: dict[str, Report] = {
     "zone_time_by_run_type": lambda a, s, z: zones.zone_time_by_run_type(a, z),
     "parkrun_pace_trend": lambda a, s, z: races.parkrun_pace_trend(a),
     "weekly_load_ratio": lambda a, s, z: training.weekly_load_ratio(a),
+    "best_efforts": lambda a, s, z: training.best_efforts(a, s),
 }
 
 

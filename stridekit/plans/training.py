@@ -20,6 +20,9 @@ LOAD_WEEKS = 4
 # a ratio above 1.5 marks a sharp jump in volume.
 CHRONIC_WEEKS = 4
 SPIKE_RATIO = 1.5
+# Best efforts: consecutive full splits (about a km each) for 1 km, 5 km, 10 km and a
+# half marathon.
+EFFORT_KMS = (1, 5, 10, 21)
 # A lap counts as a full split when it covers at least this many km.
 FULL_SPLIT_KM = 0.95
 
@@ -56,6 +59,48 @@ def weekly_load_ratio(activities: DataFrame, keys: Sequence[str] = KEYS,
                          F.coalesce(ratio > spike_ratio, F.lit(False)).alias("spike"))
 
 
+def best_efforts(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,
+                 kms: Sequence[int] = EFFORT_KMS,
+                 full_split_km: float = FULL_SPLIT_KM) -> DataFrame:
+    """Each athlete's fastest time over ``k`` consecutive full splits of one stored run, for
+    every ``k`` in ``kms`` (about 1 km, 5 km, 10 km and a half marathon), with the run,
+    its date and the first split. Ties go to the earlier date, then the lower id and
+    split. Runs without ``k`` consecutive full splits give no effort of that length.
+
+    The sliding sums are windows over one run's laps; the best per athlete is a
+    ``min`` over structs, aggregated partially before its shuffle, so an athlete with a
+    large share of all runs sends one candidate per length from each task.
+    """
+    sp = distinct_children(splits.filter(F.col("distance") >= full_split_km),
+                           "activity_splits", "distance", "time")
+    w = Window.partitionBy("activity_id").orderBy("split_index")
+    sums = []
+    for k in kms:
+        frame = w.rowsBetween(0, k - 1)
+        whole = ((F.count("*").over(frame) == k) &
+                 (F.max("split_index").over(frame) - F.col("split_index") == k - 1))
+        sums += [whole.alias(f"_w{k}"), F.sum("time").over(frame).alias(f"_t{k}"),
+                 F.sum("distance").over(frame).alias(f"_d{k}")]
+    windowed = sp.select("activity_id", "split_index", *sums)
+    cells = F.array(*[F.struct(F.lit(k).alias("km"), F.col(f"_w{k}").alias("whole"),
+                               F.col(f"_t{k}").alias("t"), F.col(f"_d{k}").alias("d"))
+                      for k in kms])
+    efforts = (windowed.select("activity_id", "split_index", F.inline(cells))
+               .filter(F.col("whole")))
+    acts = distinct_activities(activities, *keys, "timestamp")
+    joined = efforts.join(acts, efforts.activity_id == acts.id, "inner")
+    best = (joined.groupBy(*[acts[k] for k in keys], "km")
+            .agg(F.min(F.struct(F.col("t"), date_text(acts.timestamp).alias("date"),
+                                acts.id.alias("id"), F.col("split_index"), F.col("d")))
+                 .alias("_b")))
+    return best.select(*keys, F.col("km").cast("int"),
+                       F.col("_b.t").cast("bigint").alias("best_time"),
+                       F.col("_b.d").alias("distance"),
+                       F.try_divide(F.col("_b.t").cast("double"), F.col("_b.d")).alias("pace"),
+                       F.col("_b.id").alias("id"), F.col("_b.date").alias("date"),
+                       F.col("_b.split_index").cast("int").alias("start_split"))
+
+
 def split_pacing(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,
                  full_split_km: float = FULL_SPLIT_KM) -> DataFrame:
     """First-half against second-half pace (s/km) of each stored run with at least two full
@@ -102,3 +147,7 @@ def split_pacing_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_load_ratio_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_load_ratio(tables.activities(spark, tables_dir))
+
+
+def best_efforts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return best_efforts(tables.activities(spark, tables_dir), tables.splits(spark, tables_dir))

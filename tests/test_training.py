@@ -47,3 +47,26 @@ def test_weekly_load_ratio(spark):
     assert got[2] == (10.0, 5.0, 2.0, True)
     assert got[5][1] == pytest.approx(7.5) and got[5][2] == pytest.approx(25 / 7.5)
     assert got[5][3] is True
+
+
+def test_best_efforts_need_consecutive_full_splits(spark):
+    acts = spark.createDataFrame(
+        [(1, 10, dt.datetime(2021, 5, 1, 8), 7.0, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0, 0,
+          "X", "M", 0, "W", 0),
+         (1, 11, dt.datetime(2021, 6, 1, 8), 6.0, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0, 0,
+          "X", "S", 0, "W", 0)], schemas.ACTIVITY)
+    # Run 10: splits 1-7 but split 4 is a short lap, so no five full splits in a row.
+    # Run 11: splits 1-6, the fastest stretch of five starting at split 2.
+    laps = {10: [(1, 1.0, 250), (2, 1.0, 240), (3, 1.0, 245), (4, 0.5, 100), (5, 1.0, 230),
+                 (6, 1.0, 300), (7, 1.0, 300)],
+            11: [(1, 1.0, 300), (2, 1.0, 260), (3, 1.0, 260), (4, 1.0, 255), (5, 1.0, 255),
+                 (6, 1.01, 250)]}
+    rows = [(a, 1, i, d, t, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0) for a, ls in laps.items()
+            for i, d, t in ls]
+    rows.append(rows[0])  # a copy from a retried load counts once
+    got = {r.km: r for r in training.best_efforts(acts, spark.createDataFrame(rows, schemas.SPLIT))
+           .collect()}
+    assert set(got) == {1, 5}
+    assert (got[1].best_time, got[1].id, got[1].start_split) == (230, 10, 5)
+    assert (got[5].best_time, got[5].id, got[5].start_split) == (1280, 11, 2)
+    assert got[5].pace == pytest.approx(1280 / 5.01)
