@@ -277,7 +277,12 @@ def compact_stream_output(spark: SparkSession, out: StreamOutput, upto_epoch: in
     if done and done[-1] >= upto_epoch:
         return
     base = os.path.join(out.path("snapshot"), f"upto={upto_epoch}")
-    weekly = _resolve_weekly(_since_snapshot(spark, out, "weekly", upto_epoch))
+    changes = _since_snapshot(spark, out, "weekly", upto_epoch)
+    if changes is None:  # a stream started without the weekly table
+        changes = spark.createDataFrame(
+            [], f"athlete_id bigint, week date, total_distance {EXACT_KM}, n_runs bigint, "
+                "epoch int")
+    weekly = _resolve_weekly(changes)
     weekly.filter((F.col("n_runs") != 0) | (F.col("total_distance") != 0)).write.mode(
         "overwrite").parquet(os.path.join(base, "weekly"))
     versions = _since_snapshot(spark, out, "versions", upto_epoch)
