@@ -259,7 +259,11 @@ def _children_of(spark: SparkSession, out: StreamOutput, table: str, rows: DataF
 def current_weekly(spark: SparkSession, out: StreamOutput) -> DataFrame:
     """Weekly distance per athlete and week with at least one run: the stored totals plus
     every change the stream wrote."""
-    totals = _resolve_weekly(_since_snapshot(spark, out, "weekly"))
+    changes = _since_snapshot(spark, out, "weekly")
+    if changes is None:
+        return spark.createDataFrame(
+            [], "athlete_id bigint, week date, total_distance double, n_runs bigint")
+    totals = _resolve_weekly(changes)
     return (totals.filter(F.col("n_runs") > 0)
             .select("athlete_id", "week", F.col("total_distance").cast("double"), "n_runs"))
 
