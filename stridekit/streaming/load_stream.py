@@ -137,9 +137,12 @@ def stored_id_index(spark: SparkSession, store: TableStore) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def micro_batch_writer(refs: Batch, stored_ids: DataFrame, out: StreamOutput, weekly: bool):
+def micro_batch_writer(refs: Batch, stored_ids: DataFrame, out: StreamOutput, weekly: bool,
+                       compact_every: int | None = None):
     """The ``foreachBatch`` function: every write goes to the epoch's own folders.
-    ``stored_ids`` is the index of ids already stored (``stored_id_index``)."""
+    ``stored_ids`` is the index of ids already stored (``stored_id_index``). With
+    ``compact_every`` the state is folded into a snapshot after every that many epochs; a
+    replayed epoch writes the same files and finds its snapshot done."""
 
     def process(changes: DataFrame, epoch_id: int) -> None:
         spark = changes.sparkSession
@@ -168,6 +171,8 @@ def micro_batch_writer(refs: Batch, stored_ids: DataFrame, out: StreamOutput, we
             zone_rows.write.mode("overwrite").parquet(out.path("zones", epoch_id))
             if weekly:
                 _weekly_changes(runs).write.mode("overwrite").parquet(out.path("weekly", epoch_id))
+            if compact_every and (epoch_id + 1) % compact_every == 0:
+                compact_stream_output(spark, out, epoch_id)
         finally:
             if runs is not None:
                 runs.unpersist()
@@ -316,7 +321,8 @@ def write_weekly_base(spark: SparkSession, store: TableStore, out: StreamOutput)
 def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, store: TableStore,
                          out_dir: str, checkpoint_dir: str, weekly: bool = True,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         compact_every: int | None = None) -> StreamingQuery:
     """Start the load over JSON-lines files landing in ``landing_dir``.
 
     ``refs`` supplies the lap, zone and geocode responses; ``store`` the stored activities
@@ -324,6 +330,8 @@ def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, sto
     everything landed so far in bounded micro-batches and stops; otherwise it keeps
     running and picks up files as they land. The state is partitioned by id into
     ``spark.sql.shuffle.partitions`` parts fixed at the first start of a checkpoint.
+    ``compact_every`` folds the output into a snapshot after every that many micro-batches,
+    which bounds what the readers resolve.
     """
     out = StreamOutput(out_dir)
     if weekly:
@@ -337,7 +345,7 @@ def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, sto
     writer = (changes.writeStream
               .outputMode("update")
               .foreachBatch(micro_batch_writer(refs, stored_id_index(spark, store), out,
-                                               weekly))
+                                               weekly, compact_every))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
