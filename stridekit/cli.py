@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     for arg in ("landing", "batch", "store", "out", "checkpoint"):
         s.add_argument(arg)
     s.add_argument("--once", action="store_true", help="read what has landed, then stop")
+    s.add_argument("--compact-every", type=int, default=None,
+                   help="fold the output into a snapshot after every N micro-batches")
     c = sub.add_parser("compact", help="fold the streaming output up to a committed epoch")
     c.add_argument("out")
     c.add_argument("upto_epoch", type=int)
@@ -92,7 +94,8 @@ def main(argv: list[str] | None = None) -> int:
         from stridekit.streaming import load_stream
         q = load_stream.start_streaming_load(
             spark, args.landing, load.Batch.from_folder(spark, args.batch),
-            load.TableStore(args.store), args.out, args.checkpoint, available_now=args.once)
+            load.TableStore(args.store), args.out, args.checkpoint, available_now=args.once,
+            compact_every=args.compact_every)
         q.awaitTermination()
     elif args.command == "compact":
         from stridekit.streaming import load_stream
