@@ -59,10 +59,9 @@ def encode_texts(spark: SparkSession, ranks: bytes, pattern: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encode_one = encoding(shared.value, pattern).encode_ordinary
-        ids = [encode_one(text or "") for text in texts.to_pylist()]
+        ids = [np.array(encode_one(text.as_py() or ""), np.int32) for text in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.fromiter((i for one in ids for i in one), np.int32, ends[-1])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
     return encode
 
@@ -75,7 +74,8 @@ def decode_ids(spark: SparkSession, ids: Column | str, ranks: bytes, pattern: st
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         to_bytes = encoding(shared.value, pattern).decode_bytes
-        return pa.array([to_bytes(one or []) for one in ids.to_pylist()], pa.binary())
+        return pa.array([to_bytes(one.values.to_numpy().tolist()) if one.is_valid else b""
+                         for one in ids], pa.binary())
 
     return decode(ids)
 
