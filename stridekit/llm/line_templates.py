@@ -9,13 +9,19 @@ template keeps its line; the others lose theirs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from stridekit.llm.common import read
+from stridekit.llm.shingles import mixed, slices, stretch_hashes, text_buffer, word_hashes
 
 #: Lines with fewer words recur by chance.
 LEAST_WORDS = 5
+#: Bytes that make a word a variable field: digits and the at-sign.
+FIELD = np.isin(np.arange(256), [*range(48, 58), 64])
 #: First words that must agree, and the length from which a quarter of the others may differ.
 LEADING_WORDS, VARIABLE_FROM = 2, 14
 #: A document that would lose more than this share of its characters is a copy of others, which
@@ -23,27 +29,45 @@ LEADING_WORDS, VARIABLE_FROM = 2, 14
 COPY_SHARE = 0.8
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line has; none for a short line."""
-    words = F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
-    fields = F.transform(words, lambda w: F.when(w.rlike("[0-9@]"), F.lit("<*>")).otherwise(w))
-
-    def keys(words: Column) -> Column:
-        count = F.size(words)
-        rest = count - LEADING_WORDS
-
-        def without(quarter: int) -> Column:
-            begin = LEADING_WORDS + F.floor(rest * quarter / 4).cast("int")
-            end = LEADING_WORDS + F.floor(rest * (quarter + 1) / 4).cast("int")
-            return F.xxhash64(count, F.lit(quarter), F.slice(words, F.lit(1), begin),
-                              F.slice(words, end + 1, count - end))
-
-        return (F.when(count < LEAST_WORDS, F.array().cast("array<bigint>"))
-                .when(count < VARIABLE_FROM, F.array(F.xxhash64(count, words)))
-                .otherwise(F.array(*[without(q) for q in range(4)])))
-
-    # A one-element array binds the words, so that they are not computed for every key.
-    return F.element_at(F.transform(F.array(fields), keys), 1)
+@F.arrow_udf(ArrayType(StructType().add("n", IntegerType()).add("key", LongType())))
+def template_keys(texts: pa.Array) -> pa.Array:
+    """For each line of a text, by its number from 0, hashes of the templates that it has."""
+    return pa.concat_arrays([line_keys(part) for part in slices(texts)])
+
+
+def line_keys(texts: pa.Array) -> pa.Array:
+    data, limits = text_buffer(texts)
+    word, begin, end = word_hashes(data, limits)
+    fields = np.concatenate([[0], np.cumsum(FIELD[data])])
+    word = np.where(fields[end] > fields[begin], np.uint64(1), word)
+    text = np.searchsorted(limits, begin, side="right") - 1
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    number = breaks[begin] - breaks[limits[text]]
+    new = np.ones(len(word), bool)
+    new[1:] = (text[1:] != text[:-1]) | (number[1:] != number[:-1])
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(word)))
+
+    short = np.flatnonzero((count >= LEAST_WORDS) & (count < VARIABLE_FROM))
+    long = np.flatnonzero(count >= VARIABLE_FROM)
+    rest = count[long] - LEADING_WORDS
+    begins, ends = [first[short]], [first[short] + count[short]]
+    for quarter in range(4):
+        begins += [first[long], first[long] + LEADING_WORDS + rest * (quarter + 1) // 4]
+        ends += [first[long] + LEADING_WORDS + rest * quarter // 4, first[long] + count[long]]
+    hashes = stretch_hashes(word, np.concatenate(begins), np.concatenate(ends))
+    # The parts before and after each variable quarter, and the number of words.
+    parts = hashes[len(short):].reshape(4, 2, -1)
+    sides = mixed(parts[:, 0]) + parts[:, 1]
+    lines = [short, *[long] * 4]
+    keys = [hashes[:len(short)], (sides + count[long].astype(np.uint64)
+                                  + np.arange(4, dtype=np.uint64)[:, None]).ravel()]
+    line, key = np.concatenate(lines), np.concatenate(keys)
+    order = np.argsort(line, kind="stable")
+    at = first[line[order]]
+    offsets = np.searchsorted(text[at], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(
+        [number[at].astype(np.int32), key[order].view(np.int64)], ["n", "key"]))
 
 
 def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None) -> DataFrame:
@@ -60,8 +84,7 @@ def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None)
                        F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"),
                        F.xxhash64("doc_id", "text").alias("text_key"))
     keys = (rows.where("text is not null")
-            .select("place", "text_key", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-            .select("place", "text_key", "n", F.explode(template_keys(F.col("line"))).alias("key")))
+            .select("place", "text_key", F.inline(template_keys("text"))))
     recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                  .where("first < last").select("key", "first"))
     later = (keys.join(recurring, "key").where("place > first")
