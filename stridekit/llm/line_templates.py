@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from stridekit.llm.common import read
+from stridekit.llm.common import bound, read
 from stridekit.llm.shingles import mixed, slices, stretch_hashes, text_buffer, word_hashes
 
 #: Lines with fewer words recur by chance.
@@ -80,26 +80,30 @@ def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None)
     lines taken out and replaces a column of that name.
     """
     kept = docs.drop(dropped_column) if dropped_column else docs
-    rows = kept.select(F.struct("*").alias("row"), "text",
-                       F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"),
-                       F.xxhash64("doc_id", "text").alias("text_key"))
-    keys = (rows.where("text is not null")
-            .select("place", "text_key", F.inline(template_keys("text"))))
+    key = F.xxhash64("doc_id", "text").alias("text_key")
+    keys = (docs.where("text is not null")
+            .select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"), key,
+                    F.inline(template_keys("text"))))
     recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                  .where("first < last").select("key", "first"))
     later = (keys.join(recurring, "key").where("place > first")
              .groupBy("text_key").agg(F.collect_set("n").alias("gone")))
-    lines, gone = F.split("text", "\n"), F.coalesce("gone", F.array().cast("array<int>"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    shorter = F.array_join(F.transform(staying, lambda n: F.get(lines, n)), "\n")
-    copy = F.length(shorter) < (1 - COPY_SHARE) * F.length("text")
-    changed = (rows.join(later, "text_key", "left")
-               .withColumn("shorter", F.when(F.col("gone").isNotNull(), shorter))
-               .withColumn("changes", F.col("gone").isNotNull() & ~copy))
+    text = F.col("row")["text"]
+
+    def shortened(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.array_join(F.transform(staying, lambda n: F.get(lines, n)), "\n")
+
+    def unless_copy(shorter: Column) -> Column:
+        return F.when(F.length(shorter) >= (1 - COPY_SHARE) * F.length(text), shorter)
+
+    shorter = bound(bound(F.split(text, "\n"), shortened), unless_copy)
+    changed = kept.select(F.struct("*").alias("row"), key).join(later, "text_key", "left").select(
+        "row", "gone", F.when(F.col("gone").isNotNull(), shorter).alias("shorter"))
     return changed.select(
-        *[F.when(F.col("changes"), F.col("shorter")).otherwise(F.col("text")).alias("text")
-          if c == "text" else F.col("row")[c].alias(c) for c in kept.columns],
-        *([F.when(F.col("changes"), F.size("gone")).otherwise(0).alias(dropped_column)]
+        *[F.coalesce("shorter", text).alias("text") if c == "text" else F.col("row")[c].alias(c)
+          for c in kept.columns],
+        *([F.when(F.col("shorter").isNotNull(), F.size("gone")).otherwise(0).alias(dropped_column)]
           if dropped_column else []))
 
 

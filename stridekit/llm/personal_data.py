@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.common import joinable, read, staged
+from stridekit.llm.common import bound, joinable, read, staged
 
 #: Kinds in the order in which spans are listed: what a text must hold, and the pattern. A match
 #: begins where its run of characters begins or the previous match ended; saying so keeps the
@@ -41,35 +41,42 @@ BROADCAST_TERMS = 500_000
 def running(values: Column, combine: Callable[[Column, Column], Column], zero: Column) -> Column:
     """For each value, the combination of all before it. Works block by block, so that arrays of
     any length are not copied for every element."""
-    width = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / width).cast("int")),
-                         lambda b: F.slice(values, b * width + 1, width))
+    empty = F.array_remove(F.array(zero), zero)
 
     def scan(items: Column, start: Column) -> Column:
-        empty = F.array_remove(F.array(zero), zero)
         return F.aggregate(
             items, F.struct(start.alias("now"), empty.alias("before")),
             lambda s, x: F.struct(combine(s["now"], x).alias("now"),
                                   F.concat(s["before"], F.array(s["now"])).alias("before")),
             lambda s: s["before"])
 
-    starts = scan(F.transform(blocks, lambda b: F.aggregate(b, zero, combine)), zero)
-    scanned = F.flatten(F.transform(F.arrays_zip(blocks.alias("block"), starts.alias("start")),
-                                    lambda p: scan(p["block"], p["start"])))
-    return F.when(F.size(values) > 0, scanned).otherwise(F.array_remove(F.array(zero), zero))
+    def split(values: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / width).cast("int")),
+                           lambda b: F.slice(values, b * width + 1, width))
+
+    def joined(blocks: Column) -> Column:
+        starts = scan(F.transform(blocks, lambda b: F.aggregate(b, zero, combine)), zero)
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("block"), starts.alias("start")),
+                                     lambda p: scan(p["block"], p["start"])))
+
+    return bound(values, lambda v: F.when(F.size(v) > 0, bound(split(v), joined)).otherwise(empty))
 
 
 def located(text: Column, pattern: Column, kind: str) -> Column:
     """All matches as an array of (kind, begin, end, value), in code points, end exclusive."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.arrays_zip(found.alias("value"), between.alias("gap"))
-    before = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"])),
-                     lambda a, b: a + b, F.lit(0))
-    return F.transform(F.arrays_zip(pairs.alias("pair"), before.alias("before")), lambda p: F.struct(
-        F.lit(kind).alias("kind"), (p["before"] + F.length(p["pair"]["gap"])).alias("begin"),
-        (p["before"] + F.length(p["pair"]["gap"]) + F.length(p["pair"]["value"])).alias("end"),
-        p["pair"]["value"].alias("value")))
+    def placed(pairs: Column) -> Column:
+        before = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"])),
+                         lambda a, b: a + b, F.lit(0))
+        return F.transform(F.arrays_zip(pairs.alias("pair"), before.alias("before")), lambda p: F.struct(
+            F.lit(kind).alias("kind"), (p["before"] + F.length(p["pair"]["gap"])).alias("begin"),
+            (p["before"] + F.length(p["pair"]["gap"]) + F.length(p["pair"]["value"])).alias("end"),
+            p["pair"]["value"].alias("value")))
+
+    # The last part of the text follows no match.
+    pairs = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
+                         F.split(text, pattern, -1).alias("gap"))
+    return bound(F.filter(pairs, lambda p: p["value"].isNotNull()), placed)
 
 
 def luhn(digits: Column) -> Column:
@@ -115,21 +122,27 @@ def revealing_terms(texts: DataFrame, found: DataFrame, least_contexts: int, dis
             " ", F.substring("text", F.greatest(F.col("span.begin") - CONTEXT_CHARS, F.lit(0)) + 1,
                              F.least(F.col("span.begin"), F.lit(CONTEXT_CHARS))),
             F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT_CHARS))).alias("context")).distinct()
-    beside = (contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all(
+    total = F.lit(float(max(texts.count(), 2)))
+    holders = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"])))
+                           .alias("value")).groupBy("value").agg(
+        F.greatest(F.ln(total / F.count("*")), F.lit(1e-9)).alias("information"))
+
+    def tells(uses: str) -> Column:
+        """Whether a term with so many uses tells enough about the entity."""
+        return 1 - F.ln(F.greatest(F.col(uses) / F.col("together"), F.lit(1.0))) / F.col("information") \
+            >= disclosure
+
+    together = (contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("context"), F.lit(WORD), F.lit(0)))).alias("term"))
-        .groupBy("value", "term").agg(F.count("*").alias("together"))
-        .where(F.col("together") >= least_contexts))
-    beside = staged(beside)
-    known = joinable(beside.select("term").distinct(), BROADCAST_TERMS)
+        .groupBy("value", "term").agg(F.count("*").alias("together")))
+    # Words that stand beside many entities are settled before all texts are searched for the rest.
+    beside = staged(together.where(F.col("together") >= least_contexts)
+                    .join(together.groupBy("term").agg(F.sum("together").alias("contexts")), "term")
+                    .join(holders, "value").where(tells("contexts")))
+    known = joinable(staged(beside.select("term").distinct()), BROADCAST_TERMS)
     used = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
             .join(known, "term").groupBy("term").agg(F.count("*").alias("documents")))
-    total = texts.count()
-    held = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"])))
-                        .alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
-    information = F.greatest(F.ln(F.lit(float(max(total, 2))) / F.col("holders")), F.lit(1e-9))
-    others = F.ln(F.greatest(F.col("documents") / F.col("together"), F.lit(1.0)))
-    return (beside.join(used, "term").join(held, "value")
-            .where(1 - others / information >= disclosure).select("value", "term"))
+    return beside.join(used, "term").where(tells("documents")).select("value", "term")
 
 
 def find_personal_data(docs: DataFrame, *, least_contexts: int = LEAST_CONTEXTS,
