@@ -19,6 +19,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import MapType
 
 from stridekit.plans import ingest, load, races, refresh, run_mix, training, trends, zones
 from stridekit.session import build_session
@@ -50,11 +51,12 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("batch")
         c.add_argument("store")
         if name == "load":
-            c.add_argument("--run-time", default=ingest.DEFAULT_RUN_TIME)
+            c.add_argument("--run-time", help="time to log the load at (default: now)")
     f = sub.add_parser("refresh", help="load the batch, then rebuild every report table")
     f.add_argument("batch")
     f.add_argument("store")
     f.add_argument("reports")
+    f.add_argument("--run-time", help="time to log the load at (default: now)")
     s = sub.add_parser("stream", help="run the streaming load over landed JSON-lines files")
     for arg in ("landing", "batch", "store", "out", "checkpoint"):
         s.add_argument(arg)
@@ -78,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(args.show, truncate=False)
+            df.orderBy(*[c for c in df.columns if not isinstance(df.schema[c].dataType, MapType)]) \
+                .show(args.show, truncate=False)
     elif args.command == "load":
         n = load.incremental_load(spark, load.Batch.from_folder(spark, args.batch),
                                   load.TableStore(args.store), args.run_time).count()
@@ -89,7 +92,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"backfilled {n} runs")
     elif args.command == "refresh":
         refresh.dashboard_refresh(spark, load.Batch.from_folder(spark, args.batch),
-                                  load.TableStore(args.store), args.reports).show(50, False)
+                                  load.TableStore(args.store), args.reports,
+                                  args.run_time).show(50, False)
     elif args.command == "stream":
         from stridekit.streaming import load_stream
         q = load_stream.start_streaming_load(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Start times arrive as wall-clock text such as 2026-10-03T07:12:09Z. The trailing Z is a
 # literal and shifts nothing; every field has a fixed width of ASCII digits.
-START_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$"
+START_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z\z"
 
 
 def _col(c: Column | str) -> Column:

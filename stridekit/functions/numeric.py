@@ -15,8 +15,9 @@ def round_half_away(value: Column, scale: int = 1) -> Column:
 
 
 def round_half_even_int(value: Column) -> Column:
-    """Round a double to the nearest whole number, ties to even, as an int."""
-    return F.bround(value, 0).cast("int")
+    """Round a double to the nearest whole number, ties to even, as an int;
+    null beyond its range."""
+    return F.bround(value, 0).try_cast("int")
 
 
 def pace_seconds_per_km(speed_kmh: Column) -> Column:

@@ -109,12 +109,12 @@ def append_run_log(run_log: DataFrame, new: DataFrame, run_time) -> DataFrame:
 
 def children_of_batch(ids: DataFrame, raw_laps: DataFrame, raw_zones: DataFrame) -> DataFrame:
     """Lap and zone responses of the given run ids with their item counts."""
-    laps = (raw_laps.dropDuplicates(["activity_id"])
-            .join(ids, F.col("activity_id") == ids.id, "left_semi")
+    laps = (raw_laps.join(ids, F.col("activity_id") == ids.id, "left_semi")
+            .dropDuplicates(["activity_id"])
             .select(F.lit("laps").alias("source"), "activity_id",
                     P.lap_count(F.col("laps")).alias("n_items")))
-    zones = (raw_zones.dropDuplicates(["activity_id"])
-             .join(ids, F.col("activity_id") == ids.id, "left_semi")
+    zones = (raw_zones.join(ids, F.col("activity_id") == ids.id, "left_semi")
+             .dropDuplicates(["activity_id"])
              .select(F.lit("zones").alias("source"), "activity_id",
                      P.bucket_count(F.col("zones")).alias("n_items")))
     return laps.unionByName(zones)

@@ -55,12 +55,12 @@ def _profile_rows(activities: DataFrame, splits: DataFrame, keys: Sequence[str],
     """One row per parkrun and split 1 ... ``max_split``: date, location, pace, heart rate."""
     races = parkruns(activities, keys, excluded_dates).select(
         *keys, "id", "timestamp", "location")
-    # Copies are dropped before the join, where the distinct's partial aggregation
-    # collapses them in each map task; joining first would shuffle every copy of a
-    # re-written activity to the one task that owns its id.
-    sp = distinct_on(splits.filter(F.col("split_index") <= max_split).select(
-        "activity_id", "split_index", "average_speed", "average_hr"),
-        ["activity_id", "split_index"])
+    # Few runs are parkruns, so their splits are picked out before anything is shuffled;
+    # copies then collapse in the distinct's partial aggregation in each map task.
+    sp = distinct_on(splits.filter(F.col("split_index") <= max_split)
+                     .join(races.select("id"), F.col("activity_id") == F.col("id"), "left_semi")
+                     .select("activity_id", "split_index", "average_speed", "average_hr"),
+                     ["activity_id", "split_index"])
     joined = sp.join(races, sp.activity_id == races.id, "inner")
     return joined.select(
         *keys, "id", date_text("timestamp").alias("date"), "location", "split_index",
@@ -71,16 +71,13 @@ def _profile_rows(activities: DataFrame, splits: DataFrame, keys: Sequence[str],
 def _with_location_mean(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the mean heart rate of the athlete's rows at the same location and split.
 
-    An aggregate joined back, rather than a window over the group, so a location holding a
-    large share of one athlete's races is pre-aggregated before the shuffle and the join
-    can be split by adaptive skew handling (or broadcast when the summary is small).
+    A window over one athlete's races at one place, so the profile is built only once.
     """
-    group = [*keys, "location", "split_index"]
+    group = Window.partitionBy(*keys, "location", "split_index")
     # The mean is taken on decimals: exact, so it neither depends on the order in which
     # partitions are summed nor tips a rounding tie (155.5) either way.
-    exact = F.avg(F.col("average_hr").cast("decimal(28,9)"))
-    means = rows.groupBy(*group).agg(exact.cast("double").alias("mean_hr"))
-    return rows.join(means, group, "inner")
+    exact = F.avg(F.col("average_hr").cast("decimal(28,9)")).over(group)
+    return rows.withColumn("mean_hr", exact.cast("double"))
 
 
 def race_split_profile(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,

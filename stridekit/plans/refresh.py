@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.plans import ingest, load, races, run_mix, training, trends, zones
+from stridekit.plans import load, races, run_mix, training, trends, zones
 from stridekit.sources import tables
 
 # Report tables rebuilt on every refresh, each from (activities, splits, zones).
@@ -58,7 +58,7 @@ def refresh_reports(spark: SparkSession, store: load.TableStore, reports_dir: st
 
 
 def dashboard_refresh(spark: SparkSession, batch: load.Batch, store: load.TableStore,
-                      reports_dir: str, run_time: str = ingest.DEFAULT_RUN_TIME) -> DataFrame:
+                      reports_dir: str, run_time: str | None = None) -> DataFrame:
     """Load the batch into the store, then rebuild all report tables for all athletes."""
     load.incremental_load(spark, batch, store, run_time)
     return refresh_reports(spark, store, reports_dir)

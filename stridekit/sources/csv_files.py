@@ -68,13 +68,14 @@ SNAPSHOT_COLUMNS = sorted(schemas.ACTIVITY_COLUMNS)
 def write_activity_snapshot(activities: DataFrame, path: str) -> None:
     """Write stored activities (copies once) as a CSV snapshot folder: a header in every
     part file, columns in alphabetical order, CRLF line ends, UTF-8 text and start
-    times to the minute."""
+    times to the minute. Blanks around a text are part of it."""
     acts = distinct_activities(activities)
     cols = [F.date_format("timestamp", SNAPSHOT_TIME_FORMAT).alias(c) if c == "timestamp"
             else F.col(c) for c in SNAPSHOT_COLUMNS]
     (acts.select(*cols).write.mode("errorifexists")
      .option("header", True).option("lineSep", SNAPSHOT_LINE_END)
-     .option("encoding", "UTF-8").csv(path))
+     .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_activity_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from stridekit import schemas
+from stridekit.functions.calendar import parse_wall_clock
 from stridekit.sources import csv_files, json_lines
 
 
@@ -36,3 +38,37 @@ def test_append_csv_rejects_unknown_field(spark):
     rows = csv_files.read_csv_as_text(spark, folder, ["timestamp", "activities_added"]).collect()
     assert sorted((r.timestamp or "", r.activities_added) for r in rows) == [
         ("", "7"), ("2026-10-01 06:00:00", "3")]
+
+
+def test_json_values_written_in_other_ways(spark):
+    folder = tempfile.mkdtemp(prefix="stridekit-json-")
+    with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as f:
+        # Made-up payload lines for the test.
+        f.write('{"id": 9007199254740993, "landed_at": "2026-10-01T08:00:00.123456"}\n')
+        f.write('{"id": 2, "landed_at": "2026-10-01T08:00:00Z"}\n')
+        f.write('{"id": 3, "kudos_count": 3.0, "landed_at": "2026-10-01T08:00:00"}\n')
+        f.write('{"id": 4, "kudos_count": \n')
+    rows = {r.id: r for r in json_lines.read_activity_json(spark, folder).collect()}
+    assert set(rows) == {9007199254740993, 2, 3} and rows[3].kudos_count == 3
+    assert rows[9007199254740993].landed_at == dt.datetime(2026, 10, 1, 8, 0, 0, 123456)
+    assert rows[2].landed_at == dt.datetime(2026, 10, 1, 8)
+    bad = json_lines.corrupt_json_lines(spark, folder, schemas.RAW_ACTIVITY).collect()
+    assert [r._corrupt_record for r in bad] == ['{"id": 4, "kudos_count": ']
+    with open(os.path.join(folder, "laps.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"activity_id": 1, "laps": [{"split": 1, "elapsed_time": 300.0, "distance": 1000}]}\n')
+    laps = json_lines.read_lap_json(spark, os.path.join(folder, "laps.jsonl")).first().laps
+    assert (laps[0].split, laps[0].elapsed_time, laps[0].distance) == (1, 300, 1000.0)
+
+
+def test_snapshot_keeps_blanks_around_a_text(spark, sf0001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="stridekit-csv-"), "snapshot")
+    one = spark.read.parquet(os.path.join(sf0001, "activities.parquet")).limit(1)
+    csv_files.write_activity_snapshot(one.withColumn("location", F.lit("  SOUTHWICK ")), folder)
+    row, stored = csv_files.read_activity_snapshot(spark, folder).first(), one.first()
+    assert row.location == "  SOUTHWICK " and row.id == str(stored.id)
+    assert row.timestamp == stored.timestamp.strftime("%d/%m/%Y %H:%M")
+
+
+def test_start_time_with_a_line_break_is_invalid(spark):
+    texts = spark.createDataFrame([("2026-10-03T07:12:09Z",), ("2026-10-03T07:12:09Z\n",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_wall_clock("t")).collect()] == [False, True]
