@@ -34,6 +34,8 @@ FREQUENT = {2: 4, 3: 50}
 MAX_FREQUENT = 8_000_000
 #: Shingles that are counted in one task.
 COUNTED = 4_000_000
+#: Hashes from which on shingles are not counted; they come last in the order.
+UNCOUNTED = np.uint64(2 ** 63)
 #: Bytes of a shingle's hash that comparisons use.
 KEPT_BYTES = 5
 BROADCAST_DOCUMENTS = 2_000_000
@@ -70,60 +72,84 @@ def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([node for _, node in found], pa.int64())], ["doc_id", "n_shingles", "node"])
 
 
-def frequent_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """The low halves of the hashes of frequent shingles, sorted, and how many to combine."""
-    parts = total // COUNTED + 1
-    least = min(FREQUENT.values())
+def dealt(sets: Iterator[tuple[np.ndarray, np.ndarray]], parts: int, dtype: np.dtype
+          ) -> Iterator[pa.RecordBatch]:
+    """Rows (part, records) of records of ``dtype``, given the part that each goes to."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def out() -> pa.RecordBatch:
+        part = np.concatenate([p for p, _ in held] or [np.empty(0, np.int64)])
+        record = np.concatenate([r for _, r in held] or [np.empty(0, dtype)])
+        held.clear()
+        record = record[np.argsort(part, kind="stable")]
+        limits = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+        some = np.flatnonzero(limits[1:] > limits[:-1])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(some, pa.int64()),
+             pa.array([record[limits[p]:limits[p + 1]].tobytes() for p in some], pa.binary())],
+            ["part", "records"])
+
+    count = 0
+    for part, record in sets:
+        held.append((part, record))
+        count += len(record)
+        if count >= 1_000_000:
+            yield out()
+            count = 0
+    yield out()
+
+
+def gathered(group: pa.Table, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(group["records"].to_pylist()), dtype)
+
+
+def frequent_shingles(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The low halves of the hashes of frequent shingles, sorted, and how many to combine. Only
+    shingles in the lower half of the hash range are counted."""
+    least, low = min(FREQUENT.values()), np.dtype(np.uint32)
 
     def deal(batches):
-        held: list[np.ndarray] = []
-
-        def out() -> pa.RecordBatch:
-            low = np.concatenate(held) if held else np.empty(0, np.uint32)
-            held.clear()
-            part = low % parts
-            low = low[np.argsort(part, kind="stable")]
-            limits = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
-            some = [p for p in range(parts) if limits[p] < limits[p + 1]]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()),
-                 pa.array([low[limits[p]:limits[p + 1]].tobytes() for p in some], pa.binary())],
-                ["part", "shingles"])
-
-        for shingles, _ in new_sets(batches):
-            held.append(shingles.astype(np.uint32))
-            if len(held) >= 5_000:
-                yield out()
-        yield out()
+        counted = (s[:np.searchsorted(s, UNCOUNTED)].astype(low) for s, _ in new_sets(batches))
+        return dealt(((s % parts, s) for s in counted), parts, low)
 
     def count(group: pa.Table) -> pa.Table:
-        low = np.frombuffer(b"".join(group["shingles"].to_pylist()), np.uint32)
-        shingle, documents = np.unique(low, return_counts=True)
+        shingle, documents = np.unique(gathered(group, low), return_counts=True)
         often = documents >= least
         return pa.table({"shingle": shingle[often].astype(np.int64), "documents": documents[often]})
 
-    counted = (texts.mapInArrow(deal, "part long, shingles binary").groupBy("part")
+    counted = (texts.mapInArrow(deal, "part long, records binary").groupBy("part")
                .applyInArrow(count, "shingle long, documents long")
                .orderBy(F.desc("documents"), "shingle").limit(MAX_FREQUENT).toArrow())
     shingle, documents = counted["shingle"].to_numpy(), counted["documents"].to_numpy()
     order = np.argsort(shingle)
-    size = np.select([documents >= FREQUENT[3]], [3], 2).astype(np.uint8)
+    size = np.where(documents >= FREQUENT[3], 3, 2).astype(np.uint8)
     return shingle[order].astype(np.uint32), size[order]
 
 
-def signatures(shingles: np.ndarray, size: np.ndarray) -> list[int]:
-    """Index entries of a set, given into how large combinations each shingle goes.
+def combination_sizes(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Into how large combinations each shingle of a sorted set goes; 0 if it was not counted."""
+    known, combined = frequent
+    size = (shingles < UNCOUNTED).astype(np.uint8)
+    if len(known):
+        low = shingles.astype(np.uint32)
+        at = np.minimum(np.searchsorted(known, low), len(known) - 1)
+        size = np.where((known[at] == low) & (size == 1), combined[at], size)
+    return size
+
+
+def frequent_entries(shingles: np.ndarray, size: np.ndarray) -> list[int]:
+    """Index entries of a set beyond its rare shingles, if those are too few: combinations of the
+    frequent ones, and last the uncounted ones.
 
     Partners' sizes differ by a quarter at most. Combinations are formed within groups of
     shingles, whose number follows the size, so a set joins the groups of each size class that
     a larger partner may have.
     """
-    needed = len(shingles) // 5 + 1
-    found = shingles[size == 1][:needed].view(np.int64).tolist()
-    needed -= len(found)
-    if not needed:
-        return found
+    needed = len(shingles) // 5 + 1 - np.count_nonzero(size == 1)
+    if needed <= 0:
+        return []
     ordered = {k: shingles[size == k].tolist() for k in FREQUENT}
+    found, most = [], 0
     for level in {len(shingles).bit_length(), (len(shingles) * 5 // 4).bit_length()}:
         left = needed
         for k, items in ordered.items():
@@ -136,28 +162,56 @@ def signatures(shingles: np.ndarray, size: np.ndarray) -> list[int]:
                 group.append(item)
                 if not left:
                     break
-    return found
+        most = max(most, left)
+    return found + [hash((0, item)) for item in shingles[size == 0][:most].tolist()]
 
 
-def index_entries(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(entry, node, size) for every different set."""
+def index_groups(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
+    """(entry, node, size, centre) for the entries that several nodes have; the centre is the
+    smallest of them with its size."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def entries(batches):
-        known, combined = shared.value
+    record = np.dtype([("entry", "<u4"), ("node", "<i8"), ("size", "<u4")])
+
+    def rare(batches):
+        def entries():
+            for shingles, node in new_sets(batches):
+                own = shingles[combination_sizes(shingles, shared.value) == 1][:len(shingles) // 5 + 1]
+                out = np.empty(len(own), record)
+                out["entry"], out["node"], out["size"] = own.astype(np.uint32), node, len(shingles)
+                yield (own.astype(np.uint32) % parts).astype(np.int64), out
+
+        return dealt(entries(), parts, record)
+
+    def several(group: pa.Table) -> pa.Table:
+        rows = np.unique(gathered(group, record))
+        entry, first, count = np.unique(rows["entry"], return_index=True, return_counts=True)
+        centre = np.repeat(first, count)
+        many = np.repeat(count, count) > 1
+        rows, centre = rows[many], rows[centre[many]]
+        return pa.table({"entry": rows["entry"].astype(np.int64), "node": rows["node"],
+                         "size": rows["size"].astype(np.int32), "c_node": centre["node"],
+                         "c_size": centre["size"].astype(np.int32)})
+
+    def common(batches):
         for shingles, node in new_sets(batches):
-            size = np.ones(len(shingles), np.uint8)
-            if len(known):
-                low = shingles.astype(np.uint32)
-                at = np.minimum(np.searchsorted(known, low), len(known) - 1)
-                size = np.where(known[at] == low, combined[at], size)
-            found = signatures(shingles, size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(node)], pa.int64()), pa.array([len(shingles)], pa.int32()),
-                 pa.array([found], pa.list_(pa.int64()))], ["node", "size", "entries"])
-
-    return texts.mapInArrow(entries, "node long, size int, entries array<long>").select(
+            if found := frequent_entries(shingles, combination_sizes(shingles, shared.value)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(node)], pa.int64()), pa.array([len(shingles)], pa.int32()),
+                     pa.array([found], pa.list_(pa.int64()))], ["node", "size", "entries"])
+
+    columns = "entry long, node long, size int, c_node long, c_size int"
+    of_rare = (texts.mapInArrow(rare, "part long, records binary").groupBy("part")
+               .applyInArrow(several, columns))
+    # Any share of all nodes may have one of these entries: their centres are found by partial
+    # aggregation, and adaptive execution splits the join.
+    entries = texts.mapInArrow(common, "node long, size int, entries array<long>").select(
         F.explode("entries").alias("entry"), "node", "size")
+    centres = (entries.groupBy("entry").agg(F.min(F.struct("node", "size")).alias("centre"),
+                                            F.max("node").alias("last"))
+               .where("centre.node < last").select("entry", "centre"))
+    of_common = entries.join(centres, "entry").select(
+        "entry", "node", "size", F.col("centre.node").alias("c_node"), F.col("centre.size").alias("c_size"))
+    return of_rare.unionAll(of_common.distinct())
 
 
 def packed_sets(texts: DataFrame) -> DataFrame:
@@ -170,7 +224,7 @@ def packed_sets(texts: DataFrame) -> DataFrame:
                  pa.array([short.view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()], pa.binary())],
                 ["node", "shingles"])
 
-    return texts.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.mapInArrow(pack, "node long, shingles binary")
 
 
 def unpacked(shingles: bytes) -> np.ndarray:
@@ -195,8 +249,12 @@ def close_sizes(a: Column | str, b: Column | str) -> Column:
     return 5 * F.least(a, b) >= 4 * F.greatest(a, b)
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that link."""
+def compared(pairs: DataFrame, docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes that link, with the sets of one document for each node."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = staged(listed.join(needed, "node", "left_semi").groupBy("node")
+                    .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    sets = staged(packed_sets(docs.join(joinable(chosen, BROADCAST_DOCUMENTS), "doc_id", "left_semi")))
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(first, "a").join(second, "b").where(similar("left", "right")).select("a", "b")
@@ -239,22 +297,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     that can be reached by links. A null or empty text has no shingles, links with nothing, and
     is a component of its own. Rows that repeat a doc_id are treated as documents of their own.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     texts = docs.select("text").where("text is not null")
-    listed = staged(docs.select("doc_id", "text").mapInArrow(
-        nodes, "doc_id long, n_shingles long, node long"))
-    total = listed.agg(F.sum("n_shingles")).first()[0] or 0
-    entries = index_entries(texts, frequent_shingles(texts, total))
-    centres = (entries.groupBy("entry").agg(F.min(F.struct("node", "size")).alias("centre"),
-                                            F.max("node").alias("last"))
-               .where("centre.node < last").select("entry", "centre"))
-    groups = staged(entries.join(centres, "entry").distinct())
-    chosen = groups.select("node").distinct().join(
-        listed.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node").select("doc_id").distinct()
-    sets = staged(packed_sets(docs.select("doc_id", "text").join(
-        joinable(staged(chosen), BROADCAST_DOCUMENTS), "doc_id", "left_semi").where("text is not null")))
-    tried = staged(groups.where("node != centre.node").where(close_sizes("size", "centre.size"))
-                   .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
-    links = staged(compared(tried, sets))
+    listed = staged(docs.mapInArrow(nodes, "doc_id long, n_shingles long, node long"))
+    parts = (listed.agg(F.sum("n_shingles")).first()[0] or 0) // COUNTED + 1
+    groups = staged(index_groups(texts, frequent_shingles(texts, parts), parts))
+    tried = staged(groups.where("node != c_node").where(close_sizes("size", "c_size"))
+                   .select(F.col("c_node").alias("a"), F.col("node").alias("b")).distinct())
+    links = staged(compared(tried, docs, listed))
 
     # Entries whose nodes are not all in one component yet.
     parts = groups.select("entry", "node", "size").join(components(links), "node", "left").select(
@@ -268,7 +318,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     rest = (other.join(open_parts, "entry").where("part != x_part").where(close_sizes("size", "x_size"))
             .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    roots = components(links.unionAll(compared(rest, sets)))
+    roots = components(links.unionAll(compared(staged(rest), docs, listed)))
 
     placed = listed.join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("part"))
