@@ -7,7 +7,6 @@
     python -m stridekit refresh /landing/batch /warehouse/fitness /warehouse/reports
     python -m stridekit stream /landing/activities /landing/batch /warehouse/fitness \\
         /warehouse/stream /checkpoints/stream [--once]
-    python -m stridekit compact /warehouse/stream 41
 
 Under spark-submit the master and resources come from the submit command.
 """
@@ -61,11 +60,6 @@ def _parser() -> argparse.ArgumentParser:
     for arg in ("landing", "batch", "store", "out", "checkpoint"):
         s.add_argument(arg)
     s.add_argument("--once", action="store_true", help="read what has landed, then stop")
-    s.add_argument("--compact-every", type=int, default=None,
-                   help="fold the output into a snapshot after every N micro-batches")
-    c = sub.add_parser("compact", help="fold the streaming output up to a committed epoch")
-    c.add_argument("out")
-    c.add_argument("upto_epoch", type=int)
     return p
 
 
@@ -97,14 +91,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream":
         from stridekit.streaming import load_stream
         q = load_stream.start_streaming_load(
-            spark, args.landing, load.Batch.from_folder(spark, args.batch),
-            load.TableStore(args.store), args.out, args.checkpoint, available_now=args.once,
-            compact_every=args.compact_every)
+            spark, args.landing, args.batch, load.TableStore(args.store), args.out, args.checkpoint,
+            available_now=args.once)
         q.awaitTermination()
-    elif args.command == "compact":
-        from stridekit.streaming import load_stream
-        load_stream.compact_stream_output(spark, load_stream.StreamOutput(args.out),
-                                          args.upto_epoch)
     return 0
 
 

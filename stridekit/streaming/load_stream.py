@@ -1,69 +1,46 @@
 """The activity load as a Structured Streaming query over landed JSON-lines files.
 
-The stream's checkpoint tracks which files were read, so a run that started before the
-last load but landed after it is still picked up (no time cursor), and no row is dropped
-for arriving late (no event-time watermark).
-
-Which payload is current for an id lives in Spark's state store: a stateful operator
-keyed by id (``applyInPandasWithState``) keeps each id's latest payload and, per
-micro-batch, emits only what changed: the new current payload (sign +1) and the one it
-replaces (sign -1). Invalid payload rows pass through with sign 0 for the quarantine. A
-micro-batch therefore costs in proportion to its own rows, not to the stream's history,
-and the outcome does not depend on how the files are cut into micro-batches: a later
-version always wins, whether it arrives in the same micro-batch or a later one.
-
-``foreachBatch`` writes each micro-batch into folders named after its epoch:
-
-- ``versions/epoch=N``  every id whose current payload changed: its enriched run, or a
-  tombstone (``is_current`` false) when the new payload is not a loadable run
-- ``splits/epoch=N``, ``zones/epoch=N``  laps and zone rows of the runs written
-- ``quarantine/epoch=N``  payloads set aside, with reasons
-- ``weekly/epoch=N``  exact changes of distance and run count per athlete and week
-  (``weekly/epoch=-1`` holds the stored activities' totals, written once at start)
-
-An epoch replayed after a failure starts again from the state of the epoch before it,
-emits the same changes and overwrites its own folders, so a restart adds no duplicates.
-Readers resolve the current state: the record of each id from its latest epoch, and the
-sum of the weekly changes.
+The stream's checkpoint tracks which files were read, so a run that started before the last
+load but landed after it is still picked up (no time cursor), and no row is dropped for
+arriving late (no event-time watermark).
+
+Each micro-batch writes folders named after its epoch:
+
+- ``versions/epoch=N``  each id's latest payload among those read, and the run it describes
+  (null when it is not a loadable run)
+- ``splits/epoch=N``, ``zones/epoch=N``  laps and zone rows of these runs, and of earlier runs
+  whose responses have landed since
+- ``waiting_splits/epoch=N``, ``waiting_zones/epoch=N``  runs still without a response
+- ``quarantine/epoch=N``  payloads and unreadable lines set aside, with reasons
+
+An epoch replayed after a failure overwrites its own folders, so a restart adds no duplicates.
+Readers take each id's version with the greatest arrival time, so the outcome does not depend
+on how the files are cut into micro-batches.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stridekit import schemas
 from stridekit.functions.calendar import week_start
 from stridekit.operators import enrich as E
 from stridekit.operators import payloads as P
-from stridekit.plans.load import Batch, TableStore, child_rows
+from stridekit.operators.dedupe import distinct_activities
+from stridekit.plans.load import TableStore, without_stored_keys
+from stridekit.sources import tables
 from stridekit.sources.files import path_exists
-from stridekit.sources.json_lines import NTZ_FORMAT
-from stridekit.streaming.versions import TIE_FIELDS, resolve_versions
+from stridekit.sources.json_lines import CORRUPT, typed, written_schema
 
 RUN = "Run"
-BASE_EPOCH = -1
-VERSION_COLUMNS = [*schemas.ACTIVITY_COLUMNS, "landed_at"]
-# Payload fields carried through the state store as JSON text (the id is the state key).
-PAYLOAD_SCHEMA = T.StructType([f for f in schemas.RAW_ACTIVITY.fields if f.name != "id"])
-# The state compares versions on every payload field after ``landed_at``.
-assert TIE_FIELDS == [f.name for f in PAYLOAD_SCHEMA.fields if f.name != "landed_at"]
-# Fixed-width arrival time, so that comparing the text compares the times.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-CHANGE_SCHEMA = "id bigint, sign int, payload string"
-STATE_SCHEMA = "payload string"
-# Distances are summed as decimals, so adding and retracting runs in any order gives the
-# same weekly total as summing the current runs once.
-EXACT_KM = "decimal(38,12)"
-# Tables a compaction folds; a snapshot counts only once all of them are written.
-SNAPSHOT_TABLES = ("versions", "weekly", "splits", "zones")
+UNREADABLE = "unreadable"
+CHILDREN = {"splits": ("activity_splits", schemas.SPLIT), "zones": ("activity_zones", schemas.ZONE)}
 
 
 @dataclass(frozen=True)
@@ -77,275 +54,109 @@ class StreamOutput:
         return base if epoch is None else os.path.join(base, f"epoch={epoch}")
 
 
-def payload_changes(payloads: DataFrame) -> DataFrame:
-    """The stateful step: raw payload rows in, per-id changes of the current payload out."""
-    checked = P.with_validation(payloads)
-    staged = checked.select(
-        "id",
-        F.to_json(F.struct(*PAYLOAD_SCHEMA.fieldNames()), JSON_OPTIONS).alias("payload"),
-        F.col("_reason").isNotNull().alias("invalid"))
-    return staged.groupBy("id").applyInPandasWithState(
-        resolve_versions, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def parse_changes(changes: DataFrame) -> DataFrame:
-    """Change rows with the payload expanded back into the raw activity columns."""
-    parsed = changes.select("sign", "id",
-                            F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"))
-    return parsed.select("sign", *[F.col("id") if c == "id" else F.col(f"_p.{c}")
-                                   for c in schemas.RAW_ACTIVITY.fieldNames()])
-
-
-def loadable_runs(payloads: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Valid ``Run`` payloads, enriched, with their ``sign`` and arrival time kept."""
-    valid = P.normalize_activities(payloads, carry=["sign"])
-    runs = valid.filter(F.col("type") == RUN)
-    enriched = E.apply_title_rules(E.join_locality(runs, geocodes))
-    return enriched.select("sign", *VERSION_COLUMNS)
-
-
-def _tombstones(changed: DataFrame, current: DataFrame) -> DataFrame:
-    """Ids whose new current payload is not a loadable run."""
-    gone = changed.select("id", "landed_at").join(current.select("id"), "id", "left_anti")
-    return gone.select(*[F.col(c) if c in ("id", "landed_at")
-                         else F.lit(None).cast(schemas.ACTIVITY[c].dataType).alias(c)
-                         for c in VERSION_COLUMNS],
-                       F.lit(False).alias("is_current"))
-
-
-def _weekly_changes(runs: DataFrame) -> DataFrame:
-    """Signed distance and run count per athlete and week."""
-    sign = F.col("sign")
-    return (runs.groupBy("athlete_id", week_start("timestamp").alias("week"))
-            .agg(F.sum(sign * F.col("distance").cast(EXACT_KM)).cast(EXACT_KM)
-                 .alias("total_distance"),
-                 F.sum(sign).cast("bigint").alias("n_runs")))
-
-
-def stored_id_index(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The stored activity ids, hash-partitioned on the id and kept on the executors.
-
-    Read once when the stream starts and kept sorted within its hash partitions, so a
-    micro-batch meets it in a merge join with a shuffle of its own rows only, instead of
-    scanning the stored table again. Blocks are kept in memory and on disk; a lost
-    executor's part is recomputed from the table. Runs stored after the stream started
-    are not seen by it.
-    """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = store.read(spark, "activities").select("id").dropDuplicates()
-    return (ids.repartition(n, "id").sortWithinPartitions("id")
-            .persist(StorageLevel.MEMORY_AND_DISK))
-
-
-def micro_batch_writer(refs: Batch, stored_ids: DataFrame, out: StreamOutput, weekly: bool,
-                       compact_every: int | None = None):
-    """The ``foreachBatch`` function: every write goes to the epoch's own folders.
-    ``stored_ids`` is the index of ids already stored (``stored_id_index``). With
-    ``compact_every`` the state is folded into a snapshot after every that many epochs; a
-    replayed epoch writes the same files and finds its snapshot done."""
-
-    def process(changes: DataFrame, epoch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = changes.persist()
-        runs = None
+def described_runs(payloads: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """(id, version, run): the payload to compare versions by, arrival time first, and the
+    enriched run, null when the payload is not a valid ``Run``."""
+    rest = [c for c in payloads.columns if c not in ("id", "landed_at")]
+    versions = payloads.withColumn("version", F.struct("landed_at", *rest))
+    runs = P.normalize_activities(versions).filter(F.col("type") == RUN)
+    enriched = E.apply_title_rules(E.join_locality(runs, geocodes)).select(
+        "id", F.struct(*schemas.ACTIVITY_COLUMNS).alias("run"))
+    return versions.select("id", "version").join(enriched, "id", "left")
+
+
+def set_aside(lines: DataFrame) -> DataFrame:
+    """Invalid payloads and unreadable lines, each once, with the reason."""
+    invalid = P.quarantine_invalid_payloads(lines.filter(F.col(CORRUPT).isNull()))
+    unreadable = lines.filter(F.col(CORRUPT).isNotNull()).select(
+        "id", "landed_at", "start_date_local", F.lit(UNREADABLE).alias("reason"),
+        F.col(CORRUPT).alias("line"))
+    return invalid.withColumn("line", F.lit(None).cast("string")).unionByName(unreadable).distinct()
+
+
+def write_children(spark: SparkSession, out: StreamOutput, epoch: int, table: str, runs: DataFrame,
+                   responses: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the child rows of ``runs`` (activity_id, athlete_id) and of the runs that waited for
+    a response before this epoch, then note which still wait."""
+    waiting = f"waiting_{table}"
+    last = next((e for e in range(epoch - 1, -1, -1) if path_exists(spark, out.path(waiting, e))), None)
+    if last is not None:
+        runs = runs.unionByName(spark.read.schema(runs.schema).parquet(out.path(waiting, last))).distinct()
+    mine = responses.join(runs.select("activity_id"), "activity_id", "left_semi")
+    columns = CHILDREN[table][1].fieldNames()
+    to_rows(mine).join(runs, "activity_id").select(*columns).write.mode("overwrite").parquet(
+        out.path(table, epoch))
+    runs.join(responses.select("activity_id"), "activity_id", "left_anti").write.mode(
+        "overwrite").parquet(out.path(waiting, epoch))
+
+
+def micro_batch_writer(batch_dir: str, store: TableStore, out: StreamOutput):
+    """The ``foreachBatch`` function: every write goes to the epoch's own folders. The response
+    tables in ``batch_dir`` are opened anew each time, so it sees what has landed since."""
+    def process(read: DataFrame, epoch: int) -> None:
+        spark = read.sparkSession
+        lines = typed(read, schemas.RAW_ACTIVITY).persist()
         try:
-            n = changes.count()
-            if n == 0:
-                return
-            parsed = parse_changes(changes)
-            raw_cols = schemas.RAW_ACTIVITY.fieldNames()
-            P.quarantine_invalid_payloads(parsed.filter(F.col("sign") == 0).select(*raw_cols)) \
-                .dropDuplicates().write.mode("overwrite").parquet(out.path("quarantine", epoch_id))
-            moves = parsed.filter(F.col("sign") != 0)
-            runs = (loadable_runs(moves, refs.raw_geocodes)
-                    .join(stored_ids, "id", "left_anti").persist())
-            current = runs.filter(F.col("sign") == 1).select(*VERSION_COLUMNS,
-                                                              F.lit(True).alias("is_current"))
-            versions = current.unionByName(
-                _tombstones(moves.filter(F.col("sign") == 1), current))
-            versions.write.mode("overwrite").parquet(out.path("versions", epoch_id))
-            written = (spark.read.parquet(out.path("versions", epoch_id))
-                       .filter(F.col("is_current")))
-            splits, zone_rows = child_rows(written, refs.raw_laps, refs.raw_zones)
-            splits.write.mode("overwrite").parquet(out.path("splits", epoch_id))
-            zone_rows.write.mode("overwrite").parquet(out.path("zones", epoch_id))
-            if weekly:
-                _weekly_changes(runs).write.mode("overwrite").parquet(out.path("weekly", epoch_id))
-            if compact_every and (epoch_id + 1) % compact_every == 0:
-                compact_stream_output(spark, out, epoch_id)
+            set_aside(lines).write.mode("overwrite").parquet(out.path("quarantine", epoch))
+            payloads = P.latest_payloads(lines.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)).drop("versions")
+            fresh = without_stored_keys(payloads, store.read(spark, "activities"), ["id"],
+                                        payloads.select("id"), payloads.count())
+            described_runs(fresh, tables.raw_geocodes(spark, batch_dir)).write.mode("overwrite").parquet(
+                out.path("versions", epoch))
+            runs = spark.read.parquet(out.path("versions", epoch)).filter("run is not null").select(
+                F.col("id").alias("activity_id"), "run.athlete_id")
+            write_children(spark, out, epoch, "splits", runs, tables.raw_laps(spark, batch_dir),
+                           P.normalize_laps)
+            write_children(spark, out, epoch, "zones", runs, tables.raw_zones(spark, batch_dir),
+                           P.unpivot_zones)
         finally:
-            if runs is not None:
-                runs.unpersist()
-            changes.unpersist()
+            lines.unpersist()
 
     return process
 
 
-def _complete_snapshots(spark: SparkSession, out: StreamOutput) -> list[int]:
-    """Epochs up to which a compaction finished (all of its tables written)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out.path("snapshot"))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and all(
-                path_exists(spark, os.path.join(out.path("snapshot"), name, t, "_SUCCESS"))
-                for t in SNAPSHOT_TABLES):
-            done.append(int(name[len("upto="):]))
-    return sorted(done)
-
-
-def _since_snapshot(spark: SparkSession, out: StreamOutput, table: str,
-                    upto: int | None = None) -> DataFrame | None:
-    """Rows of ``table`` that define the current state: the latest complete snapshot (as
-    its own epoch) and the epoch folders after it; with ``upto``, none after that epoch.
-    Epochs the snapshot covers are pruned by their folder and never read."""
-    snaps = [k for k in _complete_snapshots(spark, out) if upto is None or k <= upto]
-    rows = (spark.read.parquet(out.path(table)) if path_exists(spark, out.path(table))
-            else None)
-    if rows is not None and upto is not None:
-        rows = rows.filter(F.col("epoch") <= upto)
-    if not snaps:
-        return rows
-    k = snaps[-1]
-    snap = (spark.read.parquet(os.path.join(out.path("snapshot"), f"upto={k}", table))
-            .withColumn("epoch", F.lit(k)))
-    return snap if rows is None else snap.unionByName(rows.filter(F.col("epoch") > k))
-
-
-def _resolve_runs(versions: DataFrame) -> DataFrame:
-    """Each id's record from its latest epoch, tombstones dropped."""
-    rest = [c for c in VERSION_COLUMNS if c != "id"]
-    latest = versions.groupBy("id").agg(
-        F.max_by(F.struct("is_current", *rest), "epoch").alias("_v"))
-    return (latest.filter(F.col("_v.is_current"))
-            .select(*[F.col(f"_v.{c}").alias(c) if c != "id" else F.col("id")
-                      for c in VERSION_COLUMNS]))
-
-
-def _resolve_weekly(weekly: DataFrame) -> DataFrame:
-    """Summed weekly changes (decimal distance) per athlete and week."""
-    return (weekly.groupBy("athlete_id", "week")
-            .agg(F.sum("total_distance").cast(EXACT_KM).alias("total_distance"),
-                 F.sum("n_runs").cast("bigint").alias("n_runs")))
-
-
 def current_runs(spark: SparkSession, out: StreamOutput) -> DataFrame:
-    """The stream's current run per id: the id's record from its latest epoch, unless
-    that record is a tombstone."""
-    versions = _since_snapshot(spark, out, "versions")
-    if versions is None:
+    """The run of each id's latest version, for ids whose latest version is a loadable run."""
+    if not path_exists(spark, out.path("versions")):
         return spark.createDataFrame([], schemas.ACTIVITY)
-    return _resolve_runs(versions).select(*schemas.ACTIVITY_COLUMNS)
+    latest = spark.read.parquet(out.path("versions")).groupBy("id").agg(F.max(F.struct("version", "run")).alias("latest"))
+    return latest.filter("latest.run is not null").select("latest.run.*")
 
 
 def current_children(spark: SparkSession, out: StreamOutput, table: str) -> DataFrame:
-    """The stream's split (``splits``) or zone (``zones``) rows of its current runs, one
-    per key."""
-    return _children_of(spark, out, table, _since_snapshot(spark, out, table),
-                        current_runs(spark, out))
-
-
-def _children_of(spark: SparkSession, out: StreamOutput, table: str, rows: DataFrame | None,
-                 runs: DataFrame) -> DataFrame:
-    """Child rows, one per key, of the given current runs."""
-    name = "activity_splits" if table == "splits" else "activity_zones"
-    cols = schemas.SPLIT_COLUMNS if table == "splits" else schemas.ZONE_COLUMNS
-    if rows is None:
-        return spark.createDataFrame([], schemas.SPLIT if table == "splits" else schemas.ZONE)
-    ids = runs.select(F.col("id").alias("activity_id"))
-    return (rows.select(*cols).dropDuplicates(schemas.TABLE_KEYS[name])
-            .join(ids, "activity_id", "left_semi"))
-
-
-def current_weekly(spark: SparkSession, out: StreamOutput) -> DataFrame:
-    """Weekly distance per athlete and week with at least one run: the stored totals plus
-    every change the stream wrote."""
-    changes = _since_snapshot(spark, out, "weekly")
-    if changes is None:
-        return spark.createDataFrame(
-            [], "athlete_id bigint, week date, total_distance double, n_runs bigint")
-    totals = _resolve_weekly(changes)
-    return (totals.filter(F.col("n_runs") > 0)
-            .select("athlete_id", "week", F.col("total_distance").cast("double"), "n_runs"))
-
-
-def compact_stream_output(spark: SparkSession, out: StreamOutput, upto_epoch: int) -> None:
-    """Fold the stream's state up to ``upto_epoch`` into ``snapshot/upto=N``.
-
-    The new snapshot is the previous one plus the epochs after it, so a compaction reads
-    only what changed since the last one; afterwards the readers skip every epoch it
-    covers. ``upto_epoch`` must be a committed micro-batch (for example the batch id of
-    the query's last progress report, or any epoch of a stopped query). Epoch folders
-    are left in place.
-    """
-    done = _complete_snapshots(spark, out)
-    if done and done[-1] >= upto_epoch:
-        return
-    base = os.path.join(out.path("snapshot"), f"upto={upto_epoch}")
-    changes = _since_snapshot(spark, out, "weekly", upto_epoch)
-    if changes is None:  # a stream started without the weekly table
-        changes = spark.createDataFrame(
-            [], f"athlete_id bigint, week date, total_distance {EXACT_KM}, n_runs bigint, "
-                "epoch int")
-    weekly = _resolve_weekly(changes)
-    weekly.filter((F.col("n_runs") != 0) | (F.col("total_distance") != 0)).write.mode(
-        "overwrite").parquet(os.path.join(base, "weekly"))
-    versions = _since_snapshot(spark, out, "versions", upto_epoch)
-    if versions is None:
-        current = spark.createDataFrame([], ", ".join(
-            f"{f.name} {f.dataType.simpleString()}" for f in schemas.ACTIVITY.fields)
-            + ", landed_at timestamp_ntz")
-    else:
-        current = _resolve_runs(versions)
-    runs_path = os.path.join(base, "versions")
-    current.withColumn("is_current", F.lit(True)).write.mode("overwrite").parquet(runs_path)
-    runs = spark.read.parquet(runs_path)
-    for table in ("splits", "zones"):
-        _children_of(spark, out, table, _since_snapshot(spark, out, table, upto_epoch), runs) \
-            .write.mode("overwrite").parquet(os.path.join(base, table))
-
-
-def write_weekly_base(spark: SparkSession, store: TableStore, out: StreamOutput) -> None:
-    """Weekly totals of the stored activities (copies once), written once as the base."""
-    if path_exists(spark, out.path("weekly", BASE_EPOCH)):
-        return
-    acts = (store.read(spark, "activities").select("id", "athlete_id", "timestamp", "distance")
-            .dropDuplicates(["id"]).withColumn("sign", F.lit(1)))
-    _weekly_changes(acts).write.parquet(out.path("weekly", BASE_EPOCH))
+    """The split (``splits``) or zone (``zones``) rows of the stream's current runs."""
+    name, schema = CHILDREN[table]
+    if not path_exists(spark, out.path(table)):
+        return spark.createDataFrame([], schema)
+    ids = current_runs(spark, out).select(F.col("id").alias("activity_id"))
+    return (spark.read.parquet(out.path(table)).select(*schema.fieldNames()).join(ids, "activity_id", "left_semi")
+            .dropDuplicates(schemas.TABLE_KEYS[name]))
+
+
+def current_weekly(spark: SparkSession, out: StreamOutput, store: TableStore) -> DataFrame:
+    """Distance and number of runs per athlete and week over the stored and streamed runs."""
+    columns = ["id", "athlete_id", "timestamp", "distance"]
+    stored = distinct_activities(store.read(spark, "activities"), *columns)
+    runs = stored.select(*columns).unionByName(current_runs(spark, out).select(*columns))
+    return (runs.groupBy("athlete_id", week_start("timestamp").alias("week"))
+            .agg(F.sum("distance").alias("total_distance"), F.count("*").alias("n_runs")))
 
 
-def start_streaming_load(spark: SparkSession, landing_dir: str, refs: Batch, store: TableStore,
-                         out_dir: str, checkpoint_dir: str, weekly: bool = True,
-                         max_files_per_trigger: int | None = None,
-                         available_now: bool = True,
-                         compact_every: int | None = None) -> StreamingQuery:
+def start_streaming_load(spark: SparkSession, landing_dir: str, batch_dir: str, store: TableStore,
+                         out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
     """Start the load over JSON-lines files landing in ``landing_dir``.
 
-    ``refs`` supplies the lap, zone and geocode responses; ``store`` the stored activities
-    (ids already stored are not written again). With ``available_now`` the query reads
-    everything landed so far in bounded micro-batches and stops; otherwise it keeps
-    running and picks up files as they land. The state is partitioned by id into
-    ``spark.sql.shuffle.partitions`` parts fixed at the first start of a checkpoint.
-    ``compact_every`` folds the output into a snapshot after every that many micro-batches,
-    which bounds what the readers resolve.
+    ``batch_dir`` is the folder where lap, zone and geocode responses land as tables; ids
+    already in ``store`` are not written again. With ``available_now`` the query reads
+    everything landed so far in bounded micro-batches and stops; otherwise it keeps running
+    and picks up files as they land.
     """
-    out = StreamOutput(out_dir)
-    if weekly:
-        write_weekly_base(spark, store, out)
-    reader = (spark.readStream.schema(schemas.RAW_ACTIVITY)
-              .option("mode", "DROPMALFORMED")
-              .option("timestampNTZFormat", NTZ_FORMAT))
+    reader = (spark.readStream.schema(written_schema(schemas.RAW_ACTIVITY))
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = payload_changes(reader.json(landing_dir))
-    writer = (changes.writeStream
-              .outputMode("update")
-              .foreachBatch(micro_batch_writer(refs, stored_id_index(spark, store), out,
-                                               weekly, compact_every))
+    writer = (reader.json(landing_dir).writeStream
+              .foreachBatch(micro_batch_writer(batch_dir, store, StreamOutput(out_dir)))
               .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
