@@ -7,10 +7,9 @@ A rare one is indexed by itself. Frequent ones, as in passages that many documen
 little alone: they are indexed in combinations of two or three, for which the prefix is
 extended. Documents that share an index entry are compared exactly.
 
-Documents with equal sets are one node of the graph of links. In each entry's group, nodes are
-first compared with one centre; only nodes that this leaves in different components are then
-compared with each other. A group of thousands of copies so costs thousands of comparisons, not
-millions, and no link between components is missed.
+Documents with equal sets are one node of the graph of links. A rare shingle yields its few pairs
+of nodes. Nodes that combinations connect form regions, such as all variants of one text; these
+are compared block by block, and only one link for each node leaves a block, not its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -39,6 +39,10 @@ UNCOUNTED = np.uint64(2 ** 63)
 #: Bytes of a shingle's hash that comparisons use.
 KEPT_BYTES = 5
 BROADCAST_DOCUMENTS = 2_000_000
+#: Nodes of a region in a block; two blocks meet in a task. Small regions share so many tasks.
+BLOCK, SHARED_CELLS = 1_000, 256
+#: Shingles whose occurrences are multiplied at once.
+COLUMNS = 4_096
 
 
 def sets_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.uint64]]:
@@ -166,13 +170,11 @@ def frequent_entries(shingles: np.ndarray, size: np.ndarray) -> list[int]:
     return found + [hash((0, item)) for item in shingles[size == 0][:most].tolist()]
 
 
-def index_groups(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int) -> DataFrame:
-    """(entry, node, size, centre) for the entries that several nodes have; the centre is the
-    smallest of them with its size."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def rare_pairs(texts: DataFrame, shared: Broadcast, parts: int) -> DataFrame:
+    """Pairs (a, b) of nodes of close size that share a rare shingle in their prefixes."""
     record = np.dtype([("entry", "<u4"), ("node", "<i8"), ("size", "<u4")])
 
-    def rare(batches):
+    def deal(batches):
         def entries():
             for shingles, node in new_sets(batches):
                 own = shingles[combination_sizes(shingles, shared.value) == 1][:len(shingles) // 5 + 1]
@@ -182,36 +184,88 @@ def index_groups(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], part
 
         return dealt(entries(), parts, record)
 
-    def several(group: pa.Table) -> pa.Table:
-        rows = np.unique(gathered(group, record))
-        entry, first, count = np.unique(rows["entry"], return_index=True, return_counts=True)
-        centre = np.repeat(first, count)
-        many = np.repeat(count, count) > 1
-        rows, centre = rows[many], rows[centre[many]]
-        return pa.table({"entry": rows["entry"].astype(np.int64), "node": rows["node"],
-                         "size": rows["size"].astype(np.int32), "c_node": centre["node"],
-                         "c_size": centre["size"].astype(np.int32)})
-
-    def common(batches):
+    def pairs(group: pa.Table) -> pa.Table:
+        rows, found, apart = np.unique(gathered(group, record)), [], 1
+        while (same := np.flatnonzero(rows["entry"][apart:] == rows["entry"][:-apart])).size:
+            a, b = rows[same], rows[same + apart]
+            close = 5 * np.minimum(a["size"], b["size"]) >= 4 * np.maximum(a["size"], b["size"])
+            found.append(np.stack([a["node"], b["node"]])[:, close])
+            apart += 1
+        a, b = np.unique(np.concatenate([np.empty((2, 0), np.int64), *found], axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return (texts.mapInArrow(deal, "part long, records binary").groupBy("part")
+            .applyInArrow(pairs, "a long, b long").distinct())
+
+
+def regions(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """(node, root) for the nodes that entries of frequent shingles connect."""
+    def entries(batches):
         for shingles, node in new_sets(batches):
             if found := frequent_entries(shingles, combination_sizes(shingles, shared.value)):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(node)], pa.int64()), pa.array([len(shingles)], pa.int32()),
-                     pa.array([found], pa.list_(pa.int64()))], ["node", "size", "entries"])
-
-    columns = "entry long, node long, size int, c_node long, c_size int"
-    of_rare = (texts.mapInArrow(rare, "part long, records binary").groupBy("part")
-               .applyInArrow(several, columns))
-    # Any share of all nodes may have one of these entries: their centres are found by partial
-    # aggregation, and adaptive execution splits the join.
-    entries = texts.mapInArrow(common, "node long, size int, entries array<long>").select(
-        F.explode("entries").alias("entry"), "node", "size")
-    centres = (entries.groupBy("entry").agg(F.min(F.struct("node", "size")).alias("centre"),
-                                            F.max("node").alias("last"))
-               .where("centre.node < last").select("entry", "centre"))
-    of_common = entries.join(centres, "entry").select(
-        "entry", "node", "size", F.col("centre.node").alias("c_node"), F.col("centre.size").alias("c_size"))
-    return of_rare.unionAll(of_common.distinct())
+                    [pa.array([int(node)], pa.int64()), pa.array([found], pa.list_(pa.int64()))],
+                    ["node", "entries"])
+
+    # Any share of all nodes may have one of these entries, so each task first reduces its own.
+    found = staged(texts.mapInArrow(entries, "node long, entries array<long>")
+                   .select(F.explode("entries").alias("entry"), "node"))
+    centres = (found.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("last"))
+               .where("a < last").select("entry", "a"))
+    hung = components(found.join(centres, "entry").select("a", F.col("node").alias("b")).distinct())
+    return hung.unionAll(hung.select(F.col("root").alias("node"), "root").distinct())
+
+
+def linked_nodes(sets: list[bytes]) -> np.ndarray:
+    """For each set, the position of the first one in its component of links."""
+    unpacked_sets = [unpacked(s) for s in sets]
+    size = np.array([len(s) for s in unpacked_sets])
+    shingle, column, count = np.unique(np.concatenate(unpacked_sets), return_inverse=True, return_counts=True)
+    shared = np.cumsum(count > 1) - 1
+    row = np.repeat(np.arange(len(sets)), size)
+    keep = count[column] > 1
+    row, column = row[keep], shared[column[keep]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(shared[-1]) + 1, COLUMNS):
+        here = (column >= at) & (column < at + COLUMNS)
+        holds = np.zeros((len(sets), min(COLUMNS, int(shared[-1]) + 1 - at)), np.float32)
+        holds[row[here], column[here] - at] = 1
+        common += holds @ holds.T
+    links = 100 * common >= 80 * (size[:, None] + size[None] - common)
+    first = np.arange(len(sets))
+    while True:
+        least = np.minimum(first, np.where(links, first[None], len(sets)).min(axis=1))
+        if (least == first).all():
+            return first
+        first = least
+
+
+def region_links(placed: DataFrame, docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the nodes of each region (node, root) as far as they link."""
+    counts = placed.groupBy("root").agg((F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("blocks"))
+    cells = (placed.join(counts, "root")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             # Regions of one block share tasks.
+             .withColumn("cell", F.when(F.col("blocks") == 1, F.col("root") % SHARED_CELLS)
+                         .otherwise(F.col("root")))
+             .select("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "root", "node"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        root, node = cell["root"].to_numpy(), cell["node"].to_numpy()
+        order = np.argsort(root, kind="stable")
+        found = []
+        for members in np.split(order, np.flatnonzero(np.diff(root[order])) + 1):
+            members = members[np.unique(node[members], return_index=True)[1]]
+            first = linked_nodes([s.as_py() for s in cell["shingles"].take(pa.array(members))])
+            moved = first != np.arange(len(members))
+            found.append(np.stack([node[members[first[moved]]], node[members[moved]]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    sets = sets_of_nodes(placed.select("node"), docs, listed)
+    return cells.join(sets, "node").groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def packed_sets(texts: DataFrame) -> DataFrame:
@@ -245,23 +299,24 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
                     pa.bool_())
 
 
-def close_sizes(a: Column | str, b: Column | str) -> Column:
-    return 5 * F.least(a, b) >= 4 * F.greatest(a, b)
+def sets_of_nodes(needed: DataFrame, docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Packed sets of the nodes in ``needed``, each from one of its documents."""
+    chosen = staged(listed.join(needed, "node", "left_semi").groupBy("node")
+                    .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    return staged(packed_sets(docs.join(joinable(chosen, BROADCAST_DOCUMENTS), "doc_id", "left_semi")))
 
 
 def compared(pairs: DataFrame, docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes that link, with the sets of one document for each node."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = staged(listed.join(needed, "node", "left_semi").groupBy("node")
-                    .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    sets = staged(packed_sets(docs.join(joinable(chosen, BROADCAST_DOCUMENTS), "doc_id", "left_semi")))
+    """The ``pairs`` (a, b) of nodes that link."""
+    sets = sets_of_nodes(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, listed)
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(first, "a").join(second, "b").where(similar("left", "right")).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, root) for each node of ``links`` (a, b); the root is the component's smallest node.
+    """(node, root) for the nodes of ``links`` (a, b) except the roots, which are the smallest node of
+    each component.
 
     In turns, every node hangs its larger neighbours and then its smaller ones on the smallest
     node that it knows, until nothing changes. The number of turns grows with the logarithm of
@@ -301,24 +356,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("text").where("text is not null")
     listed = staged(docs.mapInArrow(nodes, "doc_id long, n_shingles long, node long"))
     parts = (listed.agg(F.sum("n_shingles")).first()[0] or 0) // COUNTED + 1
-    groups = staged(index_groups(texts, frequent_shingles(texts, parts), parts))
-    tried = staged(groups.where("node != c_node").where(close_sizes("size", "c_size"))
-                   .select(F.col("c_node").alias("a"), F.col("node").alias("b")).distinct())
-    links = staged(compared(tried, docs, listed))
-
-    # Entries whose nodes are not all in one component yet.
-    parts = groups.select("entry", "node", "size").join(components(links), "node", "left").select(
-        "entry", "node", "size", F.coalesce("root", "node").alias("part"))
-    main = (parts.groupBy("entry", "part").agg(F.count("*").alias("n")).groupBy("entry")
-            .agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1"))
-    open_parts = staged(parts.join(main, "entry"))
-    other = open_parts.where("part != main").select(
-        "entry", F.col("node").alias("x"), F.col("size").alias("x_size"), F.col("part").alias("x_part"))
-    rest = (other.join(open_parts, "entry").where("part != x_part").where(close_sizes("size", "x_size"))
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    roots = components(links.unionAll(compared(staged(rest), docs, listed)))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(texts, parts))
+    pairs = staged(rare_pairs(texts, shared, parts))
+    placed = regions(texts, shared)
+    roots = components(compared(pairs, docs, listed).unionAll(region_links(placed, docs, listed)))
 
     placed = listed.join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("part"))

@@ -37,6 +37,7 @@ def plain_components(texts):
 @pytest.mark.parametrize("frequent", [{2: 4, 3: 50}, {2: 2, 3: 5}])
 def test_links_equal_those_of_all_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
     rng = random.Random(3)
 
     def words(n):
