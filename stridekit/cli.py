@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="run one report over a data folder")
     r.add_argument("name")
     r.add_argument("tables")
+    r.add_argument("--where", help="SQL condition on the report's columns, for example \"location = 'Bath'\"")
     r.add_argument("--out", help="write the result as Parquet here (replacing it)")
     r.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     for name in ("load", "backfill"):
@@ -71,6 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"stridekit-{args.command}")
     if args.command == "report":
         df = reports()[args.name](spark, args.tables)
+        df = df.where(args.where) if args.where else df
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
