@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from stridekit.session import checkpoint_root
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of a data folder. Python workers are also told where this package lies, so that a
+    local session needs no PYTHONPATH; a cluster gets the package as its users ship it."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
     return spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
 
 
