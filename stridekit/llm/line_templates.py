@@ -1,21 +1,24 @@
-"""Removing lines that recur across documents, by their templates.
+"""Removing lines and passages that recur across documents, by their templates.
 
 Lines are parsed like log messages, in a tree of fixed depth: by their number of words, then by
 their first words, then by the rest. Words with digits or an at-sign are variable fields. In
 longer lines any one quarter of the remaining words may vary as well, so a line that differs
-from another in a name or a short phrase has the same template. The first document with a
-template keeps its line; the others lose theirs.
+from another in a name or a short phrase has the same template. Long lines are also cut into
+passages, at places that depend only on the words nearby, and each passage is parsed like a line:
+it has the same templates wherever it stands. The first document with a template keeps its text;
+the others lose theirs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from stridekit.llm.common import bound, read
+from stridekit.llm.common import read
 from stridekit.llm.shingles import mixed, slices, stretch_hashes, text_buffer, word_hashes
 
 #: Lines with fewer words recur by chance.
@@ -24,29 +27,63 @@ LEAST_WORDS = 5
 FIELD = np.isin(np.arange(256), [*range(48, 58), 64])
 #: First words that must agree, and the length from which a quarter of the others may differ.
 LEADING_WORDS, VARIABLE_FROM = 2, 14
+#: Bytes that end a sentence, and the least words of a sentence that is a passage of its own;
+#: a shorter one belongs to the next.
+STOP, PASSAGE_WORDS = np.isin(np.arange(256), list(b".!?")), 10
+#: So many words away from the ends of a passage, it is cut before each word whose hash is the
+#: lowest of the ``NEAR`` words on either side.
+FAR, NEAR = 24, 8
 #: A document that would lose more than this share of its characters is a copy of others, which
 #: is for the removal of whole documents to judge, and stays as it is.
 COPY_SHARE = 0.8
 
 
-@F.arrow_udf(ArrayType(StructType().add("n", IntegerType()).add("key", LongType())))
+@F.arrow_udf(ArrayType(StructType().add("begin", IntegerType()).add("end", IntegerType())
+                       .add("key", LongType())))
 def template_keys(texts: pa.Array) -> pa.Array:
-    """For each line of a text, by its number from 0, hashes of the templates that it has."""
-    return pa.concat_arrays([line_keys(part) for part in slices(texts)])
-
-
-def line_keys(texts: pa.Array) -> pa.Array:
+    """Hashes of the templates of a text's lines and passages, and the bytes where these lie."""
+    return pa.concat_arrays([text_keys(part) for part in slices(texts)])
+
+
+def passage_starts(word: np.ndarray, line: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Whether a passage begins at each word, from where lines begin and sentences end."""
+    def sizes(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the same piece before each word, and from it on."""
+        first = np.flatnonzero(start)
+        size = np.diff(np.append(first, len(start)))
+        before = np.arange(len(start)) - np.repeat(first, size)
+        return before, np.repeat(size, size) - before
+
+    after = np.concatenate([[False], stop[:-1]])
+    before, _ = sizes(line | after)
+    start = line | after & np.concatenate([[False], before[:-1] + 1 >= PASSAGE_WORDS])
+    before, rest = sizes(start)
+    inner = np.flatnonzero((before >= FAR) & (rest > FAR))
+    order = mixed(word)
+    around = order[inner[:, None] + np.arange(-NEAR, NEAR + 1)]
+    lowest = ((around[:, :NEAR].min(axis=1) > order[inner])
+              & (around[:, NEAR:].min(axis=1) == order[inner]))
+    start[inner[lowest]] = True
+    return start
+
+
+def text_keys(texts: pa.Array) -> pa.Array:
     data, limits = text_buffer(texts)
     word, begin, end = word_hashes(data, limits)
     fields = np.concatenate([[0], np.cumsum(FIELD[data])])
     word = np.where(fields[end] > fields[begin], np.uint64(1), word)
     text = np.searchsorted(limits, begin, side="right") - 1
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    number = breaks[begin] - breaks[limits[text]]
     new = np.ones(len(word), bool)
-    new[1:] = (text[1:] != text[:-1]) | (number[1:] != number[:-1])
-    first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(word)))
+    new[1:] = (text[1:] != text[:-1]) | (breaks[begin[1:]] != breaks[begin[:-1]])
+    lines = np.flatnonzero(new)
+    passages = np.flatnonzero(passage_starts(word, new, STOP[data[end - 1]]))
+    sizes = [np.diff(np.append(starts, len(word))) for starts in (lines, passages)]
+    # A passage that is a whole line is there already.
+    part = (sizes[1] >= PASSAGE_WORDS) & ~(
+        new[passages] & np.append(new, True)[passages + sizes[1]])
+    first = np.concatenate([lines, passages[part]])
+    count = np.concatenate([sizes[0], sizes[1][part]])
 
     short = np.flatnonzero((count >= LEAST_WORDS) & (count < VARIABLE_FROM))
     long = np.flatnonzero(count >= VARIABLE_FROM)
@@ -59,25 +96,60 @@ def line_keys(texts: pa.Array) -> pa.Array:
     # The parts before and after each variable quarter, and the number of words.
     parts = hashes[len(short):].reshape(4, 2, -1)
     sides = mixed(parts[:, 0]) + parts[:, 1]
-    lines = [short, *[long] * 4]
     keys = [hashes[:len(short)], (sides + count[long].astype(np.uint64)
                                   + np.arange(4, dtype=np.uint64)[:, None]).ravel()]
-    line, key = np.concatenate(lines), np.concatenate(keys)
-    order = np.argsort(line, kind="stable")
-    at = first[line[order]]
-    offsets = np.searchsorted(text[at], np.arange(len(texts) + 1))
+    piece, key = np.concatenate([short, *[long] * 4]), np.concatenate(keys)
+    order = np.argsort(first[piece], kind="stable")
+    piece, key = piece[order], key[order]
+    owner = text[first[piece]]
+    offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(
-        [number[at].astype(np.int32), key[order].view(np.int64)], ["n", "key"]))
+        [(begin[first[piece]] - limits[owner]).astype(np.int32),
+         (end[first[piece] + count[piece] - 1] - limits[owner]).astype(np.int32),
+         key.view(np.int64)], ["begin", "end", "key"]))
+
+
+def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """``text`` without the bytes in ``spans``, which are sorted and lie within lines, and the
+    number of lines that lost any. A line of which nothing remains goes as a whole."""
+    kept, changed, at, n = [], 0, 0, 0
+    for line in text.split(b"\n"):
+        parts, done, limit = [], at, at + len(line)
+        while n < len(spans) and spans[n][0] < limit:
+            begin, end = spans[n]
+            if begin > done:
+                parts.append(text[done:begin].strip() if parts else text[done:begin].rstrip())
+            done, n = max(done, end), n + 1
+        if done == at:
+            kept.append(line)
+        else:
+            changed += 1
+            rest = b" ".join(part for part in [*parts, text[done:limit].strip()] if part.strip())
+            kept += [rest] if rest else []
+        at = limit + 1
+    return b"\n".join(kept), changed
+
+
+@F.arrow_udf(StructType().add("text", BinaryType()).add("lines", IntegerType()))
+def shortened(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Each text without the spans (begin, end) in ``gone``, and how many lines that changes."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(gone), 0).to_numpy(zero_copy_only=False))
+    begin, end = (part.to_numpy(zero_copy_only=False).tolist() for part in gone.flatten().flatten()[:2])
+    spans = list(zip(begin, end))
+    return pa.array([
+        None if text is None else dict(zip(("text", "lines"), without_spans(text, sorted(spans[a:b]))))
+        for text, a, b in zip(texts.to_pylist(), [0, *ends], ends)],
+        pa.struct([("text", pa.binary()), ("lines", pa.int32())]))
 
 
 def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None) -> DataFrame:
-    """``docs`` without the lines whose template an earlier document has.
+    """``docs`` without the lines and passages whose template an earlier document has.
 
     Documents are ordered by doc_id, null last; rows with the same doc_id are one document, and
-    lines that recur only within it stay. Other lines keep their order and their blanks. Null
-    and empty texts stay as they are, and so do documents that consist of others' lines (more
-    than ``COPY_SHARE`` of their characters). ``dropped_column``, if named, gets the number of
-    lines taken out and replaces a column of that name.
+    text that recurs only within it stays. Other lines keep their order and their blanks. Null
+    and empty texts stay as they are, and so do documents that consist of others' text (more
+    than ``COPY_SHARE`` of their bytes). ``dropped_column``, if named, gets the number of lines
+    taken out as a whole or in part and replaces a column of that name.
     """
     kept = docs.drop(dropped_column) if dropped_column else docs
     key = F.xxhash64("doc_id", "text").alias("text_key")
@@ -87,27 +159,19 @@ def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None)
     recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                  .where("first < last").select("key", "first"))
     later = (keys.join(recurring, "key").where("place > first")
-             .groupBy("text_key").agg(F.collect_set("n").alias("gone")))
+             .groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("gone")))
     text = F.col("row")["text"]
-
-    def shortened(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-        return F.array_join(F.transform(staying, lambda n: F.get(lines, n)), "\n")
-
-    def unless_copy(shorter: Column) -> Column:
-        return F.when(F.length(shorter) >= (1 - COPY_SHARE) * F.length(text), shorter)
-
-    shorter = bound(bound(F.split(text, "\n"), shortened), unless_copy)
     changed = kept.select(F.struct("*").alias("row"), key).join(later, "text_key", "left").select(
-        "row", "gone", F.when(F.col("gone").isNotNull(), shorter).alias("shorter"))
+        "row", shortened(F.when(F.col("gone").isNotNull(), text.cast("binary")), "gone").alias("new"))
+    copy = F.octet_length("new.text") < (1 - COPY_SHARE) * F.octet_length(text)
+    changed = changed.select("row", F.when(~copy, F.col("new")).alias("new"))
     return changed.select(
-        *[F.coalesce("shorter", text).alias("text") if c == "text" else F.col("row")[c].alias(c)
-          for c in kept.columns],
-        *([F.when(F.col("shorter").isNotNull(), F.size("gone")).otherwise(0).alias(dropped_column)]
-          if dropped_column else []))
+        *[F.coalesce(F.col("new.text").cast("string"), text).alias("text") if c == "text"
+          else F.col("row")[c].alias(c) for c in kept.columns],
+        *([F.coalesce("new.lines", F.lit(0)).alias(dropped_column)] if dropped_column else []))
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without recurring lines, and how many it lost."""
+    """Every document's text without recurring lines and passages, and how many lines lost any."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return drop_recurring_lines(docs, dropped_column="dropped_lines")

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 from stridekit.llm.line_templates import documents_without_recurring_lines, drop_recurring_lines
 
@@ -37,6 +38,20 @@ def test_copies_and_odd_rows_stay(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_a_passage_goes_from_within_other_lines(spark):
+    sentence = "This long notice stands in the middle of lines that have nothing else in common."
+    unmarked = " ".join(f"q{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120))
+    texts = {1: f"{own(1)}. {sentence} {own(2, 60)}.", 2: f"{own(3, 12)}. {sentence} {own(4)}",
+             3: f"{own(5, 90)} {unmarked} {own(6, 70)}", 4: f"{own(7, 40)} {unmarked} {own(8, 200)}"}
+    docs = spark.createDataFrame([(i, t, "k", 1, None) for i, t in texts.items()], SCHEMA)
+    rows = {r.doc_id: r for r in drop_recurring_lines(docs, dropped_column="dropped").collect()}
+    assert [rows[i].text for i in (1, 3)] == [texts[1], texts[3]]
+    assert rows[2].text == f"{own(3, 12)}. {own(4)}" and rows[2].dropped == 1
+    left = rows[4].text.split()
+    assert len(set(left) & set(unmarked.split())) < 60
+    assert set(left) >= set(own(7, 40).split()) | set(own(8, 200).split())
+
+
 def test_no_long_line_remains_in_two_partly_equal_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
@@ -49,7 +64,10 @@ def test_no_long_line_remains_in_two_partly_equal_documents(spark):
     for r in rows:
         lines = before[r.doc_id].split("\n")
         if r.dropped_lines:
-            assert not [x for x in r.text.split("\n") if len(x.split()) > 5 and first[x.strip()] != r.doc_id]
-            assert len(r.text.split("\n")) == len(lines) - r.dropped_lines or not r.text
+            left = r.text.split("\n")
+            assert not [x for x in left if len(x.split()) > 5 and first.get(x.strip(), r.doc_id) != r.doc_id]
+            assert (Counter(lines) - Counter(left)).total() == r.dropped_lines or not r.text
+            rest = iter(before[r.doc_id].split())
+            assert all(word in rest for word in r.text.split())
         else:
             assert r.text == before[r.doc_id]
