@@ -21,8 +21,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from stridekit.llm.common import read
 from stridekit.llm.shingles import mixed, slices, stretch_hashes, text_buffer, word_hashes
 
-#: Lines with fewer words recur by chance.
-LEAST_WORDS = 5
+#: Lines with fewer words also recur by chance. They go only if this share of all texts has them,
+#: and at least so many texts.
+LEAST_WORDS, SHORT_SHARE, SHORT_TEXTS = 5, 0.001, 5
 #: Bytes that make a word a variable field: digits and the at-sign.
 FIELD = np.isin(np.arange(256), [*range(48, 58), 64])
 #: First words that must agree, and the length from which a quarter of the others may differ.
@@ -39,9 +40,10 @@ COPY_SHARE = 0.8
 
 
 @F.arrow_udf(ArrayType(StructType().add("begin", IntegerType()).add("end", IntegerType())
-                       .add("key", LongType())))
+                       .add("key", LongType()).add("short", IntegerType())))
 def template_keys(texts: pa.Array) -> pa.Array:
-    """Hashes of the templates of a text's lines and passages, and the bytes where these lie."""
+    """Hashes of the templates of a text's lines and passages, and the bytes where these lie.
+    ``short`` is 1 where a text has a line of few words for the first time, and 0 elsewhere."""
     return pa.concat_arrays([text_keys(part) for part in slices(texts)])
 
 
@@ -85,7 +87,7 @@ def text_keys(texts: pa.Array) -> pa.Array:
     first = np.concatenate([lines, passages[part]])
     count = np.concatenate([sizes[0], sizes[1][part]])
 
-    short = np.flatnonzero((count >= LEAST_WORDS) & (count < VARIABLE_FROM))
+    short = np.flatnonzero(count < VARIABLE_FROM)
     long = np.flatnonzero(count >= VARIABLE_FROM)
     rest = count[long] - LEADING_WORDS
     begins, ends = [first[short]], [first[short] + count[short]]
@@ -102,11 +104,17 @@ def text_keys(texts: pa.Array) -> pa.Array:
     order = np.argsort(first[piece], kind="stable")
     piece, key = piece[order], key[order]
     owner = text[first[piece]]
+    few = np.flatnonzero(count[piece] < LEAST_WORDS)
+    by_key = few[np.lexsort((few, key[few], owner[few]))]
+    again = (key[by_key[1:]] == key[by_key[:-1]]) & (owner[by_key[1:]] == owner[by_key[:-1]])
+    once = np.zeros(len(piece), np.int32)
+    once[by_key] = 1
+    once[by_key[1:][again]] = 0
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(
         [(begin[first[piece]] - limits[owner]).astype(np.int32),
          (end[first[piece] + count[piece] - 1] - limits[owner]).astype(np.int32),
-         key.view(np.int64)], ["begin", "end", "key"]))
+         key.view(np.int64), once], ["begin", "end", "key", "short"]))
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -146,7 +154,7 @@ def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None)
     """``docs`` without the lines and passages whose template an earlier document has.
 
     Documents are ordered by doc_id, null last; rows with the same doc_id are one document, and
-    text that recurs only within it stays. Other lines keep their order and their blanks. Null
+    text that recurs only within it stays. So do lines of few words that are not common. Other lines keep their order and their blanks. Null
     and empty texts stay as they are, and so do documents that consist of others' text (more
     than ``COPY_SHARE`` of their bytes). ``dropped_column``, if named, gets the number of lines
     taken out as a whole or in part and replaces a column of that name.
@@ -156,8 +164,11 @@ def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None)
     keys = (docs.where("text is not null")
             .select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"), key,
                     F.inline(template_keys("text"))))
-    recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                 .where("first < last").select("key", "first"))
+    common = max(SHORT_TEXTS, SHORT_SHARE * docs.count())
+    recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                                         F.sum("short").alias("texts"))
+                 .where((F.col("first") < F.col("last")) & ((F.col("texts") == 0) | (F.col("texts") >= common)))
+                 .select("key", "first"))
     later = (keys.join(recurring, "key").where("place > first")
              .groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("gone")))
     text = F.col("row")["text"]

@@ -52,6 +52,14 @@ def test_a_passage_goes_from_within_other_lines(spark):
     assert set(left) >= set(own(7, 40).split()) | set(own(8, 200).split())
 
 
+def test_short_lines_go_if_many_documents_have_them(spark):
+    texts = {i: f"{own(i)}\nAll rights reserved.\n{own(i + 40)}" + "\nOh no." * (8 if i < 3 else 0)
+             for i in range(1, 9)}
+    docs = spark.createDataFrame([(i, t, "k", 1, None) for i, t in texts.items()], SCHEMA)
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert rows == {i: t if i == 1 else t.replace("All rights reserved.\n", "") for i, t in texts.items()}
+
+
 def test_no_long_line_remains_in_two_partly_equal_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
