@@ -34,8 +34,8 @@ STOP, PASSAGE_WORDS = np.isin(np.arange(256), list(b".!?")), 10
 #: So many words away from the ends of a passage, it is cut before each word whose hash is the
 #: lowest of the ``NEAR`` words on either side.
 FAR, NEAR = 24, 8
-#: A document that would lose more than this share of its characters is a copy of others, which
-#: is for the removal of whole documents to judge, and stays as it is.
+#: A document that has this share of its text, and of that of one earlier document, in common with
+#: it is a copy, which is for the removal of whole documents to judge, and stays as it is.
 COPY_SHARE = 0.8
 
 
@@ -117,14 +117,14 @@ def text_keys(texts: pa.Array) -> pa.Array:
          key.view(np.int64), once], ["begin", "end", "key", "short"]))
 
 
-def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """``text`` without the bytes in ``spans``, which are sorted and lie within lines, and the
+def without_spans(text: bytes, spans: list[tuple[int, ...]]) -> tuple[bytes, int]:
+    """``text`` without the bytes in ``spans`` (begin, end, ...), which are sorted and lie within lines, and the
     number of lines that lost any. A line of which nothing remains goes as a whole."""
     kept, changed, at, n = [], 0, 0, 0
     for line in text.split(b"\n"):
         parts, done, limit = [], at, at + len(line)
         while n < len(spans) and spans[n][0] < limit:
-            begin, end = spans[n]
+            begin, end = spans[n][:2]
             if begin > done:
                 parts.append(text[done:begin].strip() if parts else text[done:begin].rstrip())
             done, n = max(done, end), n + 1
@@ -138,44 +138,63 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
     return b"\n".join(kept), changed
 
 
+def copied(size: int, spans: list[tuple[int, int, int, int]]) -> bool:
+    """Whether a text of ``size`` bytes is a copy of one earlier document, from its sorted spans
+    (begin, end, first document with that text, bytes of that document)."""
+    shared: dict[int, int] = {}
+    done: dict[int, int] = {}
+    sizes = {first: other for _, _, first, other in spans}
+    for begin, end, first, _ in spans:
+        begin = max(begin, done.get(first, 0))
+        if end > begin:
+            shared[first] = shared.get(first, 0) + end - begin
+            done[first] = end
+    return any(both >= COPY_SHARE * (size + sizes[first] - both) for first, both in shared.items())
+
+
 @F.arrow_udf(StructType().add("text", BinaryType()).add("lines", IntegerType()))
 def shortened(texts: pa.Array, gone: pa.Array) -> pa.Array:
-    """Each text without the spans (begin, end) in ``gone``, and how many lines that changes."""
+    """Each text without the spans in ``gone``, and how many lines that changes; null for copies."""
     ends = np.cumsum(pc.fill_null(pc.list_value_length(gone), 0).to_numpy(zero_copy_only=False))
-    begin, end = (part.to_numpy(zero_copy_only=False).tolist() for part in gone.flatten().flatten()[:2])
-    spans = list(zip(begin, end))
-    return pa.array([
-        None if text is None else dict(zip(("text", "lines"), without_spans(text, sorted(spans[a:b]))))
-        for text, a, b in zip(texts.to_pylist(), [0, *ends], ends)],
-        pa.struct([("text", pa.binary()), ("lines", pa.int32())]))
+    spans = list(zip(*(part.to_numpy(zero_copy_only=False).tolist() for part in gone.flatten().flatten())))
+
+    def result(text: bytes | None, own: list[tuple[int, int, int, int]]) -> dict | None:
+        if text is None or copied(len(text), own):
+            return None
+        return dict(zip(("text", "lines"), without_spans(text, own)))
+
+    return pa.array([result(text, sorted(spans[a:b]))
+                     for text, a, b in zip(texts.to_pylist(), [0, *ends], ends)],
+                    pa.struct([("text", pa.binary()), ("lines", pa.int32())]))
 
 
 def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None) -> DataFrame:
     """``docs`` without the lines and passages whose template an earlier document has.
 
     Documents are ordered by doc_id, null last; rows with the same doc_id are one document, and
-    text that recurs only within it stays. So do lines of few words that are not common. Other lines keep their order and their blanks. Null
-    and empty texts stay as they are, and so do documents that consist of others' text (more
-    than ``COPY_SHARE`` of their bytes). ``dropped_column``, if named, gets the number of lines
-    taken out as a whole or in part and replaces a column of that name.
+    text that recurs only within it stays. So do lines of few words that are not common. Other
+    lines keep their order and their blanks. Null and empty texts stay as they are, and so do
+    copies of one earlier document (see ``COPY_SHARE``); a document made of several others' text
+    may lose all of it. ``dropped_column``, if named, gets the number of lines taken out as a
+    whole or in part and replaces a column of that name.
     """
     kept = docs.drop(dropped_column) if dropped_column else docs
     key = F.xxhash64("doc_id", "text").alias("text_key")
     keys = (docs.where("text is not null")
             .select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"), key,
-                    F.inline(template_keys("text"))))
+                    F.octet_length("text").alias("size"), F.inline(template_keys("text"))))
     common = max(SHORT_TEXTS, SHORT_SHARE * docs.count())
     recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                                         F.min_by("size", "place").alias("first_size"),
                                          F.sum("short").alias("texts"))
                  .where((F.col("first") < F.col("last")) & ((F.col("texts") == 0) | (F.col("texts") >= common)))
-                 .select("key", "first"))
+                 .select("key", "first", "first_size"))
     later = (keys.join(recurring, "key").where("place > first")
-             .groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("gone")))
+             .groupBy("text_key").agg(F.collect_set(F.struct("begin", "end", "first", "first_size"))
+                                      .alias("gone")))
     text = F.col("row")["text"]
     changed = kept.select(F.struct("*").alias("row"), key).join(later, "text_key", "left").select(
         "row", shortened(F.when(F.col("gone").isNotNull(), text.cast("binary")), "gone").alias("new"))
-    copy = F.octet_length("new.text") < (1 - COPY_SHARE) * F.octet_length(text)
-    changed = changed.select("row", F.when(~copy, F.col("new")).alias("new"))
     return changed.select(
         *[F.coalesce(F.col("new.text").cast("string"), text).alias("text") if c == "text"
           else F.col("row")[c].alias(c) for c in kept.columns],

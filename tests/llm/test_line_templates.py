@@ -60,6 +60,14 @@ def test_short_lines_go_if_many_documents_have_them(spark):
     assert rows == {i: t if i == 1 else t.replace("All rights reserved.\n", "") for i, t in texts.items()}
 
 
+def test_only_copies_of_one_document_stay_whole(spark):
+    texts = {1: own(1) + "\n" + own(2), 2: own(3) + "\n" + own(4), 3: own(2) + "\n" + own(3),
+             4: "\n".join(own(n) for n in range(5, 25)), 5: own(7), 6: own(3) + "\n" + own(4)}
+    docs = spark.createDataFrame([(i, t, "k", 1, None) for i, t in texts.items()], SCHEMA)
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert rows == texts | {3: "", 5: ""}
+
+
 def test_no_long_line_remains_in_two_partly_equal_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
