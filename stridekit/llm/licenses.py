@@ -1,7 +1,8 @@
 """Licence statements in documents, found by ordered signature rules.
 
 Each rule is a regular expression for one way of stating one licence. Rules see only the
-passages around words like "license", and only those rules run whose keyword a passage holds.
+passages around their keywords and words like "license", and only those rules run whose keyword
+a passage holds. Passages that would meet are one, so none ends within a statement.
 Where detections overlap, one that lies within another of at least the same priority is
 suppressed, so "GNU General Public License v3" is not also reported as a licence without a
 version. Everything is a projection of built-in functions: no row leaves its partition.
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.common import ascii_lower, read
+from stridekit.llm.common import ascii_lower, bound, read
+from stridekit.llm.personal_data import located
 
 #: Characters between words: ASCII signs and controls. All others belong to words.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -117,9 +119,6 @@ WORDING_PRIORITY = 2
 #: Score of a document by the highest priority found; the phrases alone give the first.
 CONFIDENCE = {1: 0.5, 2: 0.7, 3: 0.9, 4: 1.0}
 
-#: What a passage with a licence statement contains.
-ANCHOR = (r"licen|lizenz|copyright|creative commons|cc by |cc0|public domain|gpl|spdx|permission|"
-          r"redistribut|free software|as is |rechte |droits |derechos |reserved|proprietary")
 #: Words on either side of an anchor that belong to its passage.
 BEFORE, AFTER = 12, 24
 
@@ -140,30 +139,54 @@ def rules() -> list[tuple[str, str, str, int]]:
     return found
 
 
+def anchors() -> list[str]:
+    """How the words begin of which every statement holds one. "mit" is also a common word; its
+    statements hold another anchor or go on as given here."""
+    keywords = {keyword for keyword, *_ in rules()} - {"mit"}
+    return sorted(keywords | set(PHRASES) | {"licen", "lizenz", "mit no attribution"})
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words with single blanks between and around them."""
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(text), f"{BETWEEN}+", " ")),
                     F.lit(" "))
 
 
+def passages(words: Column) -> Column:
+    """The different stretches of ``words`` around anchors, with blanks around them."""
+    mark = "\x01"
+
+    def around(marked: Column) -> Column:
+        at = F.filter(F.transform(marked, lambda w, i: F.when(F.startswith(w, F.lit(mark)), i)),
+                      lambda i: i.isNotNull())
+        return bound(at, lambda at: F.transform(
+            F.arrays_zip(
+                F.filter(at, lambda i, n: (n == 0) | (i - F.get(at, n - 1) > BEFORE + AFTER)).alias("first"),
+                F.filter(at, lambda i, n: (n == F.size(at) - 1) | (F.get(at, n + 1) - i > BEFORE + AFTER))
+                .alias("last")),
+            lambda p: stretch(marked, F.greatest(p["first"] - BEFORE, F.lit(0)), p["last"] + AFTER)))
+
+    def stretch(marked: Column, first: Column, last: Column) -> Column:
+        text = F.array_join(F.slice(marked, first + 1, last - first + 1), " ")
+        return F.concat(F.lit(" "), F.replace(text, F.lit(mark), F.lit("")), F.lit(" "))
+
+    marked = F.regexp_replace(words, f" (?={'|'.join(anchors())})", f" {mark}")
+    return F.array_distinct(bound(F.split(F.trim(marked), " "), around))
+
+
 def detections(words: Column) -> Column:
     """The rules that hold in ``words`` after suppression, as an array of (label, priority,
     statement). Equal passages of a document are examined once."""
     table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("pattern"),
                                F.lit(label).alias("label"), F.lit(n).alias("priority"))
                       for k, p, label, n in rules()])
-    passages = F.array_distinct(F.regexp_extract_all(
-        words, F.lit(rf"(?: [^ ]+){{0,{BEFORE}}}? (?:[^ ]* )?(?:{ANCHOR})[^ ]*(?: [^ ]+){{0,{AFTER}}}"),
-        F.lit(0)))
-
-    def places(passage: Column) -> Column:
-        text = F.concat(passage, F.lit(" "))
-        found = F.transform(
-            F.filter(table, lambda r: F.contains(text, r["keyword"])),
-            lambda r: F.struct(F.regexp_instr(text, r["pattern"]).alias("begin"),
-                               F.regexp_substr(text, r["pattern"]).alias("statement"),
-                               r["label"].alias("label"), r["priority"].alias("priority")))
-        return F.filter(found, lambda p: p["begin"] > 0)
+
+    def places(text: Column) -> Column:
+        holding = F.filter(table, lambda r: F.contains(text, r["keyword"]) & F.regexp_like(text, r["pattern"]))
+        return F.flatten(F.transform(holding, lambda r: F.transform(
+            located(text, r["pattern"], "licence"), lambda s: F.struct(
+                s["begin"].alias("begin"), s["value"].alias("statement"),
+                r["label"].alias("label"), r["priority"].alias("priority")))))
 
     def unsuppressed(found: Column) -> Column:
         def end(p: Column) -> Column:
@@ -176,7 +199,7 @@ def detections(words: Column) -> Column:
 
         return F.filter(found, lambda p: ~F.exists(found, lambda q: covers(q, p)))
 
-    each = F.transform(F.transform(passages, places), unsuppressed)
+    each = F.transform(F.transform(passages(words), places), lambda found: bound(found, unsuppressed))
     return F.array_distinct(F.transform(F.flatten(each), lambda p: F.struct(
         p["label"].alias("label"), p["priority"].alias("priority"),
         F.trim(p["statement"]).alias("statement"))))
@@ -198,13 +221,9 @@ def find_licenses(docs: DataFrame, *, column: str = "licenses") -> DataFrame:
     Null and empty texts have no words and no statements; repeated rows stay repeated.
     """
     rows = docs.drop(column).select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    lower = F.lower("text")
-    # Only texts with one of these can hold a phrase or match a rule.
-    stems = ("licen", "lizenz", "copyright", "commons", "domain", "gpl", "spdx", "permission",
-             "redistribut", "software", "rechte", "droits", "derechos", "reserved", "proprietary", "cc0")
-    possible = lower.rlike(rf"(?:^|{BETWEEN})cc{BETWEEN}")
-    for stem in stems:
-        possible = F.contains(lower, F.lit(stem)) | possible
+    # Only texts with an anchor can hold a phrase or match a rule.
+    spelled = "|".join(anchors()).replace(" ", f"{BETWEEN}+")
+    possible = ascii_lower(F.col("text")).rlike(f"(?:^|{BETWEEN})(?:{spelled})")
     counted = rows.select("row", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
                           F.when(possible, words_of(F.col("text"))).alias("words"))
 

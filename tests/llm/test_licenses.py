@@ -34,6 +34,21 @@ def test_statements_and_suppression(spark):
     assert len(rules()) > 200
 
 
+def test_statements_anywhere_in_long_notices(spark):
+    filler = " ".join(f"word{i}" for i in range(20))
+    texts = {
+        f"license {filler} licensed under the Apache License, Version 2.0": {"apache-2.0"},
+        f"MIT License {filler} {filler} GNU GPL v3 {filler} see the GNU GPL": {"mit", "gpl-3", "gpl"},
+        "It is distributed under the LGPL 2.1": {"lgpl-2.1"},
+        "AGPL v3": {"agpl-3"},
+        "released under the Unlicense": {"unlicense"},
+        "BSD 3-Clause": {"bsd-3-clause"},
+    }
+    docs = spark.createDataFrame([(i, t, "theirs", "w") for i, t in enumerate(texts)], SCHEMA)
+    for r in find_licenses(docs).collect():
+        assert {d.label for d in r.licenses.detections} == texts[r.text], r
+
+
 def test_phrases_equal_a_word_by_word_search(spark):
     # Made-up texts with odd separators, repeated phrases and letters beyond ASCII.
     texts = [None, "", " ", "cc by", "CC-BY cc by,cc\x00by ÉCC BY cc byé", "all rights reserved" * 2,
