@@ -122,7 +122,8 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20) -
     query_id, rank from 1, vec_id and the exact product as score, nearest first and equal scores
     in the order of vec_id. Null, empty and zero vectors and those with null or non-finite
     components take no part. Every candidate is indexed; only the centres, and the number of
-    lists to search, come from a sample of ``SAMPLE`` vectors.
+    lists to search, come from a sample of ``SAMPLE`` vectors. A query whose lists hold too few
+    vectors for k neighbours goes on to further ones.
     """
     nonzero = F.exists("vector", lambda x: x != 0)
     left, right = staged(usable(candidates).where(nonzero)), usable(queries).where(nonzero)
@@ -143,11 +144,19 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20) -
         x = equal_length(matrix(pa.chunked_array([vectors])), longest)
         return pa.array(nearest_centres(x, centres, 1)[:, 0].astype(np.int32))
 
+    listed = staged(left.withColumn("list", own_list("vector")))
+    sizes = {r.list: r["count"] for r in listed.groupBy("list").count().collect()}
+    held = np.array([sizes.get(n, 0) for n in range(len(centres))])
+
     @F.arrow_udf(ArrayType(IntegerType()))
     def near_lists(vectors: pa.Array) -> pa.Array:
         x = matrix(pa.chunked_array([vectors]))
-        return pa.array(list(nearest_centres(np.hstack([x, np.zeros((len(x), 1))]), centres,
-                                             searched).astype(np.int32)))
+        order = nearest_centres(np.hstack([x, np.zeros((len(x), 1))]), centres, len(centres))
+        # The query itself may be one of the vectors.
+        filled = 1 + (np.cumsum(held[order], axis=1) < k + 1).sum(axis=1)
+        return pa.array([lists[:n] for lists, n in zip(order.astype(np.int32),
+                                                       np.maximum(filled, searched))],
+                        pa.list_(pa.int32()))
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         sides = [(t["vec_id"].to_numpy(),
@@ -156,8 +165,6 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20) -
         found = adaptive_scan(*sides, rotation, longest, k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    listed = staged(left.withColumn("list", own_list("vector")))
-    sizes = {r.list: r["count"] for r in listed.groupBy("list").count().collect()}
     return best_overall(search_cells(listed, right.withColumn("lists", near_lists("vector")),
                                      sizes, query_count, search, schema), k)
 

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -63,3 +64,13 @@ def test_neighbours_reach_recall(spark, name):
     hits = [r for r in found if (r.query_id, r.vec_id) in exact]
     assert len(hits) >= 0.9 * len(exact)
     assert all(abs(r.score - exact[r.query_id, r.vec_id]) < 1e-12 for r in hits)
+
+
+def test_small_clusters_get_all_neighbours(spark):
+    sizes = [250] * 8 + [8] * 3
+    x = np.repeat(np.eye(len(sizes)), sizes, axis=0)
+    vectors = spark.createDataFrame([(i, row.tolist(), "theirs", 1) for i, row in enumerate(x)], SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 250 = 0 or vec_id >= 2000")).collect()
+    count = Counter(r.query_id for r in found)
+    assert len(count) == 32 and set(count.values()) == {20}
+    assert all(sum(r.score for r in found if r.query_id == i) == 7 for i in range(2000, 2024))
