@@ -20,11 +20,13 @@ def test_json_reader_sets_aside_bad_lines(spark):
         f.write('{"id": 3, "athlete_id": 5, "name": "Run \\ud83c\\udfc3\\nlegs", "distance": 5000.5}\n')
     rows = json_lines.read_activity_json(spark, folder).orderBy("id").collect()
     assert [r.id for r in rows] == [1, 3]
+    assert json_lines.read_activity_json(spark, folder).count() == 2
     assert rows[0].landed_at == dt.datetime(2026, 10, 1, 8)
     assert rows[1].name == "Run \U0001F3C3\nlegs" and rows[1].distance == 5000.5
     assert rows[0].distance is None
     bad = json_lines.corrupt_json_lines(spark, folder, schemas.RAW_ACTIVITY).collect()
     assert len(bad) == 1
+    assert json_lines.corrupt_json_lines(spark, folder, schemas.RAW_ACTIVITY).count() == 1
 
 
 def test_append_csv_rejects_unknown_field(spark):
