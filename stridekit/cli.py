@@ -7,6 +7,7 @@
     python -m stridekit refresh /landing/batch /warehouse/fitness /warehouse/reports
     python -m stridekit stream /landing/activities /landing/batch /warehouse/fitness \\
         /warehouse/stream /checkpoints/stream [--once]
+    python -m stridekit erase /warehouse/fitness /warehouse/fitness-erased 1000000007
 
 Under spark-submit the master and resources come from the submit command.
 """
@@ -20,8 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType
 
-from stridekit.plans import ingest, load, races, refresh, run_mix, training, trends, zones
-from stridekit.session import build_session
+from stridekit.plans import (erase, fitness, ingest, load, races, refresh, run_mix, sessions, towns, training,
+                             trends, zones)
+from stridekit.session import build_session, remove_scratch
 
 SUFFIX = "_from_tables"
 
@@ -29,7 +31,7 @@ SUFFIX = "_from_tables"
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every report runnable over a data folder, by name."""
     found = {}
-    for module in (trends, run_mix, zones, races, training, ingest):
+    for module in (trends, run_mix, zones, races, training, fitness, sessions, ingest, towns):
         for attr in dir(module):
             if attr.endswith(SUFFIX):
                 found[attr[: -len(SUFFIX)]] = getattr(module, attr)
@@ -61,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     for arg in ("landing", "batch", "store", "out", "checkpoint"):
         s.add_argument(arg)
     s.add_argument("--once", action="store_true", help="read what has landed, then stop")
+    e = sub.add_parser("erase", help="write the tables of a data folder without some athletes' data")
+    e.add_argument("tables")
+    e.add_argument("out", help="a new folder")
+    e.add_argument("athletes", type=int, nargs="+")
     return p
 
 
@@ -96,6 +102,9 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.landing, args.batch, load.TableStore(args.store), args.out, args.checkpoint,
             available_now=args.once)
         q.awaitTermination()
+    elif args.command == "erase":
+        erase.erase_athletes(spark, args.tables, args.out, args.athletes).show(truncate=False)
+    remove_scratch(spark)
     return 0
 
 

@@ -25,6 +25,13 @@ def parse_wall_clock(text: Column | str) -> Column:
     return F.when(text.rlike(START_TEXT_PATTERN) & in_range, stamp)
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 by the wall clock. Every day has 24 hours, whatever the session's zone."""
+    ts = _col(ts)
+    minutes = F.unix_date(F.to_date(ts)) * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def week_start(ts: Column | str) -> Column:
     """Monday that starts the week of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_col(ts)), "week")

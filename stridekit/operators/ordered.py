@@ -44,3 +44,31 @@ def running_position_and_prior_min(df: DataFrame, group: Sequence[str], order: S
             .withColumn("n", (F.col("_offset") + F.row_number().over(inner)).cast("int"))
             .withColumn("prior_min", F.least(F.col("_min_before"), F.min(value).over(earlier)))
             .drop("_chunk", "_offset", "_min_before"))
+
+
+def merged_intervals(df: DataFrame, group: Sequence[str], start: str, end: str, gap: Column,
+                     chunk: Column) -> DataFrame:
+    """Add ``merged_start``, the start of the merged interval that a row's interval belongs to.
+
+    Within ``group``, intervals belong together if one starts less than ``gap`` after another has
+    ended, directly or through further ones; none may end before it starts. ``chunk`` must not
+    fall as ``start`` rises. A chunk needs to know only the latest end and the latest opening
+    before it, so a group is never in one task.
+    """
+    group = list(group)
+    days = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_chunk", chunk)
+
+    def with_earlier(rows: DataFrame, value: str) -> DataFrame:
+        latest = rows.groupBy(*group, "_chunk").agg(F.max(value).alias("_latest"))
+        return rows.join(latest.select(*group, "_chunk", F.max("_latest").over(days).alias("_earlier")),
+                         [*group, "_chunk"])
+
+    within = Window.partitionBy(*group, "_chunk").orderBy(start)
+    before, so_far = (within.rowsBetween(Window.unboundedPreceding, n) for n in (-1, 0))
+    prior_end = F.greatest("_earlier", F.max(end).over(before))
+    opens = prior_end.isNull() | (F.col(start) >= prior_end + gap)
+    opened = with_earlier(rows, end).withColumn("_opened", F.when(opens, F.col(start))).drop("_earlier")
+    return (with_earlier(opened, "_opened")
+            .withColumn("merged_start", F.coalesce(F.max("_opened").over(so_far), "_earlier"))
+            .drop("_chunk", "_opened", "_earlier"))

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -50,7 +52,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_scratch_paths: list[str] = []
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
-    return os.path.join(root, f"stridekit-{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(root, f"stridekit-{label}-{uuid.uuid4().hex[:12]}")
+    _scratch_paths.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete the folders that this process got from ``scratch_path``. Call it when a job's results
+    have been used: they may still be read from there."""
+    while _scratch_paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch_paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
