@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stridekit.plans import load, races, run_mix, training, trends, zones
 from stridekit.sources import tables
+from stridekit.sources.files import stage
 
 # Report tables rebuilt on every refresh, each from (activities, splits, zones).
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -62,3 +63,74 @@ def dashboard_refresh(spark: SparkSession, batch: load.Batch, store: load.TableS
     """Load the batch into the store, then rebuild all report tables for all athletes."""
     load.incremental_load(spark, batch, store, run_time)
     return refresh_reports(spark, store, reports_dir)
+
+
+# Reports that are kept up to date athlete by athlete.
+BY_ATHLETE = ("weekly_distance_trend", "monthly_run_mix", "rolling_zone_share", "race_split_profile",
+              "best_time_progression", "yearly_bests", "weekday_matrix", "race_calendar", "pace_distribution",
+              "heart_rate_profile")
+# Folders that a report's athletes are dealt to; only those with touched athletes are rewritten.
+FOLDERS = 64
+REFRESHED = "refreshed_loads"
+
+
+def _stored(spark: SparkSession, store: load.TableStore) -> list[DataFrame]:
+    return [store.read(spark, name) for name in ("activities", "activity_splits", "activity_zones")]
+
+
+def _with_folder(report: DataFrame) -> DataFrame:
+    return report.withColumn("folder", F.pmod(F.xxhash64("athlete_id"), F.lit(FOLDERS)).cast("int"))
+
+
+def _note_loads(spark: SparkSession, store: load.TableStore, reports_dir: str) -> None:
+    """Remember up to which load the reports are current."""
+    last = store.read(spark, load.JOURNAL).agg(F.max("timestamp").alias("timestamp"))
+    last.write.mode("append").parquet(tables.table_path(reports_dir, REFRESHED))
+
+
+def write_reports_by_athlete(spark: SparkSession, store: load.TableStore, reports_dir: str) -> None:
+    """Write the ``BY_ATHLETE`` reports for all athletes, ready for ``refresh_touched_athletes``."""
+    for name in BY_ATHLETE:
+        _with_folder(REPORTS[name](*_stored(spark, store))).write.mode("overwrite").partitionBy("folder").parquet(
+            tables.table_path(reports_dir, name))
+    _note_loads(spark, store, reports_dir)
+
+
+def touched_athletes(spark: SparkSession, store: load.TableStore, reports_dir: str) -> DataFrame:
+    """Athletes with runs that were loaded since the reports were last brought up to date."""
+    last = spark.read.parquet(tables.table_path(reports_dir, REFRESHED)).agg(F.max("timestamp")).scalar()
+    new = store.read(spark, load.JOURNAL).where(last.isNull() | (F.col("timestamp") > last)).select("id")
+    return store.read(spark, "activities").join(new, "id", "left_semi").select("athlete_id").distinct()
+
+
+def refresh_touched_athletes(spark: SparkSession, batch: load.Batch, store: load.TableStore, reports_dir: str,
+                             run_time: str | None = None) -> DataFrame:
+    """Load the batch, then recompute the reports of the athletes whose runs it added, and no others.
+
+    Returns each report's number of rows per touched athlete before and after. The athletes come from
+    the journal of loads, so if the job stops half-way, running it again finishes all reports.
+    """
+    load.incremental_load(spark, batch, store, run_time)
+    touched = stage(spark, touched_athletes(spark, store, reports_dir), "touched-athletes")
+    changes = []
+    if not touched.isEmpty():
+        inputs = [df.join(touched, "athlete_id", "left_semi") for df in _stored(spark, store)]
+        folders = [r.folder for r in _with_folder(touched).select("folder").distinct().collect()]
+        for name in BY_ATHLETE:
+            path = tables.table_path(reports_dir, name)
+            before = spark.read.parquet(path).where(F.col("folder").isin(folders))
+            new = _with_folder(REPORTS[name](*inputs))
+            rows = stage(spark, before.join(touched, "athlete_id", "left_anti").withColumn("is_new", F.lit(False))
+                         .unionByName(new.withColumn("is_new", F.lit(True))), f"refresh-{name}")
+            counts = [df.groupBy("athlete_id").agg(F.count("*").alias(column)) for df, column in
+                      ((before, "rows_before"), (rows.where("is_new"), "rows_after"))]
+            changes.append(stage(spark, touched.join(counts[0], "athlete_id", "left").join(
+                counts[1], "athlete_id", "left").select(F.lit(name).alias("report"), "athlete_id", *[
+                    F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after")]), "refresh-counts"))
+            rows.drop("is_new").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "folder").parquet(path)
+        _note_loads(spark, store, reports_dir)
+    result = spark.createDataFrame([], "report string, athlete_id bigint, rows_before bigint, rows_after bigint")
+    for rows in changes:
+        result = result.unionByName(rows)
+    return result
