@@ -8,20 +8,18 @@ Each micro-batch writes folders named after its epoch:
 
 - ``versions/epoch=N``  each id's latest payload among those read, and the run it describes
   (null when it is not a loadable run)
-- ``splits/epoch=N``, ``zones/epoch=N``  laps and zone rows of these runs, and of earlier runs
-  whose responses have landed since
-- ``waiting_splits/epoch=N``, ``waiting_zones/epoch=N``  runs still without a response
+- ``splits/epoch=N``, ``zones/epoch=N``  the rows of the lap and zone responses among what it read
 - ``quarantine/epoch=N``  payloads and unreadable lines set aside, with reasons
 
 An epoch replayed after a failure overwrites its own folders, so a restart adds no duplicates.
-Readers take each id's version with the greatest arrival time, so the outcome does not depend
-on how the files are cut into micro-batches.
+Readers take each id's version with the greatest arrival time and join it to its laps and zones, so
+the outcome does not depend on how the files are cut into micro-batches, nor on whether a run or its
+responses land first. Every landed file is read once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +38,9 @@ from stridekit.sources.json_lines import CORRUPT, typed, written_schema
 
 RUN = "Run"
 UNREADABLE = "unreadable"
-CHILDREN = {"splits": ("activity_splits", schemas.SPLIT), "zones": ("activity_zones", schemas.ZONE)}
+# Each kind of child rows: where their responses land, the stored table, and how to get the rows.
+CHILDREN = {"splits": ("raw_laps", "activity_splits", P.normalize_laps),
+            "zones": ("raw_zones", "activity_zones", P.unpivot_zones)}
 
 
 @dataclass(frozen=True)
@@ -74,43 +74,25 @@ def set_aside(lines: DataFrame) -> DataFrame:
     return invalid.withColumn("line", F.lit(None).cast("string")).unionByName(unreadable).distinct()
 
 
-def write_children(spark: SparkSession, out: StreamOutput, epoch: int, table: str, runs: DataFrame,
-                   responses: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the child rows of ``runs`` (activity_id, athlete_id) and of the runs that waited for
-    a response before this epoch, then note which still wait."""
-    waiting = f"waiting_{table}"
-    last = next((e for e in range(epoch - 1, -1, -1) if path_exists(spark, out.path(waiting, e))), None)
-    if last is not None:
-        runs = runs.unionByName(spark.read.schema(runs.schema).parquet(out.path(waiting, last))).distinct()
-    mine = responses.join(runs.select("activity_id"), "activity_id", "left_semi")
-    columns = CHILDREN[table][1].fieldNames()
-    to_rows(mine).join(runs, "activity_id").select(*columns).write.mode("overwrite").parquet(
-        out.path(table, epoch))
-    runs.join(responses.select("activity_id"), "activity_id", "left_anti").write.mode(
-        "overwrite").parquet(out.path(waiting, epoch))
-
-
 def micro_batch_writer(batch_dir: str, store: TableStore, out: StreamOutput):
-    """The ``foreachBatch`` function: every write goes to the epoch's own folders. The response
-    tables in ``batch_dir`` are opened anew each time, so it sees what has landed since."""
+    """The ``foreachBatch`` function: every write goes to the epoch's own folders. Of earlier data it
+    only reads which ids are stored, and the geocodes."""
     def process(read: DataFrame, epoch: int) -> None:
         spark = read.sparkSession
-        lines = typed(read, schemas.RAW_ACTIVITY).persist()
+        read = read.persist()
         try:
+            lines = typed(read.where("activity is not null").select("activity.*"), schemas.RAW_ACTIVITY)
             set_aside(lines).write.mode("overwrite").parquet(out.path("quarantine", epoch))
             payloads = P.latest_payloads(lines.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)).drop("versions")
             fresh = without_stored_keys(payloads, store.read(spark, "activities"), ["id"],
                                         payloads.select("id"), payloads.count())
             described_runs(fresh, tables.raw_geocodes(spark, batch_dir)).write.mode("overwrite").parquet(
                 out.path("versions", epoch))
-            runs = spark.read.parquet(out.path("versions", epoch)).filter("run is not null").select(
-                F.col("id").alias("activity_id"), "run.athlete_id")
-            write_children(spark, out, epoch, "splits", runs, tables.raw_laps(spark, batch_dir),
-                           P.normalize_laps)
-            write_children(spark, out, epoch, "zones", runs, tables.raw_zones(spark, batch_dir),
-                           P.unpivot_zones)
+            for table, (source, _, to_rows) in CHILDREN.items():
+                to_rows(read.where(f"{source} is not null").select(f"{source}.*")).write.mode(
+                    "overwrite").parquet(out.path(table, epoch))
         finally:
-            lines.unpersist()
+            read.unpersist()
 
     return process
 
@@ -125,11 +107,12 @@ def current_runs(spark: SparkSession, out: StreamOutput) -> DataFrame:
 
 def current_children(spark: SparkSession, out: StreamOutput, table: str) -> DataFrame:
     """The split (``splits``) or zone (``zones``) rows of the stream's current runs."""
-    name, schema = CHILDREN[table]
+    name = CHILDREN[table][1]
+    columns = tables.STORED_SCHEMAS[name]
     if not path_exists(spark, out.path(table)):
-        return spark.createDataFrame([], schema)
-    ids = current_runs(spark, out).select(F.col("id").alias("activity_id"))
-    return (spark.read.parquet(out.path(table)).select(*schema.fieldNames()).join(ids, "activity_id", "left_semi")
+        return spark.createDataFrame([], columns)
+    runs = current_runs(spark, out).select(F.col("id").alias("activity_id"), "athlete_id")
+    return (spark.read.parquet(out.path(table)).join(runs, "activity_id").select(*columns.fieldNames())
             .dropDuplicates(schemas.TABLE_KEYS[name]))
 
 
@@ -147,16 +130,20 @@ def start_streaming_load(spark: SparkSession, landing_dir: str, batch_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Start the load over JSON-lines files landing in ``landing_dir``.
 
-    ``batch_dir`` is the folder where lap, zone and geocode responses land as tables; ids
-    already in ``store`` are not written again. With ``available_now`` the query reads
-    everything landed so far in bounded micro-batches and stops; otherwise it keeps running
-    and picks up files as they land.
+    ``batch_dir`` is the folder where lap, zone and geocode responses land as tables (folders of
+    files, which must exist); lap and zone responses are read as streams too, so late ones need no new activity. Ids
+    already in ``store`` are not written again. With ``available_now`` the query reads everything
+    landed so far in bounded micro-batches and stops; otherwise it keeps running and picks up
+    files as they land.
     """
-    reader = (spark.readStream.schema(written_schema(schemas.RAW_ACTIVITY))
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.json(landing_dir).writeStream
-              .foreachBatch(micro_batch_writer(batch_dir, store, StreamOutput(out_dir)))
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    lines = (spark.readStream.schema(written_schema(schemas.RAW_ACTIVITY)).options(**limit)
+             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).json(landing_dir))
+    landed = lines.select(F.struct("*").alias("activity"))
+    for source, _, _ in CHILDREN.values():
+        responses = (spark.readStream.schema(tables.STORED_SCHEMAS[source]).options(**limit)
+                     .parquet(tables.table_path(batch_dir, source)))
+        landed = landed.unionByName(responses.select(F.struct("*").alias(source)), allowMissingColumns=True)
+    writer = (landed.writeStream.foreachBatch(micro_batch_writer(batch_dir, store, StreamOutput(out_dir)))
               .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
