@@ -28,6 +28,47 @@ def test_pages_without_article_element():
     assert main_text("<div class='ad'>never closed<article>Text</article>") == "Text"
 
 
+LONG = [f"Paragraph {n} has quite some words in it, and then it goes on for a while. " * 4 for n in range(4)]
+
+
+def paragraphs(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def lines(*texts):
+    return "\n".join(text.strip() for text in texts)
+
+
+def test_elements_around_the_whole_page_are_not_left_out():
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ('<form id="page">', "</form>"),
+                       ('<div class="search">', "</div>"), ('<form><div class="widget">', "</div></form>")):
+        page = f'<body>{start}<ul class="menu"><li>Home</ul>{paragraphs(LONG)}<div class="ad">Buy</div>{end}'
+        assert main_text(page) == lines(*LONG), start
+    comments = '<div class="comments">' + paragraphs(LONG * 3) + "</div>"
+    assert main_text(paragraphs(LONG) + comments) == lines(*LONG)
+
+
+def test_open_paragraphs_and_items_end_as_in_browsers():
+    page = f'<p class="share">Share this{paragraphs(LONG)}<ul><li class="ad">Buy<li>One<li>Two</ul><p>End.'
+    assert main_text(page) == lines(*LONG, "One", "Two", "End.")
+    assert main_text(f'<p>Start <span class="ad">Buy <span>now</span> or</span> later{paragraphs(LONG)}'
+                     ) == lines("Start", "later", *LONG)
+
+
+def test_short_text_beside_adverts_stays():
+    advert = '<div class="ad">Buy now</div>'
+    assert main_text(f"<h1>News</h1>{advert}{paragraphs(LONG)}{advert * 3}<p>Bye.</p>") == lines("News", *LONG, "Bye.")
+    assert main_text(f'<article><h2 class="search-results">Found</h2>{paragraphs(LONG)}{advert * 3}<p>Bye.</p></article>'
+                     ) == lines("Found", *LONG, "Bye.")
+
+
+def test_links_and_teasers_are_no_text():
+    links = "".join(f'<div><a href="/{n}">Another page of this site with a long name {n}</a></div>' for n in range(9))
+    assert main_text(links + paragraphs(LONG) + links) == lines(*LONG)
+    teaser = "<aside><article><p>Read about something else</p></article></aside>"
+    assert main_text(f"<article>{paragraphs(LONG)}</article>{teaser}") == lines(*LONG)
+
+
 def test_columns_and_repeated_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "theirs"), (1, "<p>a</p>", "theirs"),
                                    (None, None, None)], "page_id long, html string, text string")
