@@ -5,7 +5,7 @@ Entries and weights are learned from labelled documents on top of a short hand-w
 Texts are folded before they are matched: letters of other scripts that look like Latin ones,
 digits and signs that stand in for letters, and characters that are not visible. One
 Aho-Corasick pass finds the longest entry at each word; phrases that contain an entry but
-are harmless are entries of weight 0, and so shadow the shorter one. The weights found are
+are harmless are entries of weight 0, matched as whole words, and so shadow the shorter one. The weights found are
 summed and normalised by the text's length.
 """
 
@@ -66,15 +66,19 @@ class Lexicon:
 
 
 def fold(text: str) -> str:
-    """Lower-case words between single blanks, look-alikes replaced."""
-    return f" {NOT_LETTERS.sub(' ', text.lower().translate(LOOKALIKES)).strip()} "
+    """Lower-case words, each with a blank on either side, look-alikes replaced."""
+    return f" {NOT_LETTERS.sub('  ', text.lower().translate(LOOKALIKES)).strip()} "
 
 
 @lru_cache(maxsize=4)
 def automaton(entries: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for begin, weight in entries:
-        found.add_word(f" {begin}", weight)
+        if " " in begin:  # a phrase, which must be there as a whole
+            for end in (" ", "s "):
+                found.add_word(f" {begin.replace(' ', '  ')}{end}", weight)
+        else:
+            found.add_word(f" {begin}", weight)
     found.make_automaton()
     return found
 
@@ -84,7 +88,7 @@ def weight_density(text: str | None, entries: tuple[tuple[str, float], ...]) ->
     short remark weighs more than in a long article, but many in an article weigh more still."""
     folded = fold(text or "")
     total = sum(weight for _, weight in automaton(entries).iter_long(folded))
-    return total / (folded.count(" ") + 19) ** 0.75
+    return total / (folded.count(" ") // 2 + 20) ** 0.75
 
 
 def density_column(entries: tuple[tuple[str, float], ...]):

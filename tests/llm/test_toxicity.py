@@ -15,7 +15,10 @@ def test_folding_and_harmless_phrases():
                       "What an IDIOT he is"):
         assert toxicity.weight_density(disguised, entries) == plain
     assert toxicity.weight_density("What a trash can it is", entries) == 0
+    assert toxicity.weight_density("What trash cans they are", entries) == 0
     assert toxicity.weight_density("What utter trash it is", entries) == plain
+    assert toxicity.weight_density("You trash cannot read", entries) > 0
+    assert toxicity.weight_density("a trash can, idiot!", entries) > 0
     assert toxicity.weight_density(None, entries) == toxicity.weight_density("", entries) == 0
 
 
