@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Rows of each side that meet in one task.
 BLOCK_CANDIDATES, BLOCK_QUERIES = 4_096, 65_536
+#: Queries of a cell that are searched at once, which bounds a task's memory.
+QUERY_SLICE = 2_048
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -65,7 +67,12 @@ def search_cells(candidates: DataFrame, queries: DataFrame, sizes: dict[int, int
              .where(blocks[F.col("list")].isNotNull())
              .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("list")] - 1))))
     cell = ("list", "block", "group")
-    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(search, schema)
+
+    def in_slices(candidates: pa.Table, queries: pa.Table) -> pa.Table:
+        return pa.concat_tables([search(candidates, queries.slice(at, QUERY_SLICE))
+                                 for at in range(0, max(len(queries), 1), QUERY_SLICE)])
+
+    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(in_slices, schema)
 
 
 def best_overall(found: DataFrame, k: int) -> DataFrame:

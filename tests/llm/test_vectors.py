@@ -1,11 +1,14 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from stridekit.llm.neighbours import embedding_neighbours, nearest_neighbours
-from stridekit.llm.top_products import quantised_products, top_products
+from stridekit.llm.neighbours import adaptive_scan, embedding_neighbours, nearest_neighbours
+from stridekit.llm.top_products import largest_products, quantised_products, top_products
+from stridekit.llm.vectors import BLOCK_CANDIDATES, QUERY_SLICE
+from stridekit.session import scratch_path
 
 SCHEMA = "vec_id long, embedding array<float>, vector string, list int"
 
@@ -66,6 +69,26 @@ def test_neighbours_reach_recall(spark, name):
     assert all(abs(r.score - exact[r.query_id, r.vec_id]) < 1e-12 for r in hits)
 
 
+def test_infinite_components_take_no_part_in_quantised_search(spark):
+    rows = [(20 * n, [0.5, n / 64], "theirs", 1) for n in range(5)] + [(7, [float("inf"), 0.0], "", 1), (8, None, "", 1)]
+    folder = scratch_path(spark, "embeddings")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(folder, "embeddings.parquet"))
+    found = quantised_products(spark, folder).collect()
+    assert len(found) == 20 and {r.vec_id for r in found} == {20 * n for n in range(5)}
+
+
+def test_a_full_cell_needs_bounded_memory():
+    """Queries of a cell are searched in slices, whose number doesn't change what is found."""
+    rng = np.random.default_rng(4)
+    sides = [(np.arange(n), rng.normal(size=(n, 64))) for n in (BLOCK_CANDIDATES, QUERY_SLICE)]
+    tracemalloc.start()
+    largest_products(*sides, np.eye(64), 30, 20, np.full(QUERY_SLICE, -np.inf))
+    adaptive_scan(*sides, np.linalg.qr(rng.normal(size=(65, 65)))[0], 20.0, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+
+
 def test_small_clusters_get_all_neighbours(spark):
     sizes = [250] * 8 + [8] * 3
     x = np.repeat(np.eye(len(sizes)), sizes, axis=0)
