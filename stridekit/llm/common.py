@@ -44,6 +44,24 @@ def joinable(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+#: Keys with more than this share of all rows are looked up in a broadcast table instead of being
+#: brought together; there can't be more of them than its inverse.
+HOT_SHARE = 0.001
+
+
+def with_labels(rows: DataFrame, labels: DataFrame, total: Column | int, spread: Column) -> DataFrame:
+    """``rows`` (key, ...) with the ``label`` of their key, null without one, also if a few keys have
+    most rows. ``labels`` (key, label, size), which is read twice, has one row for each key and its
+    number of rows, of ``total`` in all. Rows that have their label early are then dealt to tasks by
+    ``spread``, of the key's type."""
+    hot = labels.where(F.col("size") > HOT_SHARE * total).select(F.col("key").alias("hot_key"), F.col("label").alias("hot"))
+    early = rows.join(F.broadcast(hot), F.col("key") == F.col("hot_key"), "left")
+    dealt = early.withColumn("dealt", F.when(F.col("hot").isNull(), F.col("key")).otherwise(spread))
+    late = labels.select(F.col("key").alias("dealt"), F.col("label").alias("late"))
+    return dealt.join(late, "dealt", "left").select(
+        *rows.columns, F.coalesce("hot", "late").alias("label"))
+
+
 def uniform(*key: Column | str) -> Column:
     """A number in (0, 1) that depends only on ``key``: the top 53 bits of its hash."""
     return (F.shiftrightunsigned(F.xxhash64(*key), 11) + F.lit(0.5)) * F.lit(2.0 ** -53)

@@ -14,14 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.common import read
+from stridekit.llm.common import read, with_labels
 from stridekit.session import scratch_path
 from stridekit.sources.files import stage
 
-#: Texts with more than this share of all rows are looked up in a broadcast table instead of being
-#: brought together; there can't be more of them than its inverse.
-HOT_SHARE = 0.001
-
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text in which every stretch of white space counts as one blank; null is empty."""
@@ -76,17 +72,13 @@ def label_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     first = index.read().hint("merge").withColumnRenamed("keep_id", "first_id")
     # A text that stands only once and is new needs no label.
     labels = stage(index.spark, groups.join(first, "digest").where("group_size > 1 or not first_id <=> keep_id")
-                   .select("digest", F.struct("first_id", "group_size").alias("label")), "labels")
-    total = groups.agg(F.sum("group_size")).scalar()
-    hot = labels.where(F.col("label.group_size") > HOT_SHARE * total).select(
-        F.col("digest").alias("hot_digest"), F.col("label").alias("hot"))
-    # Rows that have their label get a key of their own, so that they spread over all tasks.
-    spread = F.when(F.col("hot").isNull(), F.col("digest")).otherwise(F.unhex(F.hex(F.xxhash64("row.doc_id"))))
-    found = (rows.join(F.broadcast(hot), F.col("digest") == F.col("hot_digest"), "left")
-             .withColumn("key", spread).join(labels.withColumnRenamed("digest", "key"), "key", "left"))
-    label, doc_id = F.coalesce("hot", "label"), F.col("row.doc_id")
+                   .select(F.col("digest").alias("key"), F.struct("first_id", "group_size").alias("label"),
+                           F.col("group_size").alias("size")), "labels")
+    found = with_labels(rows.withColumnRenamed("digest", "key"), labels, groups.agg(F.sum("group_size")).scalar(),
+                        F.unhex(F.hex(F.xxhash64("row.doc_id"))))
+    label, doc_id = F.col("label"), F.col("row.doc_id")
     keep_id = F.when(label.isNull(), doc_id).otherwise(label["first_id"])
-    return found.select("row.*", F.col("digest").alias("text_sha256"), keep_id.alias("keep_id"),
+    return found.select("row.*", F.col("key").alias("text_sha256"), keep_id.alias("keep_id"),
                         F.coalesce(label["group_size"], F.lit(1)).alias("group_size"),
                         doc_id.eqNullSafe(keep_id).alias("kept"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from stridekit.llm.common import joinable, read, staged
+from stridekit.llm.common import joinable, read, staged, with_labels
 from stridekit.llm.shingles import mixed, shingle_sets, slices
 
 #: Documents with a shingle from which it is indexed in combinations of two, and of three.
@@ -72,8 +72,9 @@ def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(len(s), int(node)) for _, s, node in sets_of(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array([n for n, _ in found], pa.int64()),
-             pa.array([node for _, node in found], pa.int64())], ["doc_id", "n_shingles", "node"])
+            [batch.column("doc_id").cast(pa.int64()), batch.column("text_key"),
+             pa.array([n for n, _ in found], pa.int64()), pa.array([node for _, node in found], pa.int64())],
+            ["doc_id", "text_key", "n_shingles", "node"])
 
 
 def dealt(sets: Iterator[tuple[np.ndarray, np.ndarray]], parts: int, dtype: np.dtype
@@ -344,35 +345,57 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
-
-    Words stand between ASCII white space, A-Z equal a-z. ``n_shingles`` counts different ones; a
-    text of fewer than five words has one of them all. ``component_id`` is the smallest doc_id
-    that can be reached by links. A null or empty text has no shingles, links with nothing, and
-    is a component of its own. Rows that repeat a doc_id are treated as documents of their own.
-    """
+def placed_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, part) for every row of ``docs`` (doc_id, text). Linked rows have
+    the same part; it is null for texts without shingles."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     texts = docs.select("text").where("text is not null")
-    listed = staged(docs.mapInArrow(nodes, "doc_id long, n_shingles long, node long"))
+    listed = staged(docs.withColumn("text_key", F.xxhash64("text"))
+                    .mapInArrow(nodes, "doc_id long, text_key long, n_shingles long, node long"))
     parts = (listed.agg(F.sum("n_shingles")).first()[0] or 0) // COUNTED + 1
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(texts, parts))
     pairs = staged(rare_pairs(texts, shared, parts))
     placed = regions(texts, shared)
     roots = components(compared(pairs, docs, listed).unionAll(region_links(placed, docs, listed)))
+    return listed.join(roots, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("part"))
+
 
-    placed = listed.join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("part"))
-    least = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "part", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+def link_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+
+    Words stand between ASCII white space, A-Z equal a-z. ``n_shingles`` counts different ones; a
+    text of fewer than five words has one of them all. ``component_id`` is the smallest doc_id
+    that can be reached by links. A null or empty text has no shingles, links with nothing, and
+    is a component of its own. Rows that repeat a doc_id are treated as documents of their own.
+    """
+    placed = staged(placed_documents(docs).select("doc_id", "n_shingles", F.col("part").alias("key")))
+    least = placed.where("key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("label"), F.count("*").alias("size"))
+    return with_labels(placed, least, placed.agg(F.count("*")).scalar(), F.xxhash64("doc_id")).select(
+        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest doc_id. Rows without a
-    doc_id stay."""
-    copies = link_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """``docs`` with one row of each component: that with the smallest doc_id, and of several texts
+    with this doc_id any one. Rows without a doc_id stay, and so do those without words."""
+    placed = staged(placed_documents(docs).where("part is not null and doc_id is not null"))
+    row = ["doc_id", "text_key"]
+    stay = staged(placed.groupBy("part", *row).agg(F.count("*").alias("rows")).groupBy("part").agg(
+        F.min(F.struct(*row, "rows")).alias("first")).select("first.*"))
+    copies = placed.join(stay, row, "left_anti").select(*row).distinct()
+
+    def without(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        others = others.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"))
+        return rows.join(others, (rows["doc_id"] == F.col("other_id"))
+                         & (F.xxhash64(rows["text"]) == F.col("other_key")), how)
+
+    kept = without(docs, copies, "left_anti")
+    repeated = stay.where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    return without(kept, repeated, "left_anti").unionAll(
+        without(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,13 @@ def test_documents_and_empty_table(spark):
     want = plain_components([(r.doc_id, r.text) for r in docs.collect()])
     assert sorted(tuple(r) for r in link_documents(docs).collect()) == want
     assert link_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_a_doc_id(spark):
+    other = "something else entirely that nobody has written before"
+    copy = "the quick brown fox jumps over the lazy dog and runs away"
+    rows = [(1, copy), (5, copy), (5, other), (7, other + " today and tomorrow or later"),
+            (7, other + " today and tomorrow or later"), (8, None), (8, ""), (None, copy), (None, None)]
+    docs = spark.createDataFrame([(*r, "theirs", 1, 1) for r in rows], SCHEMA)
+    kept = sorted(((r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([rows[0], *rows[2:4], *rows[5:]], key=str)
