@@ -167,10 +167,11 @@ def ranked_draw(scored: DataFrame, *, percent: int = 10, least_words: int = LEAS
     the highest scores are drawn, ties in the order of doc_id, null last. The order comes from one
     sort over all machines: a row's rank is its place in its part plus the sizes of the parts before.
     """
-    row = F.col("row")
+    spark, row = scored.sparkSession, F.col("row")
     fit = row["n_words"] >= least_words
-    ordered = stage(scored.sparkSession, scored.select(F.struct("*").alias("row"))
-                    .orderBy(fit.desc(), row["score"].desc(), row["doc_id"].asc_nulls_last())
+    # Sorting reads its input twice, the first time to learn where to cut it.
+    rows = stage(spark, scored.select(F.struct("*").alias("row")), "scored")
+    ordered = stage(spark, rows.orderBy(fit.desc(), row["score"].desc(), row["doc_id"].asc_nulls_last())
                     .withColumn("place", F.monotonically_increasing_id()), "ranked-draw")
     part = F.shiftright("place", 33)
     sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("size"), F.count_if(fit).alias("fit"))
