@@ -6,19 +6,22 @@ longer lines any one quarter of the remaining words may vary as well, so a line
 from another in a name or a short phrase has the same template. Long lines are also cut into
 passages, at places that depend only on the words nearby, and each passage is parsed like a line:
 it has the same templates wherever it stands. The first document with a template keeps its text;
-the others lose theirs.
+the others lose theirs. Copies of whole documents are left alone, and no text goes because a copy
+has it, for the copy may go later.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructType
 
-from stridekit.llm.common import read
+from stridekit.llm.common import joinable, read, staged, with_labels
 from stridekit.llm.shingles import mixed, slices, stretch_hashes, text_buffer, word_hashes
 
 #: Lines with fewer words also recur by chance. They go only if this share of all texts has them,
@@ -37,14 +40,33 @@ FAR, NEAR = 24, 8
 #: A document that has this share of its text, and of that of one earlier document, in common with
 #: it is a copy, which is for the removal of whole documents to judge, and stays as it is.
 COPY_SHARE = 0.8
+#: Bits of the filter that keeps most keys without a match out of the second shuffle (16 MB). With
+#: very many recurring keys it lets more of the others pass, which changes no result.
+FILTER_BITS = 2 ** 27
+#: The most copies, or keys that copies have first, that are broadcast (two numbers each).
+BROADCAST_ROWS = 1_000_000
+
+
+def template_keys(wanted: np.ndarray | None = None) -> Callable[..., Column]:
+    """A function for the hashes of the templates of a text's lines and passages, and the bytes where
+    these lie. ``short`` is 1 where a text has a line of few words for the first time, and 0
+    elsewhere. ``wanted``, if given, is a filter that leaves out keys."""
+    @F.arrow_udf(ArrayType(StructType().add("begin", IntegerType()).add("end", IntegerType())
+                           .add("key", LongType()).add("short", IntegerType())))
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([text_keys(part, wanted) for part in slices(texts)])
+
+    return keys
 
 
-@F.arrow_udf(ArrayType(StructType().add("begin", IntegerType()).add("end", IntegerType())
-                       .add("key", LongType()).add("short", IntegerType())))
-def template_keys(texts: pa.Array) -> pa.Array:
-    """Hashes of the templates of a text's lines and passages, and the bytes where these lie.
-    ``short`` is 1 where a text has a line of few words for the first time, and 0 elsewhere."""
-    return pa.concat_arrays([text_keys(part) for part in slices(texts)])
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """One bit for each of ``FILTER_BITS`` values of a key's last bits, in words of 64."""
+    place = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
 
 
 def passage_starts(word: np.ndarray, line: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -69,7 +91,7 @@ def passage_starts(word: np.ndarray, line: np.ndarray, stop: np.ndarray) -> np.n
     return start
 
 
-def text_keys(texts: pa.Array) -> pa.Array:
+def text_keys(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.Array:
     data, limits = text_buffer(texts)
     word, begin, end = word_hashes(data, limits)
     fields = np.concatenate([[0], np.cumsum(FIELD[data])])
@@ -110,6 +132,10 @@ def text_keys(texts: pa.Array) -> pa.Array:
     once = np.zeros(len(piece), np.int32)
     once[by_key] = 1
     once[by_key[1:][again]] = 0
+    if wanted is not None:
+        low = key & np.uint64(FILTER_BITS - 1)
+        passed = (wanted.view(np.uint64)[low >> np.uint64(6)] >> (low & np.uint64(63)) & np.uint64(1)).astype(bool)
+        piece, key, owner, once = piece[passed], key[passed], owner[passed], once[passed]
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(
         [(begin[first[piece]] - limits[owner]).astype(np.int32),
@@ -152,48 +178,72 @@ def copied(size: int, spans: list[tuple[int, int, int, int]]) -> bool:
     return any(both >= COPY_SHARE * (size + sizes[first] - both) for first, both in shared.items())
 
 
+@F.arrow_udf(BooleanType())
+def is_copy(sizes: pa.Array, shared: pa.Array) -> pa.Array:
+    """Whether each text of that many bytes is a copy, given what it shares with earlier ones."""
+    return pa.array([copied(size, sorted(tuple(s.values()) for s in own))
+                     for size, own in zip(sizes.to_pylist(), shared.to_pylist())], pa.bool_())
+
+
 @F.arrow_udf(StructType().add("text", BinaryType()).add("lines", IntegerType()))
 def shortened(texts: pa.Array, gone: pa.Array) -> pa.Array:
-    """Each text without the spans in ``gone``, and how many lines that changes; null for copies."""
+    """Each text without the spans in ``gone``, and how many lines that changes."""
     ends = np.cumsum(pc.fill_null(pc.list_value_length(gone), 0).to_numpy(zero_copy_only=False))
     spans = list(zip(*(part.to_numpy(zero_copy_only=False).tolist() for part in gone.flatten().flatten())))
-
-    def result(text: bytes | None, own: list[tuple[int, int, int, int]]) -> dict | None:
-        if text is None or copied(len(text), own):
-            return None
-        return dict(zip(("text", "lines"), without_spans(text, own)))
-
-    return pa.array([result(text, sorted(spans[a:b]))
+    return pa.array([text and dict(zip(("text", "lines"), without_spans(text, sorted(spans[a:b]))))
                      for text, a, b in zip(texts.to_pylist(), [0, *ends], ends)],
                     pa.struct([("text", pa.binary()), ("lines", pa.int32())]))
 
 
-def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None) -> DataFrame:
+def recurring_spans(docs: DataFrame, short_share: float) -> DataFrame:
+    """(text_key, gone) for the texts that lose something, with the bytes (begin, end) that go."""
+    def keys(*columns: str, wanted: np.ndarray | None = None) -> DataFrame:
+        return (docs.where("text is not null")
+                .select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"), text_key(),
+                        F.octet_length("text").alias("size"), F.inline(template_keys(wanted)("text")))
+                .select("key", "place", *columns))
+
+    common = max(SHORT_TEXTS, short_share * docs.count())
+    recurs = (F.col("first") < F.col("last")) & ((F.col("texts") == 0) | (F.col("texts") >= common))
+    ends = [F.min("place").alias("first"), F.max("place").alias("last"), F.sum("short").alias("texts")]
+    wanted = key_filter(keys("short").groupBy("key").agg(*ends).where(recurs))
+    # All holders of a key pass the filter or none does, so what recurs is settled among them.
+    holders = staged(keys("short", "text_key", "size", "begin", "end", wanted=wanted))
+    first = staged(holders.groupBy("key").agg(*ends, F.count("*").alias("size"), F.min(
+        F.struct("place", "size", "text_key")).alias("label")).where(recurs).select("key", "size", "label"))
+    later = staged(with_labels(holders, first, holders.count(), F.xxhash64("text_key", "begin"))
+                   .where("place > label.place"))
+    copies = joinable(staged(later.groupBy("text_key").agg(F.first("size").alias("size"), F.collect_set(F.struct(
+        "begin", "end", F.col("label.place").alias("first"), F.col("label.size").alias("first_size"))).alias("shared"))
+        .where(is_copy("size", "shared")).select(F.col("text_key").alias("copy"))), BROADCAST_ROWS)
+    originals = later.join(copies, F.col("text_key") == F.col("copy"), "left_anti")
+    # Where a copy has a key first, the first of the others keeps the text.
+    keepers = joinable(staged(originals.join(copies, F.col("label.text_key") == F.col("copy"), "left_semi")
+                              .groupBy("key").agg(F.min("place").alias("keeper"))
+                              .withColumnRenamed("key", "kept_key")), BROADCAST_ROWS)
+    return (originals.join(keepers, (F.col("key") == F.col("kept_key")) & (F.col("place") == F.col("keeper")), "left_anti")
+            .groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("gone")))
+
+
+def text_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("text_key")
+
+
+def drop_recurring_lines(docs: DataFrame, *, dropped_column: str | None = None,
+                         short_share: float = SHORT_SHARE) -> DataFrame:
     """``docs`` without the lines and passages whose template an earlier document has.
 
     Documents are ordered by doc_id, null last; rows with the same doc_id are one document, and
-    text that recurs only within it stays. So do lines of few words that are not common. Other
-    lines keep their order and their blanks. Null and empty texts stay as they are, and so do
-    copies of one earlier document (see ``COPY_SHARE``); a document made of several others' text
-    may lose all of it. ``dropped_column``, if named, gets the number of lines taken out as a
-    whole or in part and replaces a column of that name.
+    text that recurs only within it stays. So do lines of few words, unless ``short_share`` of all
+    texts have them. Other lines keep their order and their blanks. Null and empty texts stay as
+    they are, and so do copies of one earlier document (see ``COPY_SHARE``); a document made of
+    several others' text may lose all of it. ``dropped_column``, if named, gets the number of lines
+    taken out as a whole or in part and replaces a column of that name.
     """
     kept = docs.drop(dropped_column) if dropped_column else docs
-    key = F.xxhash64("doc_id", "text").alias("text_key")
-    keys = (docs.where("text is not null")
-            .select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place"), key,
-                    F.octet_length("text").alias("size"), F.inline(template_keys("text"))))
-    common = max(SHORT_TEXTS, SHORT_SHARE * docs.count())
-    recurring = (keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                         F.min_by("size", "place").alias("first_size"),
-                                         F.sum("short").alias("texts"))
-                 .where((F.col("first") < F.col("last")) & ((F.col("texts") == 0) | (F.col("texts") >= common)))
-                 .select("key", "first", "first_size"))
-    later = (keys.join(recurring, "key").where("place > first")
-             .groupBy("text_key").agg(F.collect_set(F.struct("begin", "end", "first", "first_size"))
-                                      .alias("gone")))
     text = F.col("row")["text"]
-    changed = kept.select(F.struct("*").alias("row"), key).join(later, "text_key", "left").select(
+    changed = kept.select(F.struct("*").alias("row"), text_key()).join(
+        recurring_spans(docs, short_share), "text_key", "left").select(
         "row", shortened(F.when(F.col("gone").isNotNull(), text.cast("binary")), "gone").alias("new"))
     return changed.select(
         *[F.coalesce(F.col("new.text").cast("string"), text).alias("text") if c == "text"

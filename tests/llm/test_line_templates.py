@@ -87,3 +87,12 @@ def test_no_long_line_remains_in_two_partly_equal_documents(spark):
             assert all(word in rest for word in r.text.split())
         else:
             assert r.text == before[r.doc_id]
+
+
+def test_a_passage_stays_if_only_a_copy_had_it_before(spark):
+    base = "\n".join(own(n, 40) for n in range(10, 20))
+    passage = own(30, 45)
+    texts = {1: base, 2: base + "\n" + passage, 3: own(31) + "\n" + passage, 4: own(32) + "\n" + passage}
+    docs = spark.createDataFrame([(i, t, "k", 1, None) for i, t in texts.items()], SCHEMA)
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert rows == texts | {4: own(32)}
