@@ -15,8 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Checkpoints go once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
