@@ -1,11 +1,15 @@
 """Personal data in documents, and the terms that give it away.
 
 E-mail and IP addresses, payment cards and phone numbers are recognised by their form. Hiding
-them is not always enough: a name or nickname that only ever stands beside one address still
+them is not always enough: a name or nickname that only ever occurs with one address still
 reveals it. How much a term tells about such an entity is estimated from all documents as their
 pointwise mutual information, relative to the information of the entity itself: 1 if the term
 occurs with nobody else, 0 if it is independent. Terms above a threshold are hidden as well.
 
+One text alone says nothing about its words: any rare word in it occurs with the entity only. So a
+term needs two texts that are no copies of each other, or an address that spells it, as
+``jzorgle@...`` spells Zorgle; the address then counts as a text of its own.
+
 Only built-in functions are used.
 """
 
@@ -30,11 +34,9 @@ KINDS = {
 TERM = "term"
 IP_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 
-#: Characters on either side of an entity in which terms are looked for, and what a term is.
-CONTEXT_CHARS = 80
 WORD = r"(?<!\p{L})\p{L}{3,40}(?!\p{L})"
-#: A term must stand beside an entity in so many different contexts, and tell so much about it.
-LEAST_CONTEXTS, DISCLOSURE = 3, 0.9
+#: The share of an entity's information that a term must tell.
+DISCLOSURE = 0.9
 BROADCAST_TERMS = 500_000
 
 
@@ -113,63 +115,117 @@ def entities(text: Column) -> Column:
     return F.concat(*[of_kind(kind, *how) for kind, how in KINDS.items()])
 
 
-def revealing_terms(texts: DataFrame, found: DataFrame, least_contexts: int, disclosure: float
-                    ) -> DataFrame:
+def sketch(text: Column) -> Column:
+    """Three hashes of runs of five words, nearly always equal in near copies and different in others.
+    Addresses aside, since texts that share one need not be copies."""
+    def least(hashes: Column, mask: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask).cast("long"))))
+
+    words = F.split(F.lower(F.regexp_replace(text, KINDS["email"][1], " ")), r"[^\p{L}]+")
+    runs = bound(words, lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))),
+                                              lambda i: F.xxhash64(F.slice(w, i, 5))))
+    return bound(runs, lambda hashes: F.struct(least(hashes, 0).alias("first"), least(hashes, 1 << 61).alias(
+        "second"), least(hashes, 1 << 62).alias("third")))
+
+
+def copies_only() -> Column:
+    """Aggregate: whether the texts of a group are copies of one another, by their ``sketch``."""
+    return ((F.min("sketch.first") == F.max("sketch.first")) | (F.min("sketch.second") == F.max("sketch.second"))
+            | (F.min("sketch.third") == F.max("sketch.third")))
+
+
+def surroundings(text: Column, spans: Column) -> Column:
+    """For each entity the text around it, up to the next entity on either side."""
+    def around(ordered: Column) -> Column:
+        def between(begin: Column, end: Column) -> Column:
+            return F.substring(text, begin + 1, F.greatest(end - begin, F.lit(0)))
+
+        return F.transform(ordered, lambda s, i: F.struct(s["value"].alias("value"), F.concat_ws(
+            " ", between(F.when(i > 0, F.get(ordered, i - 1)["end"]).otherwise(0), s["begin"]),
+            between(s["end"], F.coalesce(F.get(ordered, i + 1)["begin"], F.length(text)))).alias("around")))
+
+    return bound(F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["begin"].alias("begin"), s["end"].alias("end"), s["value"].alias("value")))), around)
+
+
+def spells(value: Column, term: Column) -> Column:
+    """Whether a name in an e-mail address begins or ends with ``term``."""
+    names = F.split(F.lower(F.substring_index(value, "@", 1)), r"[^\p{L}]+")
+    return value.contains("@") & F.exists(names, lambda n: n.startswith(term) | n.endswith(term))
+
+
+def documents_with(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """(term, documents): how many of ``texts`` (text) hold each of ``terms`` (term)."""
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    return (texts.select(F.explode(words).alias("term")).join(joinable(terms, BROADCAST_TERMS), "term")
+            .groupBy("term").agg(F.count("*").alias("documents")))
+
+
+def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
     """(value, term) for each term that reveals an entity, from all ``texts`` (text) and the rows
-    among them that hold entities, ``found`` (text, spans). Repeated contexts count once."""
-    contexts = found.select("text", F.explode("spans").alias("span")).select(
-        "span.value", F.concat_ws(
-            " ", F.substring("text", F.greatest(F.col("span.begin") - CONTEXT_CHARS, F.lit(0)) + 1,
-                             F.least(F.col("span.begin"), F.lit(CONTEXT_CHARS))),
-            F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT_CHARS))).alias("context")).distinct()
+    among them that hold entities, ``found`` (row_id, text, spans, sketch).
+
+    Each word of a text counts for the nearest entity on either side. Estimates allow for small
+    numbers: every term is taken to have one more text, without the entity. Unless the address spells
+    the term, copies of a text count once for it and each against it, so that a much copied text isn't
+    torn apart.
+    """
     total = F.lit(float(max(texts.count(), 2)))
-    holders = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"])))
+    holders = found.select("sketch", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"])))
                            .alias("value")).groupBy("value").agg(
-        F.greatest(F.ln(total / F.count("*")), F.lit(1e-9)).alias("information"))
-
-    def tells(uses: str) -> Column:
-        """Whether a term with so many uses tells enough about the entity."""
-        return 1 - F.ln(F.greatest(F.col(uses) / F.col("together"), F.lit(1.0))) / F.col("information") \
-            >= disclosure
-
-    together = (contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("context"), F.lit(WORD), F.lit(0)))).alias("term"))
-        .groupBy("value", "term").agg(F.count("*").alias("together")))
-    # Words that stand beside many entities are settled before all texts are searched for the rest.
-    beside = staged(together.where(F.col("together") >= least_contexts)
-                    .join(together.groupBy("term").agg(F.sum("together").alias("contexts")), "term")
-                    .join(holders, "value").where(tells("contexts")))
-    known = joinable(staged(beside.select("term").distinct()), BROADCAST_TERMS)
-    used = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-            .join(known, "term").groupBy("term").agg(F.count("*").alias("documents")))
-    return beside.join(used, "term").where(tells("documents")).select("value", "term")
-
-
-def find_personal_data(docs: DataFrame, *, least_contexts: int = LEAST_CONTEXTS,
-                       disclosure: float = DISCLOSURE, column: str = "personal_data") -> DataFrame:
+        F.greatest(F.ln(total / F.count("*")), F.lit(1e-9)).alias("information"),
+        (~copies_only()).alias("repeated"))
+    around = (found.select("row_id", "sketch", F.explode(surroundings(F.col("text"), F.col("spans"))).alias("s"))
+              .select("row_id", "sketch", "s.*").join(holders, "value"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(WORD), F.lit(0)))
+    together = (around.select("row_id", "value", "information", "sketch", F.explode(F.filter(
+        words, lambda w: F.col("repeated") | spells(F.col("value"), w))).alias("term"))
+        .groupBy("row_id", "value", "information", "term").agg(F.first("sketch").alias("sketch"))
+        .groupBy("value", "information", "term").agg(
+            F.count("*").alias("rows"), F.count_distinct("sketch.first").alias("originals"),
+            copies_only().alias("copies"))
+        .withColumn("spelled", spells(F.col("value"), F.col("term")).cast("int"))
+        .where(~F.col("copies") | (F.col("spelled") == 1))
+        .withColumn("together", F.when(F.col("spelled") == 1, F.col("rows")).otherwise(F.col("originals")))
+        .select("value", "information", "term", "spelled", "together"))
+
+    def telling(pairs: DataFrame, among: DataFrame) -> DataFrame:
+        """The pairs whose term tells enough about the entity if only ``among`` hold it."""
+        used = documents_with(staged(pairs.select("term").distinct()), among)
+        odds = (F.col("documents") + F.col("spelled") + 1) / (F.col("together") + F.col("spelled"))
+        return pairs.join(used, "term").where(
+            1 - F.ln(F.greatest(odds, F.lit(1.0))) / F.col("information") >= disclosure).drop("documents")
+
+    # The few texts with entities settle most words before all texts are searched for the rest.
+    return telling(staged(telling(staged(together), found)), texts).select("value", "term")
+
+
+def find_personal_data(docs: DataFrame, *, disclosure: float = DISCLOSURE,
+                       column: str = "personal_data") -> DataFrame:
     """``docs`` with an array of (kind, begin, end, value) that replaces a column of that name:
     the kinds in the order of ``KINDS``, then revealing terms, each by place.
 
-    A term is marked wherever it stands in a document that holds the entity it reveals. Null and
-    empty texts hold nothing. Equal texts get equal spans.
+    A term is marked wherever it stands in a document that holds the entity it reveals, except within
+    e-mail addresses. Null and empty texts hold nothing. Equal texts get equal spans. With a
+    ``disclosure`` above 1 no term is marked.
     """
     rows = staged(docs.drop(column).select(
         F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-        .select("row", entities(F.col("text")).alias("spans")).where(F.size("spans") > 0))
+        .select("row", "text", entities(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+        .select(F.monotonically_increasing_id().alias("row_id"), "row", "spans", sketch(F.col("text")).alias("sketch")))
     text = F.coalesce("row.text", F.lit(""))
-    found = rows.select(text.alias("text"), "spans")
-    terms = revealing_terms(docs.select(F.coalesce("text", F.lit("")).alias("text")), found,
-                            least_contexts, disclosure)
+    found = rows.select("row_id", text.alias("text"), "spans", "sketch")
+    terms = revealing_terms(docs.select(F.coalesce("text", F.lit("")).alias("text")), found, disclosure)
     keyed = rows.withColumn("text_key", F.sha2(text, 256))
     by_text = (keyed.select("text_key", F.explode(F.array_distinct(
         F.transform("spans", lambda s: s["value"]))).alias("value")).distinct()
         .join(terms, "value").groupBy("text_key").agg(F.collect_set("term").alias("terms")))
-    # Terms are letters only, so they need no escaping.
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort("terms"), "|"),
+    # Terms are letters only, so they need no escaping. Addresses are matched first, to be left out.
+    pattern = F.concat(F.lit(rf"(?iu){KINDS['email'][1]}|(?<!\p{{L}})(?:"), F.array_join(F.array_sort("terms"), "|"),
                        F.lit(r")(?!\p{L})"))
     marked = keyed.join(by_text, "text_key", "left").select("row.*", F.when(
-        F.col("terms").isNull(), F.col("spans")).otherwise(
-        F.concat("spans", located(text, pattern, TERM))).alias(column))
+        F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", F.filter(
+            located(text, pattern, TERM), lambda s: ~s["value"].contains("@")))).alias(column))
     clean = docs.drop(column).select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     nothing = F.expr("cast(array() as array<struct<kind:string,begin:int,end:int,value:string>>)")
     return (clean.where(F.size(entities(F.col("text"))) == 0).select("row.*", nothing.alias(column))

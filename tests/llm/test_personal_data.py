@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def test_entities_equal_a_plain_search(spark):
              "7" * 30_000 + " " + "1 " * 20_000, "a" * 50_000 + "@b.example.org 👩 x@y.example.org",
              "p@q.example.org " * 3_000]
     docs = spark.createDataFrame([(i, t, "theirs", "t") for i, t in enumerate(texts)], SCHEMA)
-    for r in find_personal_data(docs, least_contexts=10 ** 9).collect():
+    for r in find_personal_data(docs, disclosure=2.0).collect():
         assert [(s.kind, s.begin, s.end) for s in r.personal_data] == plain_spans(texts[r.doc_id]), r.doc_id
         assert all(texts[r.doc_id][s.begin:s.end] == s.value for s in r.personal_data)
     assert find_personal_data(docs.limit(0)).count() == 0
@@ -54,6 +55,34 @@ def test_terms_that_reveal_an_entity(spark):
     assert text == "Please ask [term] at home or write to [email]"
 
 
+def test_planted_names_are_found_and_other_words_stay(spark):
+    # Names, addresses and numbers are made up for the test.
+    rng = random.Random(5)
+    common = [f"{a}{b}" for a in ("ba", "de", "ki", "lo", "mu") for b in ("ran", "sel", "tip", "vok", "wun", "zed")]
+
+    def prose(n):
+        rare = "".join(rng.choices("abcdefghij", k=9))
+        return " ".join([*rng.choices(common, k=n), rare, *rng.choices(common, k=n)])
+
+    one = f"Quennelby {prose(60)} bquennelby@mail.example.org"
+    letter = f"{prose(80)} call +44 20 7946 0958 {prose(80)}"
+    planted = {
+        0: (one, {"Quennelby"}),                                               # spelled by the address, one text
+        1: (f"Ostrava {prose(90)} +1 202 555 0143 {prose(9)}", {"Ostrava"}),   # two texts, far from the number
+        2: (f"{prose(30)} ostrava {prose(70)} +1 202 555 0143", {"ostrava"}),
+        3: (f"{prose(50)} 10.20.30.40 {prose(50)}", set()),                    # one text says nothing of its words
+        4: (letter, set()), 5: (letter.replace("baran", "desel", 1), set()),   # neither do near copies
+        6: (letter, set()), 7: ("x@y.example.org " * 50, set()), 8: (one, {"Quennelby"}), 9: (None, set())}
+    rows = [(i, text, "theirs", "t") for i, (text, _) in planted.items()]
+    rows += [(i, prose(40), "theirs", "t") for i in range(10, 600)]
+    found = find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        terms = [s.value for s in r.personal_data if s.kind == "term"]
+        assert set(terms) == planted.get(r.doc_id, (None, set()))[1], r.doc_id
+        assert len(terms) <= 1
+
+
 def test_report_of_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     text = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
