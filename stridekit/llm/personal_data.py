@@ -154,11 +154,11 @@ def spells(value: Column, term: Column) -> Column:
     return value.contains("@") & F.exists(names, lambda n: n.startswith(term) | n.endswith(term))
 
 
-def documents_with(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """(term, documents): how many of ``texts`` (text) hold each of ``terms`` (term)."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    return (texts.select(F.explode(words).alias("term")).join(joinable(terms, BROADCAST_TERMS), "term")
-            .groupBy("term").agg(F.count("*").alias("documents")))
+def documents_by_term(texts: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """(term, documents): how many of ``texts`` (text) hold each word, or each of ``terms`` (term)."""
+    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    chosen = words if terms is None else words.join(joinable(terms, BROADCAST_TERMS), "term")
+    return chosen.groupBy("term").agg(F.count("*").alias("documents"))
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
@@ -189,15 +189,16 @@ def revealing_terms(texts: DataFrame, found: DataFrame, disclosure: float) -> Da
         .withColumn("together", F.when(F.col("spelled") == 1, F.col("rows")).otherwise(F.col("originals")))
         .select("value", "information", "term", "spelled", "together"))
 
-    def telling(pairs: DataFrame, among: DataFrame) -> DataFrame:
-        """The pairs whose term tells enough about the entity if only ``among`` hold it."""
-        used = documents_with(staged(pairs.select("term").distinct()), among)
+    def telling(pairs: DataFrame, used: DataFrame) -> DataFrame:
+        """The pairs whose term tells enough about the entity if it has as many documents as in ``used``."""
         odds = (F.col("documents") + F.col("spelled") + 1) / (F.col("together") + F.col("spelled"))
         return pairs.join(used, "term").where(
             1 - F.ln(F.greatest(odds, F.lit(1.0))) / F.col("information") >= disclosure).drop("documents")
 
     # The few texts with entities settle most words before all texts are searched for the rest.
-    return telling(staged(telling(staged(together), found)), texts).select("value", "term")
+    rare = staged(telling(together, documents_by_term(found)))
+    terms = staged(rare.select("term").distinct())
+    return telling(rare, documents_by_term(texts, terms)).select("value", "term")
 
 
 def find_personal_data(docs: DataFrame, *, disclosure: float = DISCLOSURE,
