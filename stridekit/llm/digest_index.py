@@ -64,9 +64,11 @@ def label_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     and labels it as before.
     """
     new = ("text_sha256", "keep_id", "group_size", "kept")
-    rows = docs.select(F.struct(*[c for c in docs.columns if c not in new]).alias("row"),
-                       text_digest(docs["text"]).alias("digest"))
-    groups = stage(index.spark, rows.groupBy("digest").agg(F.min("row.doc_id").alias("keep_id"),
+    # Numbered names clash with no other; single columns, unlike a struct, are left out if nobody reads them.
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in new}
+    doc_id = F.col(names["doc_id"])
+    rows = docs.select(*[docs[c].alias(name) for c, name in names.items()], text_digest(docs["text"]).alias("digest"))
+    groups = stage(index.spark, rows.groupBy("digest").agg(F.min(doc_id).alias("keep_id"),
                                                            F.count("*").alias("group_size")), "digests")
     index.append_new(groups)
     first = index.read().hint("merge").withColumnRenamed("keep_id", "first_id")
@@ -75,10 +77,10 @@ def label_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
                    .select(F.col("digest").alias("key"), F.struct("first_id", "group_size").alias("label"),
                            F.col("group_size").alias("size")), "labels")
     found = with_labels(rows.withColumnRenamed("digest", "key"), labels, groups.agg(F.sum("group_size")).scalar(),
-                        F.unhex(F.hex(F.xxhash64("row.doc_id"))))
-    label, doc_id = F.col("label"), F.col("row.doc_id")
+                        F.unhex(F.hex(F.xxhash64(doc_id))))
+    label = F.col("label")
     keep_id = F.when(label.isNull(), doc_id).otherwise(label["first_id"])
-    return found.select("row.*", F.col("key").alias("text_sha256"), keep_id.alias("keep_id"),
+    return found.select(*[F.col(name).alias(c) for c, name in names.items()], F.col("key").alias("text_sha256"), keep_id.alias("keep_id"),
                         F.coalesce(label["group_size"], F.lit(1)).alias("group_size"),
                         doc_id.eqNullSafe(keep_id).alias("kept"))
 
