@@ -39,7 +39,8 @@ UNCOUNTED = np.uint64(2 ** 63)
 #: Bytes of a shingle's hash that comparisons use.
 KEPT_BYTES = 5
 BROADCAST_DOCUMENTS = 2_000_000
-#: Nodes of a region in a block; two blocks meet in a task. Small regions share so many tasks.
+#: Nodes of a region in a block; two blocks meet in a task. Small regions share tasks: at least so
+#: many, and more as their nodes become more.
 BLOCK, SHARED_CELLS = 1_000, 256
 #: Shingles whose occurrences are multiplied at once.
 COLUMNS = 4_096
@@ -104,8 +105,14 @@ def dealt(sets: Iterator[tuple[np.ndarray, np.ndarray]], parts: int, dtype: np.d
     yield out()
 
 
-def gathered(group: pa.Table, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(group["records"].to_pylist()), dtype)
+def part_of(shingles: np.ndarray, parts: int) -> np.ndarray:
+    """The part that counts or compares each shingle. It depends on the high half of the hash, so that
+    the low half is enough to tell the shingles of a part from each other, however many parts."""
+    return ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def gathered(group: pa.Table, dtype: np.dtype, column: str = "records") -> np.ndarray:
+    return np.frombuffer(b"".join(group[column].to_pylist()), dtype)
 
 
 def frequent_shingles(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +121,22 @@ def frequent_shingles(texts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndar
     least, low = min(FREQUENT.values()), np.dtype(np.uint32)
 
     def deal(batches):
-        counted = (s[:np.searchsorted(s, UNCOUNTED)].astype(low) for s, _ in new_sets(batches))
-        return dealt(((s % parts, s) for s in counted), parts, low)
+        counted = (s[:np.searchsorted(s, UNCOUNTED)] for s, _ in new_sets(batches))
+        for batch in dealt(((part_of(s, parts), s.astype(low)) for s in counted), parts, low):
+            # A shingle that most documents have leaves a task as a few counts, not once for each.
+            found = [np.unique(np.frombuffer(r.as_py(), low), return_counts=True) for r in batch["records"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["part"], pa.array([s.tobytes() for s, _ in found], pa.binary()),
+                 pa.array([n.astype(low).tobytes() for _, n in found], pa.binary())],
+                ["part", "records", "times"])
 
     def count(group: pa.Table) -> pa.Table:
-        shingle, documents = np.unique(gathered(group, low), return_counts=True)
+        shingle, place = np.unique(gathered(group, low), return_inverse=True)
+        documents = np.bincount(place, gathered(group, low, "times")).astype(np.int64)
         often = documents >= least
         return pa.table({"shingle": shingle[often].astype(np.int64), "documents": documents[often]})
 
-    counted = (texts.mapInArrow(deal, "part long, records binary").groupBy("part")
+    counted = (texts.mapInArrow(deal, "part long, records binary, times binary").groupBy("part")
                .applyInArrow(count, "shingle long, documents long")
                .orderBy(F.desc("documents"), "shingle").limit(MAX_FREQUENT).toArrow())
     shingle, documents = counted["shingle"].to_numpy(), counted["documents"].to_numpy()
@@ -181,7 +195,7 @@ def rare_pairs(texts: DataFrame, shared: Broadcast, parts: int) -> DataFrame:
                 own = shingles[combination_sizes(shingles, shared.value) == 1][:len(shingles) // 5 + 1]
                 out = np.empty(len(own), record)
                 out["entry"], out["node"], out["size"] = own.astype(np.uint32), node, len(shingles)
-                yield (own.astype(np.uint32) % parts).astype(np.int64), out
+                yield part_of(own, parts), out
 
         return dealt(entries(), parts, record)
 
@@ -243,12 +257,13 @@ def linked_nodes(sets: list[bytes]) -> np.ndarray:
 
 def region_links(placed: DataFrame, docs: DataFrame, listed: DataFrame) -> DataFrame:
     """Links (a, b) that connect the nodes of each region (node, root) as far as they link."""
+    shared_cells = placed.count() // BLOCK + SHARED_CELLS
     counts = placed.groupBy("root").agg((F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("blocks"))
     cells = (placed.join(counts, "root")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              # Regions of one block share tasks.
-             .withColumn("cell", F.when(F.col("blocks") == 1, F.col("root") % SHARED_CELLS)
+             .withColumn("cell", F.when(F.col("blocks") == 1, F.col("root") % shared_cells)
                          .otherwise(F.col("root")))
              .select("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                      "root", "node"))
