@@ -120,13 +120,17 @@ def children_of_batch(ids: DataFrame, raw_laps: DataFrame, raw_zones: DataFrame)
     return laps.unionByName(zones)
 
 
+def upserted(activities: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per id: that of ``runs`` where it has the id, else the stored row (copies removed).
+    ``runs`` is read twice, so it should be staged."""
+    stored = activities.select(*ACTIVITY_COLUMNS).join(runs.select("id"), "id", "left_anti")
+    return (stored.dropDuplicates(["id"]).select(*ACTIVITY_COLUMNS)
+            .unionByName(runs.select(*ACTIVITY_COLUMNS)))
+
+
 def merge_activities(activities: DataFrame, raw: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Upsert: one row per id, the batch's current valid run where the id is in the batch,
-    else the stored row (copies removed)."""
-    batch = current_runs(raw, geocodes)
-    stored = activities.select(*ACTIVITY_COLUMNS).dropDuplicates(["id"])
-    kept = stored.join(batch.select("id"), "id", "left_anti")
-    return kept.select(*ACTIVITY_COLUMNS).unionByName(batch.select(*ACTIVITY_COLUMNS))
+    """The stored activities upserted with the batch's current valid runs."""
+    return upserted(activities, current_runs(raw, geocodes))
 
 
 QUALITY_METRICS = ("payload_rows", "distinct_ids", "exact_copies", "edited_ids", "invalid",
