@@ -27,7 +27,9 @@ def weekly_zone_time(activities: DataFrame, zones: DataFrame,
     activity is stored; athlete and week come from the activity."""
     acts = distinct_activities(activities, *keys, "timestamp")
     z = distinct_children(zones, "activity_zones", "time")
-    joined = z.join(acts, z.activity_id == acts.id, "inner")
+    # Both sides grow with the store and compress so well that their files look small enough
+    # to broadcast; a merge join keeps them out of the driver's memory.
+    joined = z.join(acts.hint("merge"), z.activity_id == acts.id, "inner")
     return (joined.groupBy(*[acts[k] for k in keys], week_start(acts.timestamp).alias("week"),
                            z.zone_type, z.zone_index)
             .agg(F.sum(z.time).alias("seconds")))

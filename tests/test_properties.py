@@ -34,6 +34,10 @@ def test_plan_shape(spark, sf001, name, runner):
     assert not re.search(r"Window \[[^\]]*\], \[\]", plan), name
 
 
+def test_zone_rows_are_never_broadcast(spark, sf001):
+    assert "Broadcast" not in _plan(zones.weekly_zone_time_from_tables(spark, sf001))
+
+
 def test_reports_do_not_depend_on_other_athletes(spark, sf001):
     acts = tables.activities(spark, sf001)
     one = acts.select("athlete_id").distinct().orderBy("athlete_id").first()[0]
