@@ -67,26 +67,26 @@ def best_efforts(activities: DataFrame, splits: DataFrame, keys: Sequence[str] =
     its date and the first split. Ties go to the earlier date, then the lower id and
     split. Runs without ``k`` consecutive full splits give no effort of that length.
 
-    The sliding sums are windows over one run's laps; the best per athlete is a
-    ``min`` over structs, aggregated partially before its shuffle, so an athlete with a
-    large share of all runs sends one candidate per length from each task.
+    The sliding sums are windows over one run's laps. Their order also groups the laps by run,
+    so each run's best is taken without sorting again, and only that joins the activities. The
+    best per athlete is a ``min`` over structs, aggregated partially before its shuffle, so an
+    athlete with a large share of all runs sends one candidate per length from each task.
     """
     sp = distinct_children(splits.filter(F.col("distance") >= full_split_km),
                            "activity_splits", "distance", "time")
     w = Window.partitionBy("activity_id").orderBy("split_index")
-    sums = []
+    bests = []
     for k in kms:
         frame = w.rowsBetween(0, k - 1)
         whole = ((F.count("*").over(frame) == k) &
                  (F.max("split_index").over(frame) - F.col("split_index") == k - 1))
-        sums += [whole.alias(f"_w{k}"), F.sum("time").over(frame).alias(f"_t{k}"),
-                 F.sum("distance").over(frame).alias(f"_d{k}")]
-    windowed = sp.select("activity_id", "split_index", *sums)
-    cells = F.array(*[F.struct(F.lit(k).alias("km"), F.col(f"_w{k}").alias("whole"),
-                               F.col(f"_t{k}").alias("t"), F.col(f"_d{k}").alias("d"))
-                      for k in kms])
-    efforts = (windowed.select("activity_id", "split_index", F.inline(cells))
-               .filter(F.col("whole")))
+        bests.append(F.when(whole, F.struct(F.sum("time").over(frame).alias("t"), "split_index",
+                                            F.sum("distance").over(frame).alias("d"))).alias(f"_e{k}"))
+    per_run = (sp.select("activity_id", *bests).groupBy("activity_id")
+               .agg(*[F.min(f"_e{k}").alias(f"_e{k}") for k in kms]))
+    cells = F.array(*[F.struct(F.lit(k).alias("km"), F.col(f"_e{k}").alias("e")) for k in kms])
+    efforts = (per_run.select("activity_id", F.inline(cells)).filter(F.col("e").isNotNull())
+               .select("activity_id", "km", "e.*"))
     acts = distinct_activities(activities, *keys, "timestamp")
     joined = efforts.join(acts, efforts.activity_id == acts.id, "inner")
     best = (joined.groupBy(*[acts[k] for k in keys], "km")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stridekit.plans import races, trends, zones
+from stridekit.plans import races, training, trends, zones
 from stridekit.sources import tables
 from tests.test_reports_sql import REPORTS
 
@@ -38,6 +38,11 @@ def test_zone_rows_are_never_broadcast(spark, sf001):
     assert "Broadcast" not in _plan(zones.weekly_zone_time_from_tables(spark, sf001))
 
 
+def test_efforts_are_reduced_to_one_row_per_run(spark, sf001):
+    plan = _plan(training.best_efforts_from_tables(spark, sf001))
+    assert re.search(r"Join[^\n]*activity_id.*Aggregate\(key=\[activity_id#\w+\], functions=\[min\(", plan, re.S)
+
+
 def test_reports_do_not_depend_on_other_athletes(spark, sf001):
     acts = tables.activities(spark, sf001)
     one = acts.select("athlete_id").distinct().orderBy("athlete_id").first()[0]
