@@ -7,6 +7,7 @@ from stridekit import schemas
 from stridekit.functions.calendar import parse_wall_clock
 from stridekit.operators import enrich as E
 from stridekit.operators import payloads as P
+from stridekit.plans import ingest
 
 # Titles, distances and expected title-derived fields. Elapsed time is 2000 s in every row.
 TITLE_CASES = [
@@ -130,3 +131,12 @@ def test_laps_and_zones_unpivot(spark):
         schemas.RAW_ZONES)
     got = sorted((r.zone_type, r.zone_index, r.time) for r in P.unpivot_zones(zones).collect())
     assert got == [("heartrate", 1, 10), ("heartrate", 2, 0), ("heartrate", 3, 30)]
+
+
+def test_only_rows_without_a_parent_are_grouped(spark):
+    acts = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
+    splits = spark.createDataFrame([(1, 1), (1, 2), (7, 1), (7, 1), (7, 2)], "activity_id bigint, split_index int")
+    zones = spark.createDataFrame([(2, "pace", 1), (8, "pace", 1)], "activity_id bigint, zone_type string, zone_index int")
+    got = ingest.orphan_child_rows(acts, splits, zones)
+    assert sorted(map(tuple, got.collect())) == [("splits", 7, 2), ("zones", 8, 1)]
+    assert got._jdf.queryExecution().executedPlan().toString().count("LeftSemi") == 2
