@@ -10,7 +10,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.bands import HEART_RATE_EDGES, PACE_EDGES, falling_band, rising_band
@@ -140,20 +140,26 @@ def pace_distribution(activities: DataFrame, splits: DataFrame, keys: Sequence[s
     """Gaussian kernel density of split pace per athlete, location and split, on every
     whole pace of ``grid``.
 
-    Samples are first counted per distinct pace, so the grid multiplies the number of
-    distinct paces of a group (bounded by the pace range) rather than its rows.
+    Samples are first counted per distinct pace, then dealt out by group. The densities are
+    columns of one row per group and become rows only as they are returned: the grid's points,
+    many times as many as the groups, are never grouped, sorted or shuffled.
     """
     rows = _profile_rows(activities, splits, keys, excluded_dates, PROFILE_SPLITS)
     group = [*keys, "location", "split_index"]
     samples = (rows.filter(F.col("split_time").isNotNull())
-               .groupBy(*group, "split_time").agg(F.count("*").alias("_c")))
+               .groupBy(*group, "split_time").agg(F.count("*").alias("_c")).repartition(*group))
     norm = 1.0 / (bandwidth * math.sqrt(2 * math.pi))
-    points = samples.select(*group, "split_time", "_c",
-                            F.explode(F.sequence(F.lit(grid[0]), F.lit(grid[1]))).alias("pace"))
-    kernel = F.exp(-F.pow(F.col("pace") - F.col("split_time"), 2) / (2 * bandwidth ** 2)) * norm
-    return (points.groupBy(*group, "pace")
-            .agg((F.sum(F.col("_c") * kernel) / F.sum("_c")).alias("density"))
-            .select(*group, F.col("pace").cast("int"), "density"))
+    paces = range(grid[0], grid[1] + 1)
+
+    def kernel(pace: int) -> Column:
+        away = F.lit(float(pace)) - F.col("split_time")
+        return F.exp(-(away * away) / (2 * bandwidth ** 2)) * norm
+
+    sums = samples.groupBy(*group).agg(
+        F.sum("_c").alias("_n"), *[F.sum(F.col("_c") * kernel(p)).alias(f"_d{p}") for p in paces])
+    points = F.array(*[F.struct(F.lit(p).alias("pace"), (F.col(f"_d{p}") / F.col("_n")).alias("density"))
+                       for p in paces])
+    return sums.select(*group, F.inline(points))
 
 
 def density_at_event(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,

@@ -43,6 +43,11 @@ def test_efforts_are_reduced_to_one_row_per_run(spark, sf001):
     assert re.search(r"Join[^\n]*activity_id.*Aggregate\(key=\[activity_id#\w+\], functions=\[min\(", plan, re.S)
 
 
+def test_density_points_are_not_grouped_or_shuffled(spark, sf001):
+    above = _plan(races.pace_distribution_from_tables(spark, sf001)).split("Generate")[0]
+    assert not re.search("Aggregate|Exchange|Sort", above)
+
+
 def test_reports_do_not_depend_on_other_athletes(spark, sf001):
     acts = tables.activities(spark, sf001)
     one = acts.select("athlete_id").distinct().orderBy("athlete_id").first()[0]

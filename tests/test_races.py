@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -80,6 +81,19 @@ def test_kernel_density_closed_form(spark):
     assert dens[205] == pytest.approx(0.048394, abs=1e-6)
 
 
+def test_kernel_density_averages_a_groups_splits(spark):
+    a = acts(spark, [dict(athlete_id=1, id=i, timestamp=dt.datetime(2020, 3, i, 9)) for i in range(1, 5)])
+    speeds = [18.0, 18.0, 17.5, 0.01]  # 200, 200, 206 and, at a standstill, 360,000 s/km
+    sp = spark.createDataFrame([(i, 1, 1, speed, 150.0) for i, speed in enumerate(speeds, start=1)],
+                               "activity_id long, athlete_id long, split_index int, "
+                               "average_speed double, average_hr double")
+    dens = {r.pace: r.density for r in races.pace_distribution(a, sp).collect()}
+    assert sorted(dens) == list(range(180, 256))
+    for pace, density in dens.items():
+        kernels = [math.exp(-(pace - t) ** 2 / 50) / (5 * math.sqrt(2 * math.pi)) for t in (200, 200, 206)]
+        assert density == pytest.approx(sum(kernels) / 4)
+
+
 def test_monthly_rank_fewest_first(spark):
     counts = {"S": 2, "M": 2, "L": 0, "I": 5, "WU": 3}
     rows, i = [], 0
