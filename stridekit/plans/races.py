@@ -157,9 +157,8 @@ def pace_distribution(activities: DataFrame, splits: DataFrame, keys: Sequence[s
 
     sums = samples.groupBy(*group).agg(
         F.sum("_c").alias("_n"), *[F.sum(F.col("_c") * kernel(p)).alias(f"_d{p}") for p in paces])
-    points = F.array(*[F.struct(F.lit(p).alias("pace"), (F.col(f"_d{p}") / F.col("_n")).alias("density"))
-                       for p in paces])
-    return sums.select(*group, F.inline(points))
+    points = sums.select(*group, "_n", F.posexplode(F.array(*[f"_d{p}" for p in paces])).alias("_i", "_d"))
+    return points.select(*group, (F.col("_i") + grid[0]).alias("pace"), (F.col("_d") / F.col("_n")).alias("density"))
 
 
 def density_at_event(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,

@@ -79,13 +79,15 @@ def _rolling_share(activities: DataFrame, zones: DataFrame, keys: Sequence[str],
     n = HEART_RATE_ZONES
     weeks = _zone_weeks(activities, zones, keys, HEART_RATE, n)
     frame = S.trailing_frame(keys, S.WEEK, -(SHARE_WEEKS - 1), 0)
-    spans = [F.sum(f"_z{i}").over(frame) for i in range(1, n + 1)]
-    total = sum(spans[1:], spans[0])
+    # The sums are columns before the shares use them, since every mention of a window function
+    # would be computed again.
+    spans = weeks.select("*", *[F.sum(f"_z{i}").over(frame).alias(f"_s{i}") for i in range(1, n + 1)])
+    total = sum([F.col(f"_s{i}") for i in range(2, n + 1)], F.col("_s1"))
     shares = []
-    for i, span in enumerate(spans, start=1):
-        pct = F.when(total != 0, span * 100.0 / total)
+    for i in range(1, n + 1):
+        pct = F.when(total != 0, F.col(f"_s{i}") * 100.0 / total)
         shares.append((round_half_away(pct, 1) if rounded else pct).alias(f"_p{i}"))
-    with_share = weeks.select(*keys, "week", "week_no",
+    with_share = spans.select(*keys, "week", "week_no",
                               *[f"_z{i}" for i in range(1, n + 1)], *shares)
     kept = with_share.filter((F.col("week_no") > SHARE_WEEKS) &
                              in_report_period(F.col("week"), after_year))
@@ -113,11 +115,9 @@ def running_zone_time(activities: DataFrame, zones: DataFrame,
     n = HEART_RATE_ZONES
     weeks = _zone_weeks(activities, zones, keys, HEART_RATE, n)
     frame = S.trailing_frame(keys, S.WEEK, Window.unboundedPreceding, 0)
-    cums = [F.sum(f"_z{i}").over(frame).cast("bigint") for i in range(1, n + 1)]
-    all_cum = sum(cums[1:], cums[0])
-    out = weeks.select(*keys, "week", *[f"_z{i}" for i in range(1, n + 1)],
-                       *[c.alias(f"_c{i}") for i, c in enumerate(cums, start=1)],
-                       all_cum.alias("all_cum"))
+    cums = weeks.select(*keys, "week", *[f"_z{i}" for i in range(1, n + 1)],
+                        *[F.sum(f"_z{i}").over(frame).cast("bigint").alias(f"_c{i}") for i in range(1, n + 1)])
+    out = cums.withColumn("all_cum", sum([F.col(f"_c{i}") for i in range(2, n + 1)], F.col("_c1")))
     return _stack_zones(out, keys, n, {"zone_cum": "_c"}, shared=["all_cum"])
 
 

@@ -1,10 +1,11 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Row
 
 from stridekit import schemas
-from stridekit.plans import reference_sql, trends
+from stridekit.plans import reference_sql, trends, zones
 from tests.oracle import assert_same_rows
 
 
@@ -72,3 +73,13 @@ def test_moving_average_weights_sum_to_one():
     # Nearer weeks weigh more in the linear and exponential averages.
     assert list(S.LINEAR_WEIGHTS) == sorted(S.LINEAR_WEIGHTS, reverse=True)
     assert list(S.EXPONENTIAL_WEIGHTS) == sorted(S.EXPONENTIAL_WEIGHTS, reverse=True)
+
+
+@pytest.mark.parametrize("report", [zones.rolling_zone_share, zones.running_zone_time])
+def test_zone_sums_over_weeks_are_computed_once(spark, report):
+    acts = _acts(spark, [dict(athlete_id=1, id=100 + i, distance=5.0, timestamp=dt.datetime(2020, 1, 6 + 7 * i))
+                         for i in range(3)])
+    rows = spark.createDataFrame([(100, 1, "heartrate", 1, 60)],
+                                 "activity_id long, athlete_id long, zone_type string, zone_index int, time long")
+    plan = report(acts, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"sum\(_z\d#\d+L?\) windowspecdefinition", plan)) == zones.HEART_RATE_ZONES
