refresh_touched_athletes: pick parkruns and their splits once for all reports

Symptom: Writing and refreshing the reports read the stored splits three times each, and the split profile was computed twice.
Evidence: Over 5.2 million splits, 100.1 million rows were read; each of the three reports on race splits scanned the whole table, of which parkruns are a small part.
Fix: Parkruns and their splits are staged once and shared by the six reports on them. The heart-rate profile starts from the split profile that has just been computed.
Effect: at 1 GB of input CPU 2220 -> 2069 s, shuffle 4.95 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.72 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 438 -> 370 MB; at 6 GB of input CPU 6578 -> 6364 s, shuffle 30.67 -> 32.41 GB, spill 2.84 -> 2.84 GB, read 29.98 -> 20.57 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 1120 -> 1120 MB; with hot keys, at 1 GB of input CPU 2254 -> 2313 s, shuffle 4.89 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.76 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 438 -> 312 MB.

@@ -112,10 +112,11 @@ def race_pace_summary(activities: DataFrame, splits: DataFrame, keys: Sequence[s
 
 def heart_rate_profile(activities: DataFrame, splits: DataFrame, keys: Sequence[str] = KEYS,
                        excluded_dates: Sequence[str] = EXCLUDED_DATES,
-                       baseline_hr: float = BASELINE_HR) -> DataFrame:
+                       baseline_hr: float = BASELINE_HR, profile: DataFrame | None = None) -> DataFrame:
     """Each parkrun's heart rate by split against the athlete's location mean, with a
-    resting baseline added as split 0."""
-    prof = race_split_profile(activities, splits, keys, excluded_dates)
+    resting baseline added as split 0. ``profile`` is the ``race_split_profile`` of the same
+    input, for callers that have it already."""
+    prof = race_split_profile(activities, splits, keys, excluded_dates) if profile is None else profile
     # The profile is built once: each race's first split row (a window over at most
     # ``PROFILE_SPLITS`` rows of one race) also emits the race's baseline row.
     first = F.row_number().over(Window.partitionBy(*keys, "id").orderBy("split_index")) == 1

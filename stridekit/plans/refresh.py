@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridekit.operators.dedupe import to_pick_rows
 from stridekit.plans import load, races, run_mix, training, trends, zones
 from stridekit.sources import tables
 from stridekit.sources.files import stage
@@ -69,6 +70,11 @@ def dashboard_refresh(spark: SparkSession, batch: load.Batch, store: load.TableS
 BY_ATHLETE = ("weekly_distance_trend", "monthly_run_mix", "rolling_zone_share", "race_split_profile",
               "best_time_progression", "yearly_bests", "weekday_matrix", "race_calendar", "pace_distribution",
               "heart_rate_profile")
+# Those of them that read only parkruns and their splits, and the columns that they read.
+ON_PARKRUNS = ("race_split_profile", "best_time_progression", "yearly_bests", "race_calendar", "pace_distribution",
+               "heart_rate_profile")
+PARKRUN_COLUMNS = ("id", "athlete_id", "timestamp", "event_type", "location", "chip_time", "position")
+PARKRUN_SPLIT_COLUMNS = ("activity_id", "split_index", "average_speed", "average_hr")
 # Folders that a report's athletes are dealt to; only those with touched athletes are rewritten.
 FOLDERS = 64
 REFRESHED = "refreshed_loads"
@@ -88,11 +94,31 @@ def _note_loads(spark: SparkSession, store: load.TableStore, reports_dir: str) -
     last.write.mode("append").parquet(tables.table_path(reports_dir, REFRESHED))
 
 
+def parkruns_with_splits(spark: SparkSession, activities: DataFrame, splits: DataFrame) -> list[DataFrame]:
+    """The parkruns and their splits, staged. They are a small part of both tables, so the reports
+    on them needn't each read all runs."""
+    parkruns = stage(spark, activities.where(F.col("event_type") == races.PARKRUN).select(*PARKRUN_COLUMNS), "parkruns")
+    ids = to_pick_rows(parkruns.select(F.col("id").alias("activity_id")))
+    return [parkruns, stage(spark, splits.select(*PARKRUN_SPLIT_COLUMNS).join(ids, "activity_id", "left_semi"),
+                            "parkrun-splits")]
+
+
+def _report(name: str, stored: list[DataFrame], parkruns: list[DataFrame], profile: DataFrame | None) -> DataFrame:
+    """A ``BY_ATHLETE`` report, ready to be written. ``profile`` is the ``race_split_profile`` once it is computed."""
+    if name == "heart_rate_profile":
+        return _with_folder(races.heart_rate_profile(*parkruns, profile=profile))
+    return _with_folder(REPORTS[name](*(parkruns if name in ON_PARKRUNS else stored[:2]), stored[2]))
+
+
 def write_reports_by_athlete(spark: SparkSession, store: load.TableStore, reports_dir: str) -> None:
     """Write the ``BY_ATHLETE`` reports for all athletes, ready for ``refresh_touched_athletes``."""
+    stored, profile = _stored(spark, store), None
+    parkruns = parkruns_with_splits(spark, *stored[:2])
     for name in BY_ATHLETE:
-        _with_folder(REPORTS[name](*_stored(spark, store))).write.mode("overwrite").partitionBy("folder").parquet(
-            tables.table_path(reports_dir, name))
+        path = tables.table_path(reports_dir, name)
+        _report(name, stored, parkruns, profile).write.mode("overwrite").partitionBy("folder").parquet(path)
+        if name == "race_split_profile":
+            profile = spark.read.parquet(path)
     _note_loads(spark, store, reports_dir)
 
 
@@ -112,16 +138,19 @@ def refresh_touched_athletes(spark: SparkSession, batch: load.Batch, store: load
     """
     load.incremental_load(spark, batch, store, run_time)
     touched = stage(spark, touched_athletes(spark, store, reports_dir), "touched-athletes")
-    changes = []
+    changes, profile = [], None
     if not touched.isEmpty():
         inputs = [df.join(touched, "athlete_id", "left_semi") for df in _stored(spark, store)]
+        parkruns = parkruns_with_splits(spark, *inputs[:2])
         folders = [r.folder for r in _with_folder(touched).select("folder").distinct().collect()]
         for name in BY_ATHLETE:
             path = tables.table_path(reports_dir, name)
             before = spark.read.parquet(path).where(F.col("folder").isin(folders))
-            new = _with_folder(REPORTS[name](*inputs))
+            new = _report(name, inputs, parkruns, profile)
             rows = stage(spark, before.join(touched, "athlete_id", "left_anti").withColumn("is_new", F.lit(False))
                          .unionByName(new.withColumn("is_new", F.lit(True))), f"refresh-{name}")
+            if name == "race_split_profile":
+                profile = rows.where("is_new")
             counts = [df.groupBy("athlete_id").agg(F.count("*").alias(column)) for df, column in
                       ((before, "rows_before"), (rows.where("is_new"), "rows_after"))]
             changes.append(stage(spark, touched.join(counts[0], "athlete_id", "left").join(
