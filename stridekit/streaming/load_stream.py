streaming_weekly_distance: read the stored runs once per micro-batch

Symptom: Each micro-batch of the streaming load scanned the stored activities twice and resolved its payloads several times.
Evidence: Stored ids were removed before payloads were joined to the runs they describe, and both sides of that join repeated the removal. The payloads were also resolved to be counted and to get their ids.
Fix: Stored ids are removed after the join. The ids and their number come from the lines as read.
Effect: at 1 GB of input CPU 1058 -> 702 s, shuffle 1.15 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 21.96 -> 18.97 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3133 -> 2048 s, shuffle 6.81 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 131.31 -> 113.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1251 -> 761 s, shuffle 1.14 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 21.92 -> 19.24 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -65,6 +65,14 @@ def described_runs(payloads: DataFrame, geocodes: DataFrame) -> DataFrame:
     return versions.select("id", "version").join(enriched, "id", "left")
 
 
+def new_versions(raw: DataFrame, stored: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """``described_runs`` of each id's latest payload in ``raw``, without ids that are in ``stored``.
+
+    Describing runs uses the payloads twice, so stored ids are removed after it: their table is read once."""
+    described = described_runs(P.latest_payloads(raw).drop("versions"), geocodes)
+    return without_stored_keys(described, stored, ["id"], raw.select("id").distinct(), raw.count())
+
+
 def set_aside(lines: DataFrame) -> DataFrame:
     """Invalid payloads and unreadable lines, each once, with the reason."""
     invalid = P.quarantine_invalid_payloads(lines.filter(F.col(CORRUPT).isNull()))
@@ -83,10 +91,8 @@ def micro_batch_writer(batch_dir: str, store: TableStore, out: StreamOutput):
         try:
             lines = typed(read.where("activity is not null").select("activity.*"), schemas.RAW_ACTIVITY)
             set_aside(lines).write.mode("overwrite").parquet(out.path("quarantine", epoch))
-            payloads = P.latest_payloads(lines.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)).drop("versions")
-            fresh = without_stored_keys(payloads, store.read(spark, "activities"), ["id"],
-                                        payloads.select("id"), payloads.count())
-            described_runs(fresh, tables.raw_geocodes(spark, batch_dir)).write.mode("overwrite").parquet(
+            new_versions(lines.filter(F.col(CORRUPT).isNull()).drop(CORRUPT), store.read(spark, "activities"),
+                         tables.raw_geocodes(spark, batch_dir)).write.mode("overwrite").parquet(
                 out.path("versions", epoch))
             for table, (source, _, to_rows) in CHILDREN.items():
                 to_rows(read.where(f"{source} is not null").select(f"{source}.*")).write.mode(
