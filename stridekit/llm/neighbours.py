op5 neighbour search: compute distances by matrix product while most candidates remain

Symptom: Python took four fifths of the search's CPU time.
Evidence: As soon as one candidate had been ruled out, the vectors of every remaining pair were copied to compare their next coordinates. Each vector's nearest centre was found by sorting all centres.
Fix: While over a quarter of the pairs remain, a block's distances come from one matrix product. The nearest centre is found without sorting. The scan rules out candidates by the same test as before.
Effect: at 0.6 GB of input CPU 307 -> 205 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 11849 -> 3220 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 520 -> 121 s, peak JVM execution memory of a task 546 -> 546 MB; with hot keys, at 0.6 GB of input CPU 236 -> 184 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -45,13 +45,18 @@ def nearest_centres(x: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     return np.argsort(squared_distances(x, centres), axis=1, kind="stable")[:, :n]
 
 
+def nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each row's nearest centre, the first of equally near ones."""
+    return np.argmin(squared_distances(x, centres), axis=1)
+
+
 def fit_centres(x: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     """k-means on the different rows of ``x``."""
     rng = np.random.default_rng(5)
     x = np.unique(x, axis=0)
     centres = x[rng.choice(len(x), min(count, len(x)), replace=False)]
     for _ in range(rounds):
-        member = nearest_centres(x, centres, 1)[:, 0]
+        member = nearest_centre(x, centres)
         size = np.bincount(member, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, member, x)
@@ -64,7 +69,7 @@ def lists_to_search(sample: np.ndarray, longest: float, centres: np.ndarray, k:
     x = equal_length(sample, longest)
     products = sample[:TRIAL_QUERIES] @ sample.T
     best = np.argsort(-products, axis=1, kind="stable")[:, :k]
-    member = nearest_centres(x, centres, 1)[:, 0]
+    member = nearest_centre(x, centres)
     queries = np.hstack([sample[:TRIAL_QUERIES], np.zeros((len(products), 1))])
     order = nearest_centres(queries, centres, len(centres))
     place = np.argsort(order, axis=1)
@@ -87,9 +92,10 @@ def adaptive_scan(candidates: tuple[np.ndarray, np.ndarray], queries: tuple[np.n
         row, column = np.nonzero(np.ones((len(q), len(ids[step])), bool))
         seen = np.zeros(len(row))
         for first in range(0, size, BLOCK):
-            if len(row) == len(q) * len(ids[step]):
+            # While many pairs are left, one matrix product costs less than gathering their vectors.
+            if len(row) > len(q) * len(ids[step]) // 4:
                 part = squared_distances(turned_q[:, first:first + BLOCK],
-                                         turned_x[step, first:first + BLOCK]).ravel()
+                                         turned_x[step, first:first + BLOCK])[row, column]
             else:
                 part = np.square(turned_q[row, first:first + BLOCK]
                                  - turned_x[step][column, first:first + BLOCK]).sum(axis=1)
@@ -142,7 +148,7 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20) -
     @F.arrow_udf(IntegerType())
     def own_list(vectors: pa.Array) -> pa.Array:
         x = equal_length(matrix(pa.chunked_array([vectors])), longest)
-        return pa.array(nearest_centres(x, centres, 1)[:, 0].astype(np.int32))
+        return pa.array(nearest_centre(x, centres).astype(np.int32))
 
     listed = staged(left.withColumn("list", own_list("vector")))
     sizes = {r.list: r["count"] for r in listed.groupBy("list").count().collect()}

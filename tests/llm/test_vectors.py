@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stridekit.llm.neighbours import adaptive_scan, embedding_neighbours, nearest_neighbours
+from stridekit.llm.neighbours import (adaptive_scan, embedding_neighbours, nearest_centre, nearest_centres,
+                                      nearest_neighbours)
 from stridekit.llm.top_products import largest_products, quantised_products, top_products
 from stridekit.llm.vectors import BLOCK_CANDIDATES, QUERY_SLICE
 from stridekit.session import scratch_path
@@ -97,3 +98,20 @@ def test_small_clusters_get_all_neighbours(spark):
     count = Counter(r.query_id for r in found)
     assert len(count) == 32 and set(count.values()) == {20}
     assert all(sum(r.score for r in found if r.query_id == i) == 7 for i in range(2000, 2024))
+
+
+def test_nearest_centre_is_the_first_of_all_in_order():
+    """Also among equal centres and for rows that are equally far from several."""
+    x = np.random.default_rng(6).integers(-1, 2, size=(500, 3)).astype(float)
+    centres = np.vstack([x[:40], x[:40]])
+    assert (nearest_centre(x, centres) == nearest_centres(x, centres, 80)[:, 0]).all()
+
+
+def test_scan_gathers_no_vectors_while_most_pairs_are_left():
+    rng = np.random.default_rng(4)
+    candidates, queries = [(np.arange(n), rng.normal(size=(n, 64))) for n in (1_500, 1_000)]
+    tracemalloc.start()
+    adaptive_scan(candidates, queries, np.linalg.qr(rng.normal(size=(65, 65)))[0], 20.0, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
